@@ -1,0 +1,21 @@
+"""DuckDB SQL stating the results of jobs whose result SQL can express.
+
+Each ``<job>.sql`` file beside this module is a standalone query over the
+input tables registered as views under their own names; the tests run it
+in DuckDB and compare it with the Spark job.
+"""
+
+from __future__ import annotations
+
+import os
+
+_HERE = os.path.dirname(__file__)
+
+
+def sql_for(name: str) -> str:
+    with open(os.path.join(_HERE, f"{name}.sql")) as fh:
+        return fh.read()
+
+
+def all_sql() -> dict[str, str]:
+    return {f[:-4]: sql_for(f[:-4]) for f in sorted(os.listdir(_HERE)) if f.endswith(".sql")}
