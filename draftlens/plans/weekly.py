@@ -15,7 +15,6 @@ from draftlens.sources.tables import SCHEMAS, WEEKLY_COUNT_COLUMNS
 
 WEEK_KEY = ["player_id", "season", "week", "season_type"]
 WEEKLY_COLUMNS = [f.name for f in SCHEMAS["weekly_stats"].fields]
-VERSION_ORDER = [("loaded_at", "desc_ts"), ("fantasy_points_ppr", "desc"), ("fantasy_points", "desc")]
 
 SEASON_SUMS = ["completions", "attempts", "passing_yards", "passing_tds", "interceptions",
                "carries", "rushing_yards", "rushing_tds", "receptions", "targets",
@@ -27,13 +26,21 @@ DOUBLE_SUMS = {"passing_yards", "rushing_yards", "receiving_yards", "fantasy_poi
 
 
 def _version_rank_key() -> Column:
-    """Ascending struct: latest loaded_at, then larger PPR, then larger standard points (nulls last)."""
+    """Ascending struct: latest loaded_at, then larger PPR, then larger standard points (nulls last).
+
+    Versions still tied after those (rows differing only elsewhere) are
+    ordered by completeness -- fewer null fields first -- and then by the
+    row's values, so the choice never depends on arrival order.
+    """
     fields = []
     for i, name in enumerate(["loaded_at", "fantasy_points_ppr", "fantasy_points"]):
         c = F.col(name)
         val = -F.unix_micros(c.cast("timestamp")) if name == "loaded_at" else -c
         fields += [c.isNull().alias(f"n{i}"), F.coalesce(val, F.lit(0).cast(
             "long" if name == "loaded_at" else "double")).alias(f"v{i}")]
+    rest = [c for c in WEEKLY_COLUMNS if c not in WEEK_KEY]
+    fields.append(sum((F.col(c).isNull().cast("int") for c in rest), F.lit(0)).alias("nulls"))
+    fields.append(F.struct(*[F.col(c) for c in rest]).alias("row"))
     return F.struct(*fields)
 
 
