@@ -364,3 +364,102 @@ def team_week_points_stream(spark, data_dir):
                                 f"{run}/store", f"{run}/checkpoint", totals_path=f"{run}/totals")
     query.awaitTermination()
     return read_totals(spark, f"{run}/totals")
+
+
+# ---- model tables and models ----------------------------------------------------------------
+
+def _registry(spark: SparkSession, data_dir: str) -> str:
+    """Model registry for one data folder below the checkpoint root (reused within a session)."""
+    import hashlib
+    import os
+    from draftlens.session import checkpoint_root
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/model-registry-{digest}"
+
+
+def _model_inputs(spark, data_dir):
+    from draftlens.plans import weekly as wk
+    t = Tables(spark, data_dir)
+    lines = season_lines(spark, data_dir)
+    season_features = wk.roster_season_features(lines, t.players)
+    labelled = labels.label_threshold(history(spark, data_dir))
+    return labelled, season_features, lines
+
+
+def _ensure_models(spark, data_dir, variant: str) -> str:
+    from draftlens.plans import models
+    registry = _registry(spark, data_dir)
+    if all(models._exists(spark, f"{registry}/{p}/{variant}/meta") for p in models.POSITIONS):
+        return registry
+    labelled, season_features, lines = _model_inputs(spark, data_dir)
+    models.train_models(labelled, season_features, features.feature_prune(lines),
+                        features.imputer_fit(lines), labels.class_weights(labelled), registry, variant)
+    return registry
+
+
+def _scored(spark, data_dir, variant):
+    from draftlens.plans import models
+    registry = _ensure_models(spark, data_dir, variant)
+    labelled, season_features, _ = _model_inputs(spark, data_dir)
+    return models.scored_splits(spark, labelled, season_features, registry, variant)
+
+
+def rf_over_under_model(spark, data_dir):
+    return _scored(spark, data_dir, "rf")
+
+
+def gbt_over_under_model(spark, data_dir):
+    return _scored(spark, data_dir, "gbt")
+
+
+def model_evaluation(spark, data_dir):
+    from draftlens.plans import models
+    both = (_scored(spark, data_dir, "rf").withColumn("model", F.lit("rf"))
+            .unionByName(_scored(spark, data_dir, "gbt").withColumn("model", F.lit("gbt"))))
+    return models.evaluation(both)
+
+
+def draft_year_scoring(spark, data_dir, year: int = 2025):
+    from draftlens.plans import models
+    from draftlens.plans import weekly as wk
+    t = Tables(spark, data_dir)
+    board_rows = (linkage.board_per_key(clean_board(spark, data_dir))
+                  .where((F.col("year") == year) & F.col("pos_group").isin(*models.POSITIONS))
+                  .select("player_fixed", "pos_group", F.col("year").alias("merge_year"),
+                          F.col("avg_num").alias("avg_adp")))
+    season_features = wk.roster_season_features(season_lines(spark, data_dir), t.players)
+    rows = models.previous_season_features(board_rows, season_features)
+    parts = []
+    for variant in ("rf", "gbt"):
+        registry = _ensure_models(spark, data_dir, variant)
+        parts.append(models.score_rows(spark, rows, registry, variant).withColumn("model", F.lit(variant)))
+    out = parts[0].unionByName(parts[1])
+    return out.select("player_fixed", "pos_group", F.col("merge_year").cast("int"), "avg_adp", "model",
+                      "prob_over", "prob_neutral", "prob_under")
+
+
+def veteran_model_table(spark, data_dir):
+    from draftlens.plans import model_tables
+    from draftlens.plans import weekly as wk
+    t = Tables(spark, data_dir)
+    lines = season_lines(spark, data_dir)
+    hist = history(spark, data_dir)
+    labelled = labels.label_threshold(hist).join(
+        hist.select("merge_year", "player_fixed", "pos_group", "avg_adp", "ppg_fantasy_ppr"),
+        ["merge_year", "player_fixed", "pos_group"])
+    return model_tables.veteran_model_table(labelled, wk.roster_season_features(lines, t.players),
+                                            t.tracking_stats, snaps.snap_share_season(t.snap_counts))
+
+
+def rookie_model_table(spark, data_dir):
+    from draftlens.plans import model_tables
+    from draftlens.plans import weekly as wk
+    t = Tables(spark, data_dir)
+    features_ = wk.roster_season_features(season_lines(spark, data_dir), t.players)
+    return model_tables.rookie_model_table(features_, t.players, college.college_wide(t.college_stats))
+
+
+def draft_value_batch(spark, data_dir):
+    """The whole batch, raw inputs to served tables; returns what was written (table, rows, path)."""
+    from draftlens.plans.batch import run_batch
+    return run_batch(spark, data_dir, scratch_path(spark, "draft-value-batch"))

@@ -75,14 +75,19 @@ def interpolate(points: DataFrame, knots: DataFrame, keys: list[str], x: str, ou
 
 def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: float = 0.3,
                  iterations: int = 3, delta: float = 0.0, checkpoint: bool = True) -> DataFrame:
-    """Robust LOWESS fitted values at the anchors (every distinct x when delta = 0)."""
-    spark = pairs.sparkSession
+    """Robust LOWESS fitted values at the anchors (every distinct x when delta = 0).
+
+    The sorted sample and the neighbour pairs, which every round reads, are
+    checkpointed to the checkpoint folder; the rounds then form one linear
+    plan (each reads the previous round once).
+    """
+    held = []
     wk = Window.partitionBy(*keys)
     pts = pairs.select(*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
     pts = (pts.withColumn("_i", F.row_number().over(wk.orderBy("_x", "_y")) - 1)
            .withColumn("_n", F.count(F.lit(1)).over(wk)))
     pts = pts.withColumn("_k", F.floor(F.col("_n") * F.lit(frac) + F.lit(1e-10)).cast("long"))
-    pts = _persist(pts, checkpoint)
+    pts = _hold(pts, held)
 
     # Anchors: first sorted position of each distinct x (or of each delta cell, plus the max).
     if delta and delta > 0:
@@ -131,7 +136,7 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
     dist = F.when(F.col("_h") > 0, F.abs(F.col("_x") - F.col("_ax")) / F.col("_h")).otherwise(F.lit(0.0))
     nb = nb.select(*keys, "_p", "_ax", "_ay", "_i", (F.col("_x") - F.col("_ax")).alias("_u"), "_y",
                    F.pow(1 - F.pow(F.least(dist, F.lit(1.0)), 3), 3).alias("_w"))
-    nb = _persist(nb, checkpoint)
+    nb = _hold(nb, held)
 
     robust = None
     fits = None
@@ -153,28 +158,39 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
         local = F.when(var > 1e-12, ybar + (cov / var) * (F.lit(0.0) - ubar)).otherwise(ybar)
         fit = F.when((F.col("s0") <= 0) | (F.col("nz") <= 1), F.col("_ay")).otherwise(local)
         fits = s.select(*keys, "_p", F.col("_ax").alias("kx"), fit.alias("ky"))
-        fits = _persist(fits, checkpoint)
         if rnd == iterations:
             break
-        # Residuals at every training point (its x's anchor fit, or interpolated between anchors).
+        # Residuals at every training point (its x's anchor fit, or interpolated between
+        # anchors) and the key's median absolute residual as a window aggregate, so each
+        # round reads the previous one once and the plan grows linearly.
         at_pts = _fits_at_points(pts, fits, keys, delta)
-        resid = at_pts.withColumn("_r", F.abs(F.col("_y") - F.col("_fit")))
-        med = resid.groupBy(*keys).agg(F.median("_r").alias("_m"))
+        resid = at_pts.withColumn("_r", F.abs(F.col("_y") - F.col("_fitted")))
+        resid = resid.withColumn("_m", F.median("_r").over(Window.partitionBy(*keys)))
         scaled = F.col("_r") / (F.lit(6.0) * F.col("_m"))
         d = (F.when(F.col("_m") > 0, F.when(scaled < 1, F.pow(1 - scaled * scaled, 2)).otherwise(0.0))
              .otherwise(F.when(F.col("_r") == 0, F.lit(1.0)).otherwise(F.lit(0.0))))
-        robust = resid.join(med, keys).select(*keys, "_i", d.alias("_d"))
-        robust = _persist(robust, checkpoint)
+        robust = resid.select(*keys, "_i", d.alias("_d"))
     return fits.select(*keys, "kx", "ky")
 
 
 def _fits_at_points(pts: DataFrame, fits: DataFrame, keys: list[str], delta: float) -> DataFrame:
     if delta and delta > 0:
-        return interpolate(pts, fits.select(*keys, "kx", "ky"), keys, "_x", "_fit")
-    return pts.join(fits.select(*keys, F.col("kx").alias("_x"), F.col("ky").alias("_fit")),
+        return interpolate(pts, fits.select(*keys, "kx", "ky"), keys, "_x", "_fitted")
+    return pts.join(fits.select(*keys, F.col("kx").alias("_x"), F.col("ky").alias("_fitted")),
                     [*keys, "_x"])
 
 
+def _hold(df: DataFrame, held: list) -> DataFrame:
+    """Materialise an intermediate of the rounds as a reliable checkpoint.
+
+    Each round reads the previous round's results twice (fits at the points
+    and their median residual); without a cut the logical plan would double
+    with every round.
+    """
+    held.append(df)
+    return _persist(df, True)
+
+
 def _persist(df: DataFrame, checkpoint: bool) -> DataFrame:
     """Cut lineage between rounds with a reliable checkpoint (in spark.checkpoint.dir)."""
     if not checkpoint:

@@ -44,20 +44,23 @@ def college_wide(college: DataFrame) -> DataFrame:
     return wide.select(*WIDE_KEY, *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names])
 
 
-def college_prior_seasons(players: DataFrame, wide: DataFrame, keep: int = 4) -> DataFrame:
+PRIOR_STATS = ["passing_YDS", "rushing_YDS", "receiving_YDS"]
+
+
+def college_prior_seasons(players: DataFrame, wide: DataFrame, keep: int = 4,
+                          stats: list[str] = PRIOR_STATS) -> DataFrame:
     """College seasons before each pro player's rookie year, numbered by recency (1 = latest)."""
     pros = (players.where(F.col("rookie_season").isNotNull())
             .select("gsis_id", "rookie_season", norm_name("display_name").alias("_norm")))
     col = wide.select(norm_name("player").alias("_norm"),
-                      F.col("player_id").alias("college_player_id"), "position", "season",
-                      "passing_YDS", "rushing_YDS", "receiving_YDS")
+                      F.col("player_id").alias("college_player_id"), "position", "season", *stats)
     joined = pros.join(col, "_norm").where(F.col("season") <= F.col("rookie_season") - 1)
     w = (Window.partitionBy("gsis_id")
          .orderBy(F.col("season").desc(), F.col("college_player_id"), F.col("position")))
     ranked = joined.withColumn("recency", F.row_number().over(w))
     return (ranked.where(F.col("recency") <= keep)
             .select("gsis_id", "rookie_season", "college_player_id", "position", "season",
-                    F.col("recency").cast("int"), "passing_YDS", "rushing_YDS", "receiving_YDS"))
+                    F.col("recency").cast("int"), *stats))
 
 
 def write_college(ingested: DataFrame, out_dir: str) -> dict:

@@ -98,12 +98,24 @@ def season_length(year_col: str = "year"):
 
 
 def expected_points(link: DataFrame, delta: float = 0.0) -> DataFrame:
-    """The expected-points table: leak-safe and previous-season expectations, season scaled."""
-    df = with_ppg(link)
-    cur = lowess_history(df, delta)
-    slice_knots = lowess_knots(slice_pairs(df), ["pos_group", "year"], "avg_num", "ppr_pg",
-                               frac=FRAC, iterations=ROBUST_ROUNDS, delta=delta)
-    prev = (_evaluate(df.select("year", "player_clean", "pos_group", "avg_num"), slice_knots, "_e")
+    """The expected-points table: leak-safe and previous-season expectations, season scaled.
+
+    Both curve families (earlier-years and same-slice) are fitted in one
+    LOWESS run keyed by (family, group, year), and both are evaluated in one
+    interpolation pass.
+    """
+    from pyspark import StorageLevel
+    df = with_ppg(link).persist(StorageLevel.MEMORY_AND_DISK)
+    keys = ["_fit", "pos_group", "year"]
+    pairs = (history_training_pairs(df).withColumn("_fit", F.lit("hist"))
+             .unionByName(slice_pairs(df).withColumn("_fit", F.lit("slice"))))
+    knots = lowess_knots(pairs, keys, "avg_num", "ppr_pg", frac=FRAC, iterations=ROBUST_ROUNDS,
+                         delta=delta)
+    points = (df.withColumn("_fit", F.explode(F.array(F.lit("hist"), F.lit("slice")))))
+    evald = interpolate(points, knots, keys, "avg_num", "_e")
+    cur = (evald.where(F.col("_fit") == "hist").drop("_fit")
+           .withColumnRenamed("_e", "expected_ppr_pg_curr_hist"))
+    prev = (evald.where(F.col("_fit") == "slice")
             .select((F.col("year") + 1).alias("year"), "player_clean",
                     F.col("_e").alias("expected_ppr_pg_prev")))
     out = cur.join(prev, ["year", "player_clean"], "left")
