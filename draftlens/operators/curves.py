@@ -73,6 +73,31 @@ def interpolate(points: DataFrame, knots: DataFrame, keys: list[str], x: str, ou
     return res.drop("_v", "_t", "_seg", "_s")
 
 
+def interpolate_few(points: DataFrame, knots: DataFrame, keys: list[str], x: str, out: str) -> DataFrame:
+    """``interpolate`` for curves with few knots per key (binned curves: at most ``bins``).
+
+    The segments are broadcast -- their size is bounded by bins x keys, not
+    by the data -- and each point is matched to its key's segments in a
+    hash join with a range filter: no shuffle or sort of the points.
+    """
+    kw = Window.partitionBy(*keys).orderBy("kx")
+    segs = knots.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("kx").alias("_x0"),
+                        F.col("ky").alias("_y0"), F.lead("kx").over(kw).alias("_x1"),
+                        F.lead("ky").over(kw).alias("_y1"))
+    xv = F.col(x)
+    cond = None
+    for k in keys:
+        term = F.col(k) == F.col(f"_k_{k}")
+        cond = term if cond is None else cond & term
+    cond = cond & (xv >= F.col("_x0")) & ((xv < F.col("_x1")) | (F.col("_x1").isNull() & (xv == F.col("_x0"))))
+    joined = points.join(F.broadcast(segs), cond, "left")
+    value = (F.when(F.col("_x0").isNull(), F.lit(None).cast("double"))
+             .when(xv == F.col("_x0"), F.col("_y0"))
+             .otherwise(F.col("_y0") + (xv - F.col("_x0")) * (F.col("_y1") - F.col("_y0"))
+                        / (F.col("_x1") - F.col("_x0"))))
+    return joined.withColumn(out, value).drop(*[f"_k_{k}" for k in keys], "_x0", "_y0", "_x1", "_y1")
+
+
 def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: float = 0.3,
                  iterations: int = 3, delta: float = 0.0, checkpoint: bool = True) -> DataFrame:
     """Robust LOWESS fitted values at the anchors (every distinct x when delta = 0).

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.operators.curves import binned_knots, interpolate, lowess_knots
+from draftlens.operators.curves import binned_knots, interpolate, interpolate_few, lowess_knots
 
 MIN_PAIRS = 25
 BINS = 12
@@ -66,7 +66,7 @@ def _evaluate(df: DataFrame, knots: DataFrame, out: str) -> DataFrame:
 def expected_binned_history(link: DataFrame) -> DataFrame:
     df = with_ppg(link)
     knots = binned_knots(history_training_pairs(df), ["pos_group", "year"], "avg_num", "ppr_pg", BINS)
-    out = _evaluate(df, knots, "expected_ppr_pg_curr_hist")
+    out = interpolate_few(df, knots, ["pos_group", "year"], "avg_num", "expected_ppr_pg_curr_hist")
     return out.select("year", "player_clean", "pos_group", "avg_num", "ppr_pg",
                       "expected_ppr_pg_curr_hist")
 
@@ -74,7 +74,7 @@ def expected_binned_history(link: DataFrame) -> DataFrame:
 def expected_within_slice(link: DataFrame) -> DataFrame:
     df = with_ppg(link)
     knots = binned_knots(slice_pairs(df), ["pos_group", "year"], "avg_num", "ppr_pg", BINS)
-    out = _evaluate(df, knots, "expected_ppr_pg_slice")
+    out = interpolate_few(df, knots, ["pos_group", "year"], "avg_num", "expected_ppr_pg_slice")
     return out.select("year", "player_clean", "pos_group", "avg_num", "ppr_pg",
                       "expected_ppr_pg_slice")
 

@@ -65,6 +65,7 @@ def test_top_over_and_year_routing(spark, data_root):
 
 
 def test_lookup_exact_else_contains(spark):
+    # Made-up players for the test.
     vh = spark.createDataFrame(
         [("Ann Lee", "WR", 2020, 10.0, 1.0, 12.0), ("Ann Leeds", "WR", 2020, 20.0, -1.0, 8.0),
          ("Bo Ray", "RB", 2020, 30.0, 0.5, 9.0)],
