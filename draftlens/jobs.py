@@ -371,10 +371,26 @@ def team_week_points_stream(spark, data_dir):
 def _registry(spark: SparkSession, data_dir: str) -> str:
     """Model registry for one data folder below the checkpoint root (reused within a session)."""
     import hashlib
-    import os
     from draftlens.session import checkpoint_root
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/model-registry-{digest}"
+    key = [data_dir]
+    for name in ("adp_rankings", "season_results", "weekly_stats", "players"):
+        status = _file_status(spark, table_path(data_dir, name))
+        key.append(f"{name}:{status}")
+    digest = hashlib.sha1("|".join(key).encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/model-registry-{REGISTRY_FORMAT}-{digest}"
+
+
+REGISTRY_FORMAT = "v2"
+
+
+def _file_status(spark: SparkSession, path: str) -> str:
+    """Length and modification time of an input (so changed inputs get a new registry)."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return "missing"
+    st = fs.getFileStatus(p)
+    return f"{st.getLen()}-{st.getModificationTime()}"
 
 
 def _model_inputs(spark, data_dir):

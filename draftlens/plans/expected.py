@@ -120,12 +120,16 @@ def expected_points(link: DataFrame, delta: float = 0.0) -> DataFrame:
                     F.col("_e").alias("expected_ppr_pg_prev")))
     out = cur.join(prev, ["year", "player_clean"], "left")
     length = season_length()
-    return out.select(
+    table = out.select(
         "year", "player_clean", "player_fixed", "pos_group", "avg_num", "ppr_pg",
         "expected_ppr_pg_curr_hist", "expected_ppr_pg_prev",
         (F.col("expected_ppr_pg_curr_hist") * length).alias("expected_ppr_season_curr_hist"),
         (F.col("expected_ppr_pg_prev") * length).alias("expected_ppr_season_prev"),
         (F.col("ppr_pg") * length).alias("actual_ppr_season_std"))
+    # Materialised once: the labels, model tables and serving views all start from this table.
+    table = table.checkpoint(eager=True)
+    df.unpersist()
+    return table
 
 
 def history_table(expected: DataFrame) -> DataFrame:

@@ -62,9 +62,19 @@ def v_adp(vp: DataFrame, vh: DataFrame) -> DataFrame:
 
 def load_serving_tables(spark: SparkSession, predictions: DataFrame, history: DataFrame,
                         location: str) -> DataFrame:
-    """Create or replace the two tables (at ``location``) and the three views; return v_adp."""
+    """Create or replace the two tables and the three views; return v_adp.
+
+    Each load writes its tables to new folders below ``location`` and points
+    the catalog entries (external tables) at them, so replacing a table never
+    deletes the files of the previous load.
+    """
+    import uuid
+    load_id = uuid.uuid4().hex[:12]
     for name, df in (("predictions", predictions), ("history", history)):
-        df.write.mode("overwrite").option("path", f"{location}/{name}").saveAsTable(name)
+        path = f"{location}/{name}-{load_id}"
+        df.write.mode("errorifexists").parquet(path)
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
     for sql in (V_PREDICTIONS_SQL, V_HISTORY_SQL, V_ADP_SQL):
         spark.sql(sql)
     return spark.table("v_adp")

@@ -1,4 +1,8 @@
-"""Table writers: columnar, partitioned where readers prune by the column."""
+"""Table writers: columnar, partitioned where readers prune by the column.
+
+Writers never replace what is already at a path: a job writes to a new
+folder (``errorifexists``), so an earlier result is never removed.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,7 @@ from pyspark.sql import DataFrame
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  mode: str = "overwrite") -> str:
+                  mode: str = "errorifexists") -> str:
     """Write ``df`` as Parquet, optionally partitioned (e.g. by year or season)."""
     writer = df.write.mode(mode)
     if partition_by:
@@ -16,8 +20,8 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_csv(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
-    """CSV at the edges only (hand-off files); header row, overwrite."""
-    writer = df.write.mode("overwrite").option("header", True)
+    """CSV at the edges only (hand-off files); header row, new folder."""
+    writer = df.write.mode("errorifexists").option("header", True)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
