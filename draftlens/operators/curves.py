@@ -26,6 +26,11 @@ from pyspark.sql import functions as F
 from draftlens.plans.linkage import equal_frequency_bins
 
 
+PAIRS_PER_PARTITION = 500_000
+WEIGHT_ROW_BYTES = 64
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
 def _keys(keys: list[str]) -> list[Column]:
     return [F.col(k) for k in keys]
 
@@ -107,6 +112,7 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
     plan (each reads the previous round once).
     """
     held = []
+    spark = pairs.sparkSession
     wk = Window.partitionBy(*keys)
     pts = pairs.select(*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
     pts = (pts.withColumn("_i", F.row_number().over(wk.orderBy("_x", "_y")) - 1)
@@ -154,28 +160,40 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
     anchors = anchors.withColumn("_h", F.greatest(F.col("_ax") - F.col("_x_lo"),
                                                   F.col("_x_hi") - F.col("_ax")))
 
-    # Neighbour pairs with their tricube weights (fixed across robustness rounds).
+    # Neighbour pairs with their tricube weights (fixed across robustness rounds).  The anchor
+    # table is small but expands k-fold, so it is spread over enough partitions for the
+    # expansion (about PAIRS_PER_PARTITION pairs each) before exploding; adaptive execution
+    # would otherwise coalesce the small anchor table into a single task.
+    n_pairs = anchors.agg(F.sum("_k")).first()[0] or 0
+    parts = max(spark.sparkContext.defaultParallelism, -(-int(n_pairs) // PAIRS_PER_PARTITION))
+    anchors = anchors.repartition(parts, *keys, "_p")
     nb = anchors.select(*keys, "_p", "_ax", "_ay", "_h",
                         F.explode(F.sequence(F.col("_l"), F.col("_l") + F.col("_k") - 1)).alias("_i"))
     nb = nb.join(pts.select(*keys, "_i", "_x", "_y"), [*keys, "_i"])
     dist = F.when(F.col("_h") > 0, F.abs(F.col("_x") - F.col("_ax")) / F.col("_h")).otherwise(F.lit(0.0))
-    nb = nb.select(*keys, "_p", "_ax", "_ay", "_i", (F.col("_x") - F.col("_ax")).alias("_u"), "_y",
+    nb = nb.select(*keys, "_p", "_i", (F.col("_x") - F.col("_ax")).alias("_u"), "_y",
                    F.pow(1 - F.pow(F.least(dist, F.lit(1.0)), 3), 3).alias("_w"))
-    nb = _hold(nb, held)
+    anchor_xy = anchors.select(*keys, "_p", "_ax", "_ay")
+    nb = _written(nb)
 
+    # The robustness weights (one row per training point) meet the neighbour pairs in every
+    # round.  When the sample is small enough they are broadcast (checked here, on the
+    # materialised sample's row count); beyond that the join shuffles.
+    small_weights = pts.count() * WEIGHT_ROW_BYTES <= BROADCAST_LIMIT_BYTES
     robust = None
     fits = None
     for rnd in range(iterations + 1):
         if robust is None:
             wt = nb.withColumn("_rw", F.col("_w"))
         else:
-            wt = nb.join(robust, [*keys, "_i"]).withColumn("_rw", F.col("_w") * F.col("_d"))
-        s = wt.groupBy(*keys, "_p", "_ax", "_ay").agg(
+            weights = F.broadcast(robust) if small_weights else robust
+            wt = nb.join(weights, [*keys, "_i"]).withColumn("_rw", F.col("_w") * F.col("_d"))
+        s = wt.groupBy(*keys, "_p").agg(
             F.sum("_rw").alias("s0"), F.sum(F.col("_rw") * F.col("_u")).alias("s1"),
             F.sum(F.col("_rw") * F.col("_u") * F.col("_u")).alias("s2"),
             F.sum(F.col("_rw") * F.col("_y")).alias("t0"),
             F.sum(F.col("_rw") * F.col("_u") * F.col("_y")).alias("t1"),
-            F.count_if(F.col("_rw") != 0).alias("nz"))
+            F.count_if(F.col("_rw") != 0).alias("nz")).join(anchor_xy, [*keys, "_p"])
         ubar = F.col("s1") / F.col("s0")
         ybar = F.col("t0") / F.col("s0")
         var = F.col("s2") / F.col("s0") - ubar * ubar
@@ -216,6 +234,18 @@ def _hold(df: DataFrame, held: list) -> DataFrame:
     return _persist(df, True)
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """Write an intermediate as Parquet below the checkpoint folder and read it back.
+
+    Used for the neighbour pairs, which every round scans: a columnar,
+    vectorised scan is much cheaper than re-reading serialised checkpoint rows.
+    """
+    from draftlens.session import scratch_path
+    path = scratch_path(df.sparkSession, "lowess-pairs")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _persist(df: DataFrame, checkpoint: bool) -> DataFrame:
     """Cut lineage between rounds with a reliable checkpoint (in spark.checkpoint.dir)."""
     if not checkpoint:
