@@ -164,6 +164,7 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
     # table is small but expands k-fold, so it is spread over enough partitions for the
     # expansion (about PAIRS_PER_PARTITION pairs each) before exploding; adaptive execution
     # would otherwise coalesce the small anchor table into a single task.
+    anchors = _persist(anchors, checkpoint)
     n_pairs = anchors.agg(F.sum("_k")).first()[0] or 0
     parts = max(spark.sparkContext.defaultParallelism, -(-int(n_pairs) // PAIRS_PER_PARTITION))
     anchors = anchors.repartition(parts, *keys, "_p")
@@ -174,26 +175,28 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
     nb = nb.select(*keys, "_p", "_i", (F.col("_x") - F.col("_ax")).alias("_u"), "_y",
                    F.pow(1 - F.pow(F.least(dist, F.lit(1.0)), 3), 3).alias("_w"))
     anchor_xy = anchors.select(*keys, "_p", "_ax", "_ay")
+    # Per-point and per-anchor tables (robustness weights, fits, anchor coordinates) have at
+    # most one row per training point.  When that count is small they are broadcast to the
+    # pair scan (checked on the materialised sample); beyond that the joins shuffle.
+    small = pts.count() * WEIGHT_ROW_BYTES <= BROADCAST_LIMIT_BYTES
+
+    def side(df):
+        return F.broadcast(df) if small else df
     nb = _written(nb)
 
-    # The robustness weights (one row per training point) meet the neighbour pairs in every
-    # round.  When the sample is small enough they are broadcast (checked here, on the
-    # materialised sample's row count); beyond that the join shuffles.
-    small_weights = pts.count() * WEIGHT_ROW_BYTES <= BROADCAST_LIMIT_BYTES
     robust = None
     fits = None
     for rnd in range(iterations + 1):
         if robust is None:
             wt = nb.withColumn("_rw", F.col("_w"))
         else:
-            weights = F.broadcast(robust) if small_weights else robust
-            wt = nb.join(weights, [*keys, "_i"]).withColumn("_rw", F.col("_w") * F.col("_d"))
+            wt = nb.join(side(robust), [*keys, "_i"]).withColumn("_rw", F.col("_w") * F.col("_d"))
         s = wt.groupBy(*keys, "_p").agg(
             F.sum("_rw").alias("s0"), F.sum(F.col("_rw") * F.col("_u")).alias("s1"),
             F.sum(F.col("_rw") * F.col("_u") * F.col("_u")).alias("s2"),
             F.sum(F.col("_rw") * F.col("_y")).alias("t0"),
             F.sum(F.col("_rw") * F.col("_u") * F.col("_y")).alias("t1"),
-            F.count_if(F.col("_rw") != 0).alias("nz")).join(anchor_xy, [*keys, "_p"])
+            F.count_if(F.col("_rw") != 0).alias("nz")).join(side(anchor_xy), [*keys, "_p"])
         ubar = F.col("s1") / F.col("s0")
         ybar = F.col("t0") / F.col("s0")
         var = F.col("s2") / F.col("s0") - ubar * ubar
@@ -206,7 +209,7 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
         # Residuals at every training point (its x's anchor fit, or interpolated between
         # anchors) and the key's median absolute residual as a window aggregate, so each
         # round reads the previous one once and the plan grows linearly.
-        at_pts = _fits_at_points(pts, fits, keys, delta)
+        at_pts = _fits_at_points(pts, side(fits), keys, delta)
         resid = at_pts.withColumn("_r", F.abs(F.col("_y") - F.col("_fitted")))
         resid = resid.withColumn("_m", F.median("_r").over(Window.partitionBy(*keys)))
         scaled = F.col("_r") / (F.lit(6.0) * F.col("_m"))
