@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlens.operators.schema import require_columns
 from draftlens.operators.selection import best_row, top_k_within
 
 BOARD_REQUIRED = ["year", "player_clean", "player_fixed", "pos_group", "avg_num", "adp_rank",
@@ -25,13 +26,6 @@ LINK_COLUMNS = ["year", "player_clean", "player_fixed", "pos_group", "avg_num",
                 "ppr_vs_year_avg"]
 
 
-def require_columns(df: DataFrame, needed: list[str], what: str) -> None:
-    """Raise naming every missing column (a metadata check, no job)."""
-    missing = [c for c in needed if c not in df.columns]
-    if missing:
-        raise ValueError(f"{what} is missing columns: {', '.join(missing)}")
-
-
 def board_per_key(board: DataFrame) -> DataFrame:
     """One board row per (year, player_clean): means of measures, rank re-rounded (half-even)."""
     require_columns(board, BOARD_REQUIRED, "draft board")
