@@ -478,4 +478,5 @@ def rookie_model_table(spark, data_dir):
 def draft_value_batch(spark, data_dir):
     """The whole batch, raw inputs to served tables; returns what was written (table, rows, path)."""
     from draftlens.plans.batch import run_batch
-    return run_batch(spark, data_dir, scratch_path(spark, "draft-value-batch"))
+    return run_batch(spark, data_dir, scratch_path(spark, "draft-value-batch"),
+                     registry=_registry(spark, data_dir))

@@ -113,6 +113,13 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
     """
     held = []
     spark = pairs.sparkSession
+    # The fit keys are replaced by one integer id for the internal joins and aggregates; the
+    # key table has one row per fit key (groups x years), so it is broadcast.
+    out_keys = list(keys)
+    key_table = _persist(pairs.select(*out_keys).distinct()
+                         .withColumn("_kid", F.monotonically_increasing_id()), True)
+    pairs = _with_key_id(pairs, key_table, out_keys, x, y)
+    keys = ["_kid"]
     wk = Window.partitionBy(*keys)
     pts = pairs.select(*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
     pts = (pts.withColumn("_i", F.row_number().over(wk.orderBy("_x", "_y")) - 1)
@@ -216,7 +223,16 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
         d = (F.when(F.col("_m") > 0, F.when(scaled < 1, F.pow(1 - scaled * scaled, 2)).otherwise(0.0))
              .otherwise(F.when(F.col("_r") == 0, F.lit(1.0)).otherwise(F.lit(0.0))))
         robust = resid.select(*keys, "_i", d.alias("_d"))
-    return fits.select(*keys, "kx", "ky")
+    return fits.join(F.broadcast(key_table), "_kid").select(*out_keys, "kx", "ky")
+
+
+def _with_key_id(pairs: DataFrame, key_table: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
+    kt = key_table.select(*[F.col(k).alias(f"_kt_{k}") for k in keys], "_kid")
+    cond = None
+    for k in keys:
+        term = pairs[k].eqNullSafe(kt[f"_kt_{k}"])
+        cond = term if cond is None else cond & term
+    return pairs.join(F.broadcast(kt), cond).select("_kid", x, y)
 
 
 def _fits_at_points(pts: DataFrame, fits: DataFrame, keys: list[str], delta: float) -> DataFrame:

@@ -18,7 +18,13 @@ from draftlens.sources.tables import Tables
 from draftlens.sources.writers import write_parquet
 
 
-def run_batch(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+def run_batch(spark: SparkSession, data_dir: str, out_dir: str, registry: str | None = None) -> DataFrame:
+    """Run every stage into ``out_dir``; models go to ``registry`` (default ``out_dir/models``).
+
+    Fitting skips any position whose model for this registry is already
+    complete, so a registry keyed by the inputs makes reruns on unchanged
+    inputs reuse their models.
+    """
     t = Tables(spark, data_dir)
     written = []
 
@@ -58,7 +64,7 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     prune = save("feature_prune", features.feature_prune(lines))
     medians = save("imputer_fit", features.imputer_fit(lines))
     weights = save("class_weights", labels.class_weights(labelled))
-    registry = f"{out_dir}/models"
+    registry = registry or f"{out_dir}/models"
     for variant in ("rf", "gbt"):
         models.train_models(labelled, season_features, prune, medians, weights, registry, variant)
     board_rows = (linkage.board_per_key(board_clean)
