@@ -37,12 +37,18 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, registry: str |
     ingest_board_files(t.adp_lines, f"{out_dir}/board_files")
     written.append(("board_files", f"{out_dir}/board_files/board"))
     board_clean = save("board_clean", board.adp_clean_rank(t.adp_rankings), ["year"])
+    save("board_master", board_clean)
     results_clean = save("results_clean", results.results_clean_rank(t.season_results), ["year"])
     link = save("board_results_link", linkage.adp_results_link(board_clean, results_clean))
     exp = save("expected_points", expected.expected_points(link))
     hist = save("history", expected.history_table(exp))
 
-    state = save("weekly_current", weekly.current_state(t.weekly_stats), ["season"])
+    save("roster", roster.roster_ingest(t.players))
+    for kind, df in roster.tracking_by_kind(t.tracking_stats).items():
+        save(f"tracking_{kind}", df)
+    clean_rows, quarantined = weekly.validate_rows(t.weekly_stats)
+    save("weekly_quarantine", quarantined)
+    state = save("weekly_current", weekly.current_state(clean_rows), ["season"])
     lines = save("season_lines", weekly.season_rollup(state), ["season"])
     merged = weekly.roster_season_merge(lines, t.players)
     season_features = save("season_features", weekly.roster_season_features(lines, t.players))
@@ -50,8 +56,12 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, registry: str |
                      ("receiving_master", roster.receiving_master)):
         save(name, fn(merged, t.tracking_stats))
     share = save("snap_share", snaps.snap_share_season(t.snap_counts))
-    weekly_depth = save("depth_weekly", depth.depth_chart_weekly(t.depth_charts))
+    weekly_depth = spark.read.parquet(depth.write_depth_weekly(depth.depth_chart_weekly(t.depth_charts),
+                                                               f"{out_dir}/depth_weekly"))
+    written.append(("depth_weekly", f"{out_dir}/depth_weekly"))
     save("depth_stability", depth.depth_chart_stability(weekly_depth))
+    records = save("college_by_season", college.college_ingest(t.college_stats), ["season"])
+    save("college_master", records)
     wide = save("college_wide", college.college_wide(t.college_stats))
 
     labelled = save("labels", labels.label_threshold(hist))
@@ -67,6 +77,12 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, registry: str |
     registry = registry or f"{out_dir}/models"
     for variant in ("rf", "gbt"):
         models.train_models(labelled, season_features, prune, medians, weights, registry, variant)
+    scored_all = [models.scored_splits(spark, labelled, season_features, registry, v,
+                                       ("train", "val", "test")).withColumn("model", F.lit(v))
+                  for v in ("rf", "gbt")]
+    scored_all = save("model_scores", scored_all[0].unionByName(scored_all[1]))
+    save("model_reports", models.split_reports(scored_all))
+    save("model_top_lists", models.top_lists(scored_all))
     board_rows = (linkage.board_per_key(board_clean)
                   .where((F.col("year") == 2025) & F.col("pos_group").isin(*models.POSITIONS))
                   .select("player_fixed", "pos_group", F.col("year").alias("merge_year"),

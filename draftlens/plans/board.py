@@ -71,6 +71,6 @@ def write_clean_board(clean: DataFrame, out_dir: str) -> dict:
     result: one row per year) that the job reports.
     """
     per_year = write_parquet(clean, f"{out_dir}/board_by_year", partition_by=["year"])
-    master = write_parquet(clean.coalesce(1), f"{out_dir}/board_master")
+    master = write_parquet(clean, f"{out_dir}/board_master")
     ranges = board_profile(clean.sparkSession.read.parquet(master)).orderBy("year").collect()
     return {"per_year": per_year, "master": master, "ranges": [r.asDict() for r in ranges]}

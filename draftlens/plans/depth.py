@@ -60,3 +60,15 @@ def depth_chart_stability(weekly: DataFrame) -> DataFrame:
         "promotions", "demotions", "first_week_seen", "last_week_seen", "week1_depth_rank",
         "final_week_depth_rank", "wr_top2_weeks", "wr_top3_weeks",
         F.coalesce((F.col("week1_depth_rank") == 1).cast("int"), F.lit(0)).alias("starter_week1"))
+
+
+def write_depth_weekly(weekly: DataFrame, path: str) -> str:
+    """Write the weekly table ordered by season, week, team, group and rank.
+
+    A range partitioning on (season, week) followed by a sort inside each
+    partition gives files in global order without funnelling into one task.
+    """
+    order = ["season", "week", "team", "pos_group", "depth_rank"]
+    ordered = weekly.repartitionByRange("season", "week").sortWithinPartitions(*order)
+    ordered.write.mode("errorifexists").parquet(path)
+    return path
