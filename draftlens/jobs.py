@@ -300,22 +300,22 @@ def predicted_top(spark, data_dir, direction: str = "over", k: int = 10, positio
     return serving.predicted_top(vp, direction, k, position, adp_below)
 
 
-def _sample_name(spark, data_dir) -> str:
-    """A player name that exists in the history view: the leader of the 2020 board."""
-    first = (history(spark, data_dir).where(F.col("merge_year") == 2020)
-             .orderBy("avg_adp", "player_fixed").select("player_fixed").limit(1).collect())
+def _sample_name(vh: DataFrame) -> str:
+    """A player name that exists in the history view: the earliest 2020 pick."""
+    first = (vh.where(F.col("year") == 2020).orderBy("avg_adp", "player")
+             .select("player").limit(1).collect())
     return first[0][0] if first else ""
 
 
 def player_lookup(spark, data_dir, name: str | None = None, year: int = 2020):
     vp, vh = views(spark, data_dir)
-    return serving.player_lookup(vp, vh, name if name is not None else _sample_name(spark, data_dir), year)
+    return serving.player_lookup(vp, vh, name if name is not None else _sample_name(vh), year)
 
 
 def adp_history(spark, data_dir, name: str | None = None, first_year: int = 2015,
                 last_year: int = 2025):
     vp, vh = views(spark, data_dir)
-    name = name if name is not None else _sample_name(spark, data_dir)
+    name = name if name is not None else _sample_name(vh)
     return serving.adp_history(serving.v_adp(vp, vh), name, first_year, last_year)
 
 

@@ -107,9 +107,9 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
                  iterations: int = 3, delta: float = 0.0, checkpoint: bool = True) -> DataFrame:
     """Robust LOWESS fitted values at the anchors (every distinct x when delta = 0).
 
-    The sorted sample and the neighbour pairs, which every round reads, are
-    checkpointed to the checkpoint folder; the rounds then form one linear
-    plan (each reads the previous round once).
+    The sorted sample, the anchors and the neighbour pairs, which every
+    round reads, are written as tables below the checkpoint folder; the
+    rounds then form one linear plan (each reads the previous round once).
     """
     held = []
     spark = pairs.sparkSession
@@ -243,32 +243,19 @@ def _fits_at_points(pts: DataFrame, fits: DataFrame, keys: list[str], delta: flo
 
 
 def _hold(df: DataFrame, held: list) -> DataFrame:
-    """Materialise an intermediate of the rounds as a reliable checkpoint.
-
-    Each round reads the previous round's results twice (fits at the points
-    and their median residual); without a cut the logical plan would double
-    with every round.
-    """
+    """Materialise an intermediate that later steps read more than once (a written table)."""
     held.append(df)
     return _persist(df, True)
 
 
 def _written(df: DataFrame) -> DataFrame:
-    """Write an intermediate as Parquet below the checkpoint folder and read it back.
-
-    Used for the neighbour pairs, which every round scans: a columnar,
-    vectorised scan is much cheaper than re-reading serialised checkpoint rows.
-    """
-    from draftlens.session import scratch_path
-    path = scratch_path(df.sparkSession, "lowess-pairs")
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    from draftlens.session import materialize
+    return materialize(df, "lowess-pairs")
 
 
 def _persist(df: DataFrame, checkpoint: bool) -> DataFrame:
-    """Cut lineage between rounds with a reliable checkpoint (in spark.checkpoint.dir)."""
+    """Cut lineage with a table written below ``spark.checkpoint.dir``."""
     if not checkpoint:
         return df
-    from draftlens.session import checkpoint_root
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    from draftlens.session import materialize
+    return materialize(df, "lowess-stage")

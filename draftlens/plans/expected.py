@@ -127,7 +127,8 @@ def expected_points(link: DataFrame, delta: float = 0.0) -> DataFrame:
         (F.col("expected_ppr_pg_prev") * length).alias("expected_ppr_season_prev"),
         (F.col("ppr_pg") * length).alias("actual_ppr_season_std"))
     # Materialised once: the labels, model tables and serving views all start from this table.
-    table = table.checkpoint(eager=True)
+    from draftlens.session import materialize
+    table = materialize(table, "expected-points")
     df.unpersist()
     return table
 

@@ -54,3 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run's output."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` as Parquet in a new folder below the checkpoint root and read it back.
+
+    This ends the lineage like a checkpoint, but the result is a columnar
+    table in the shared folder: scans are vectorised, and a lost executor
+    re-reads files instead of recomputing the plan.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
