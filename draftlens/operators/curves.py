@@ -113,11 +113,12 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
     """
     held = []
     spark = pairs.sparkSession
-    # The fit keys are replaced by one integer id for the internal joins and aggregates; the
-    # key table has one row per fit key (groups x years), so it is broadcast.
+    # The fit keys are replaced by one integer id for the internal joins and aggregates.  The
+    # key table has one row per fit key (groups x years), so it is numbered in one window
+    # (deterministic on recomputation) and broadcast.
     out_keys = list(keys)
-    key_table = _persist(pairs.select(*out_keys).distinct()
-                         .withColumn("_kid", F.monotonically_increasing_id()), True)
+    key_table = pairs.select(*out_keys).distinct().withColumn(
+        "_kid", F.dense_rank().over(Window.orderBy(*[F.col(k).asc_nulls_first() for k in out_keys])))
     pairs = _with_key_id(pairs, key_table, out_keys, x, y)
     keys = ["_kid"]
     wk = Window.partitionBy(*keys)
