@@ -405,7 +405,7 @@ def _model_inputs(spark, data_dir):
 def _ensure_models(spark, data_dir, variant: str) -> str:
     from draftlens.plans import models
     registry = _registry(spark, data_dir)
-    if all(models._exists(spark, f"{registry}/{p}/{variant}/meta") for p in models.POSITIONS):
+    if all(models._exists(spark, f"{models.model_path(registry, p, variant)}/meta") for p in models.POSITIONS):
         return registry
     labelled, season_features, lines = _model_inputs(spark, data_dir)
     models.train_models(labelled, season_features, features.feature_prune(lines),
