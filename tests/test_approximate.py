@@ -39,3 +39,13 @@ def test_quantiles_are_values_near_the_exact_rank(spark, data_root):
         assert len(vals) == r.n
         for q, g in ((0.2, r.q20), (0.5, r.q50), (0.8, r.q80)):
             assert _rank_ok(vals, g, q)
+
+
+def test_snap_share_quantiles_near_exact_rank(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    got = jobs.snap_share_quantiles_approx(spark, d).toPandas()
+    share = jobs.snap_share_season(spark, d).where("offense_snap_percentage is not null").toPandas()
+    for r in got.itertuples():
+        vals = share[(share.season == r.season) & (share.position == r.position)].offense_snap_percentage.values
+        assert len(vals) == r.n
+        assert _rank_ok(vals, r.q50, 0.5) and _rank_ok(vals, r.q90, 0.9)
