@@ -40,20 +40,32 @@ def build_session(app_name: str = "draftlens", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The cluster's setting is used as is.  Only when it is unset (a laptop or
-    a test session) is a folder under the system temp dir chosen and set.
+    Executors and the driver must all reach it, so no folder is guessed: a
+    session without the setting gets an error that names it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = os.path.join(os.environ.get("TMPDIR", "/tmp"), "draftlens-checkpoints")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return root
 
 
+_made: set[str] = set()
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the checkpoint root for one run's output."""
-    return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    path = os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+    _made.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a folder that :func:`scratch_path` named in this process, once nothing reads it."""
+    if path not in _made:
+        raise ValueError(f"{path} was not made by this process")
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.remove(path)
 
 
 def materialize(df, purpose: str):
