@@ -1,6 +1,6 @@
 """Find benchmark passages in documents with suffix arrays.
 
-Each batch of documents is a shard: its words become numbers of the
+Each batch of ``SHARD_ROWS`` documents is a shard: its words become numbers of the
 benchmark's vocabulary and its suffixes are sorted.  Every suffix of every
 benchmark item is then looked up by binary search.  Suffixes that leave the
 vocabulary before the shortest window ends cannot match and are not sorted.
@@ -17,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.llm.words import as_bytes
+from draftlens.llm.words import as_bytes, slices
 from draftlens.session import materialize
 
 #: Words are digits, letters and everything beyond ASCII; A-Z count as a-z.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                    for b in range(256))
-#: Characters of benchmark text that a task holds at a time.
-PART_CHARS = 64_000_000
+#: Characters of benchmark text that a task holds at a time, and documents of a shard.
+PART_CHARS, SHARD_ROWS = 64_000_000, 2000
 
 SPANS = "array<struct<start: long, length: long>>"
 
@@ -100,7 +100,7 @@ def _scan(docs: DataFrame, windows: Windows, keep_text: bool) -> DataFrame:
     """Add the spans and items that ``windows`` find to those found before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, SHARD_ROWS):
             sizes, doc, place, window = _look_up(as_bytes(batch["text"]), windows)
             spans, items = batch["spans"].to_pylist(), batch["items"].to_pylist()
             for k in np.unique(doc):
@@ -157,7 +157,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, width: int = 10) -> Dat
 
     def without(windows: Windows):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches, SHARD_ROWS):
                 clean = np.ones(len(batch), bool)
                 clean[_look_up(as_bytes(batch["text"]), windows)[1]] = False
                 yield batch.filter(pa.array(clean))

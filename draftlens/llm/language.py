@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from draftlens.llm.words import mix
+from draftlens.llm.words import mix, slices
 
 #: Documents of each language that the filter is fitted on, about; letters of an n-gram; slots read for each.
 TRAINING_ROWS, LETTERS, HASHES = 3000, 4, 2
@@ -106,7 +106,7 @@ def fit_languages(docs: DataFrame) -> LanguageFilter:
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(span)) < most[F.col("lang")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             names, texts = np.array(batch["lang"].to_pylist()), batch["text"]
             for name in np.unique(names):
                 found = [np.empty(0, np.uint64)]
@@ -135,7 +135,7 @@ def identify_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     docs = docs.drop("lang_pred", "lang_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [model.predict(text.as_py()) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from draftlens.llm.words import slices
+
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|textarea|title|noscript|template|iframe|svg|math)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
@@ -142,7 +144,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     others = [c for c in pages.columns if c not in ("html", "text")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = pa.array([main_text(page.as_py()) for page in batch["html"]], pa.string())
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in others), texts], [*others, "text"])
 

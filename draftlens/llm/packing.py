@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlens.llm.words import slices
 from draftlens.session import materialize
 
 #: Rows that one task ranks.
@@ -61,18 +62,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_pair_encoder(tokenizer)
-        for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
-                docs, pieces, starts, lengths, ids = [], [], [], [], []
-                for doc, text in zip(part["doc_id"].to_pylist(), part["text"].to_pylist()):
-                    tokens = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
-                    cuts = [0, *range(len(tokens) % length or length, len(tokens) + 1, length)]
-                    for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
-                        docs.append(doc), pieces.append(k), starts.append(a), lengths.append(b - a), ids.append(tokens[a:b].tobytes())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(docs, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
-                     pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
+        for batch in slices(batches):
+            docs, pieces, starts, lengths, ids = [], [], [], [], []
+            for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
+                tokens = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
+                cuts = [0, *range(len(tokens) % length or length, len(tokens) + 1, length)]
+                for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                    docs.append(doc), pieces.append(k), starts.append(a), lengths.append(b - a), ids.append(tokens[a:b].tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(docs, pa.int64()), pa.array(pieces, pa.int32()), pa.array(starts, pa.int64()),
+                 pa.array(lengths, pa.int64()), pa.array(ids, pa.binary())], ["doc_id", "piece", "start", "length", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, piece int, start long, length long, ids binary")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from draftlens.functions.boosting import BoostedTrees, fit_boosted_trees
-from draftlens.llm.words import as_bytes
+from draftlens.llm.words import as_bytes, slices
 
 #: Labelled documents that the trees are fitted on: those with the smallest hashes of their ids.
 TRAINING_ROWS = 20_000
@@ -52,7 +52,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> BoostedTrees:
              .agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays([batch["quality"], pa.array(list(_statistics(as_bytes(batch["text"]))), pa.list_(pa.float64()))],
                                              ["quality", "statistics"])
 
@@ -74,7 +74,7 @@ def score_quality(docs: DataFrame, model: BoostedTrees, text: str = "text") -> D
     docs = docs.drop("quality_score")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             score = model.probabilities(_statistics(as_bytes(batch[text])))[:, 1]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "quality_score"])
 

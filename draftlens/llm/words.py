@@ -5,6 +5,8 @@ Hashes are 64 bits wide, so sets of hashes stand for sets of shingles.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
@@ -17,6 +19,13 @@ def as_bytes(column: pa.Array) -> list[bytes | None]:
     return column.cast(pa.large_binary()).to_pylist()
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Cut record batches into small ones, so that what is computed from a batch stays small too."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def split_words(text: bytes | None) -> list[bytes]:
     """Words between ASCII white space, with A-Z in lower case; null has none."""
     return text.lower().split() if text else []
