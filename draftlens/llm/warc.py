@@ -101,16 +101,23 @@ def write_warc(pages: DataFrame, folder: str, date: str = "2000-01-01T00:00:00Z"
     system.create_dir(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = _Files(folder, TaskContext.get().partitionId(), file_bytes)
+        files, note = _Files(folder, TaskContext.get().partitionId(), file_bytes), None
         for batch in batches:
-            for row in zip(*(batch[c] for c in ("page_id", "url", "payload", "refers_to"))):
-                if done := files.add(_record(*(x.as_py() for x in row), date)):
+            for row in zip(*(batch[c] for c in ("page_id", "url", "payload", "digest", "refers_to"))):
+                page_id, url, payload, digest, refers_to = (x.as_py() for x in row)
+                if payload is None:
+                    note = page_id, digest, refers_to
+                    continue
+                first = note[2] if note and note[:2] == (page_id, digest) else None
+                if done := files.add(_record(page_id, url, payload, first, date)):
                     yield pa.RecordBatch.from_pylist([done])
         if done := files.close():
             yield pa.RecordBatch.from_pylist([done])
 
-    (rows.join(_revisits(rows), ["page_id", "digest"], "left").select("page_id", "url", "payload", "refers_to", "digest")
-     .repartitionByRange("page_id").sortWithinPartitions("page_id", "url", "digest").drop("digest")
+    # A revisit is noted in a row without payload, sorted before its page: payloads move only once.
+    notes = _revisits(rows).select("page_id", F.lit(None).alias("url"), F.lit(None).alias("payload"), "digest", "refers_to")
+    (rows.select("page_id", "url", "payload", "digest", F.lit(None).cast("long").alias("refers_to")).union(notes)
+     .repartitionByRange("page_id").sortWithinPartitions("page_id", "digest", F.col("payload").isNotNull(), "url")
      .mapInArrow(run, "file string, records long, bytes long, sha256 string").write.parquet(f"{folder}/manifest"))
     return pages.sparkSession.read.parquet(f"{folder}/manifest")
 
