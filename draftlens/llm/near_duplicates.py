@@ -24,7 +24,8 @@ from xxhash import xxh3_128_digest
 
 from draftlens.llm.blocks import block_pairs, smallest_reachable
 from draftlens.llm.graph import connected_components
-from draftlens.llm.words import as_bytes, mix, shingle_set, split_words
+from draftlens.llm.joins import pick_rows
+from draftlens.llm.words import as_bytes, mix, shingle_set, slices, split_words
 from draftlens.session import materialize
 
 #: Rows of a band, and the chance accepted that a pair just at the threshold shares no bucket.
@@ -72,7 +73,7 @@ def fingerprints(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signature = Signature(bands)
-        for batch in batches:
+        for batch in slices(batches):
             counts, digests, codes = [], [], []
             for text in as_bytes(batch["text"]):
                 shingles = shingle_set(split_words(text), size)
@@ -89,12 +90,9 @@ def fingerprints(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _shingle_sets(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                sets = [shingle_set(split_words(t), size).view(np.int64) for t in as_bytes(part["text"])]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.list_(pa.int64()))],
-                                                 ["doc_id", "shingles"])
+        for batch in slices(batches):
+            sets = [shingle_set(split_words(t), size).view(np.int64) for t in as_bytes(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     return docs.mapInArrow(run, "doc_id long, shingles array<long>")
 
@@ -202,8 +200,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.explode("bands").alias("bucket"), F.col("first_id").alias("doc_id"))
     stars = materialize(star_edges(buckets), "stars")
     nodes = stars.select(F.explode(F.array("arm", "centre")).alias("doc_id")).distinct()
-    sets = materialize(_shingle_sets(docs.select(F.col("doc_id").cast("long"), "text").join(nodes, "doc_id", "left_semi"), size),
-                       "shingle-sets")
+    texts_of = pick_rows(docs.select(F.col("doc_id").cast("long"), "text"), nodes, "doc_id")
+    sets = materialize(_shingle_sets(texts_of, size), "shingle-sets")
     links = materialize(_confirmed(stars, sets, percent), "links")
     found = connected_components(links.union(_between_arms(stars, sets, links, percent)))
     groups = (texts.select("digest", "first_id").join(found, F.col("first_id") == F.col("node"), "left")
