@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from draftlens.llm.decontamination import decontaminate
 from draftlens.llm.jobs import GOOD, tokenizer_file
+from draftlens.llm.joins import pick_rows
 from draftlens.llm.language import UNKNOWN, fit_languages, identify_language
 from draftlens.llm.near_duplicates import near_duplicates
 from draftlens.llm.packing import packed_documents
@@ -37,8 +38,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     if ids < rows:  # doc_ids that are null or repeat can't tell rows apart
         keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
     groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
-    copies = groups.where(~F.col("kept")).select(F.col("doc_id").alias("_row"))
-    return keyed.join(copies, "_row", "left_anti").select(docs.columns)
+    copies = materialize(groups.where(~F.col("kept")).select(F.col("doc_id").alias("_row")), "copies")
+    return pick_rows(keyed, copies, "_row", "left_anti").select(docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

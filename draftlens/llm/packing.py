@@ -147,5 +147,10 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
-    """Tokenise, cut and pack ``docs``; see :func:`token_pieces` and :func:`pack`."""
-    return pack(materialize(token_pieces(docs, tokenizer, capacity, end_id), "token-pieces"), capacity)
+    """Tokenise, cut and pack ``docs``; returns the columns of :func:`token_pieces` and :func:`pack`.
+
+    Only lengths are ranked and placed; the token ids move once, to their places.
+    """
+    pieces = materialize(token_pieces(docs, tokenizer, capacity, end_id).withColumn("_row", F.monotonically_increasing_id()), "token-pieces")
+    places = pack(pieces.select("_row", "doc_id", "piece", "start", "length"), capacity).select("_row", "sequence_id", "offset")
+    return pieces.join(places, "_row").drop("_row")
