@@ -39,7 +39,7 @@ def text_statistics(text: bytes | None) -> list[float]:
 
 
 def _statistics(texts: list[bytes | None]) -> np.ndarray:
-    return np.array([text_statistics(t) for t in texts], float).reshape(len(texts), -1)
+    return np.array([text_statistics(t) for t in texts], float)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> BoostedTrees:
@@ -59,10 +59,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> BoostedTrees:
     # at most TRAINING_ROWS pairs of numbers are broadcast
     rows = (docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(marks), "doc_id").select("quality", "text")
             .mapInArrow(run, "quality int, statistics array<double>").toArrow())
-    table = np.array(rows["statistics"].to_pylist(), float).reshape(len(rows), -1)
+    table = np.array(rows["statistics"].to_pylist(), float).reshape(len(rows), len(text_statistics(b"")))
     target = rows["quality"].to_numpy()
     order = np.lexsort([*table.T, target])  # the fit does not depend on the order in which rows arrive
-    return fit_boosted_trees(table[order] if len(rows) else np.zeros((0, len(text_statistics(b"")))), target[order], 2, rounds=120)
+    return fit_boosted_trees(table[order], target[order], 2, rounds=120)
 
 
 def score_quality(docs: DataFrame, model: BoostedTrees, text: str = "text") -> DataFrame:
