@@ -6,6 +6,7 @@ growing a level and scoring a batch are a few numpy operations.
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,16 @@ class BoostedTrees:
     above: np.ndarray
     leaf: np.ndarray
 
+    def to_bytes(self) -> bytes:
+        file = io.BytesIO()
+        np.savez_compressed(file, base=self.base, feature=self.feature, above=self.above, leaf=self.leaf)
+        return file.getvalue()
+
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> BoostedTrees:
+        with np.load(io.BytesIO(saved)) as arrays:
+            return cls(**arrays)
+
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """(rows, classes) probabilities.  A missing value goes left at every split."""
         score = np.repeat(self.base[None, :], len(rows), axis=0)
@@ -100,5 +111,7 @@ def _grow(feature, above, place, binned, cuts, slope, bend, used, depth, bins, l
         chosen, cut = best // bins, np.minimum(best % bins, bins - 2)
         feature[first:first + count] = np.where(split, chosen, 0)
         above[first:first + count] = np.where(split, cuts[chosen, cut], np.inf)
+        if not split.any():  # all rows go left from here on
+            return node << (depth - level)
         node = 2 * node + (split[node] & (binned[np.arange(n), chosen[node]] > cut[node]))
     return node

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from draftlens.plans import (board, college, depth, expected, features, labels, linkage, probs,
                              results, roster, serving, snaps, weekly)
-from draftlens.session import scratch_path
+from draftlens.session import materialize, scratch_path
 from draftlens.sources.board_lines import parse_board_lines
 from draftlens.sources.tables import Tables, table_path
 
@@ -380,44 +380,48 @@ def _registry(spark: SparkSession, data_dir: str) -> str:
     return f"{checkpoint_root(spark)}/model-registry-{REGISTRY_FORMAT}-{digest}"
 
 
-REGISTRY_FORMAT = "v2"
+REGISTRY_FORMAT = "v3"
 
 
 def _file_status(spark: SparkSession, path: str) -> str:
-    """Length and modification time of an input (so changed inputs get a new registry)."""
+    """Names, lengths and modification times of an input's files (so changed inputs get a new registry)."""
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(p):
         return "missing"
-    st = fs.getFileStatus(p)
-    return f"{st.getLen()}-{st.getModificationTime()}"
+    files, found = fs.listFiles(p, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()}-{f.getLen()}-{f.getModificationTime()}")
+    return "|".join(sorted(found))
 
 
 def _model_inputs(spark, data_dir):
     from draftlens.plans import weekly as wk
     t = Tables(spark, data_dir)
-    lines = season_lines(spark, data_dir)
-    season_features = wk.roster_season_features(lines, t.players)
-    labelled = labels.label_threshold(history(spark, data_dir))
+    lines = materialize(season_lines(spark, data_dir), "season-lines")
+    season_features = materialize(wk.roster_season_features(lines, t.players), "season-features")
+    labelled = materialize(labels.label_threshold(history(spark, data_dir)), "labels")
     return labelled, season_features, lines
 
 
-def _ensure_models(spark, data_dir, variant: str) -> str:
+def _ensure_models(spark, data_dir, variant: str, inputs=None) -> str:
+    """Fit the models that the registry lacks; ``inputs`` are the written tables of ``_model_inputs``."""
     from draftlens.plans import models
     registry = _registry(spark, data_dir)
     if all(models._exists(spark, f"{models.model_path(registry, p, variant)}/meta") for p in models.POSITIONS):
         return registry
-    labelled, season_features, lines = _model_inputs(spark, data_dir)
+    labelled, season_features, lines = inputs or _model_inputs(spark, data_dir)
     models.train_models(labelled, season_features, features.feature_prune(lines),
                         features.imputer_fit(lines), labels.class_weights(labelled), registry, variant)
     return registry
 
 
-def _scored(spark, data_dir, variant):
+def _scored(spark, data_dir, variant, inputs=None):
     from draftlens.plans import models
-    registry = _ensure_models(spark, data_dir, variant)
-    labelled, season_features, _ = _model_inputs(spark, data_dir)
-    return models.scored_splits(spark, labelled, season_features, registry, variant)
+    inputs = inputs or _model_inputs(spark, data_dir)
+    registry = _ensure_models(spark, data_dir, variant, inputs)
+    return models.scored_splits(spark, inputs[0], inputs[1], registry, variant)
 
 
 def rf_over_under_model(spark, data_dir):
@@ -430,24 +434,23 @@ def gbt_over_under_model(spark, data_dir):
 
 def model_evaluation(spark, data_dir):
     from draftlens.plans import models
-    both = (_scored(spark, data_dir, "rf").withColumn("model", F.lit("rf"))
-            .unionByName(_scored(spark, data_dir, "gbt").withColumn("model", F.lit("gbt"))))
+    inputs = _model_inputs(spark, data_dir)
+    both = (_scored(spark, data_dir, "rf", inputs).withColumn("model", F.lit("rf"))
+            .unionByName(_scored(spark, data_dir, "gbt", inputs).withColumn("model", F.lit("gbt"))))
     return models.evaluation(both)
 
 
 def draft_year_scoring(spark, data_dir, year: int = 2025):
     from draftlens.plans import models
-    from draftlens.plans import weekly as wk
-    t = Tables(spark, data_dir)
     board_rows = (linkage.board_per_key(clean_board(spark, data_dir))
                   .where((F.col("year") == year) & F.col("pos_group").isin(*models.POSITIONS))
                   .select("player_fixed", "pos_group", F.col("year").alias("merge_year"),
                           F.col("avg_num").alias("avg_adp")))
-    season_features = wk.roster_season_features(season_lines(spark, data_dir), t.players)
-    rows = models.previous_season_features(board_rows, season_features)
+    inputs = _model_inputs(spark, data_dir)
+    rows = models.previous_season_features(board_rows, inputs[1])
     parts = []
     for variant in ("rf", "gbt"):
-        registry = _ensure_models(spark, data_dir, variant)
+        registry = _ensure_models(spark, data_dir, variant, inputs)
         parts.append(models.score_rows(spark, rows, registry, variant).withColumn("model", F.lit(variant)))
     out = parts[0].unionByName(parts[1])
     return out.select("player_fixed", "pos_group", F.col("merge_year").cast("int"), "avg_adp", "model",
@@ -478,5 +481,4 @@ def rookie_model_table(spark, data_dir):
 def draft_value_batch(spark, data_dir):
     """The whole batch, raw inputs to served tables; returns what was written (table, rows, path)."""
     from draftlens.plans.batch import run_batch
-    return run_batch(spark, data_dir, scratch_path(spark, "draft-value-batch"),
-                     registry=_registry(spark, data_dir))
+    return run_batch(spark, data_dir, scratch_path(spark, "draft-value-batch"))

@@ -38,7 +38,6 @@ def college_wide(college: DataFrame) -> DataFrame:
         df = df.where(F.col(c).isNotNull())
     df = df.withColumn("_name", F.concat_ws("_", "category", "stat_type"))
     names = [f"{c}_{s}" for c, s in WIDE_STATS]
-    df = df.where(F.col("_name").isin(*names))
     value = F.coalesce(to_number("stat"), F.lit(0.0))
     wide = df.groupBy(*WIDE_KEY).pivot("_name", names).agg(F.sum(value))
     return wide.select(*WIDE_KEY, *[F.coalesce(F.col(n), F.lit(0.0)).alias(n) for n in names])

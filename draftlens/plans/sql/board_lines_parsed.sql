@@ -1,6 +1,6 @@
 WITH split AS (
   SELECT file_name, line_no, line,
-         list_transform(regexp_extract_all(line, '(?:^|,)("[^"]*"|[^,]*)', 1), lambda f: nullif(replace(f, '"', ''), '')) AS f
+         list_transform(regexp_extract_all(',' || line, ',("[^"]*"|[^,]*)', 1), lambda f: nullif(replace(f, '"', ''), '')) AS f
   FROM adp_lines
 ),
 hdr AS (

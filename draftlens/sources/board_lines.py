@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.functions import year_from_text
+from draftlens.functions.numeric import to_number
 from draftlens.sources.writers import write_parquet
 
-# A field is a quoted run (commas allowed inside) or a run without commas.
-FIELD_PATTERN = r'(?:^|,)("[^"]*"|[^,]*)'
+# A field is a comma and a quoted run (commas allowed inside) or a run without commas.
+# The line gets a comma in front, so that an empty first field is matched too.
+FIELD_PATTERN = r',("[^"]*"|[^,]*)'
 
 TEXT_COLUMNS = ["player", "team", "bye", "pos"]
 SITE_COLUMNS = ["espn", "sleeper", "nfl", "rtsports", "ffc", "fantrax", "cbs"]
@@ -27,7 +29,7 @@ BOARD_COLUMNS = (["file_name", "line_no", "year", "rank"] + TEXT_COLUMNS + SITE_
 
 
 def _fields(line):
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
     return F.transform(raw, lambda f: F.nullif(F.regexp_replace(f, '"', ""), F.lit("")))
 
 
@@ -55,7 +57,7 @@ def parse_board_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
         "file_name", "line_no", year_from_text("file_name").alias("year"),
         field("rank").try_cast("int").alias("rank"),
         *[field(c).alias(c) for c in TEXT_COLUMNS],
-        *[field(c).try_cast("double").alias(c) for c in SITE_COLUMNS],
+        *[to_number(field(c)).alias(c) for c in SITE_COLUMNS],
         field("avg").try_cast("double").alias("avg"))
     quarantine = (data.where(F.col("_status") == "over_long")
                   .select("file_name", "line_no", "line", n_fields.alias("n_fields"),

@@ -38,3 +38,12 @@ def test_written_partitioned_by_year(spark, tmp_out):
     paths = ingest_board_files(df, tmp_out)
     back = spark.read.parquet(paths["board"])
     assert sorted(r.year for r in back.select("year").distinct().collect()) == [2019, 2021]
+
+
+def test_empty_first_field_keeps_its_place_and_nan_is_null(spark):
+    # Made-up lines for the test: the first field of the second line is empty.
+    header = "Rank,Player,Team,Bye,POS,ESPN,AVG"
+    lines = spark.createDataFrame([("board_2020.csv", 1, header), ("board_2020.csv", 2, ",Dee Fox,GHI,7,WR1,NaN,3.5")],
+                                  "file_name string, line_no int, line string")
+    row = parse_board_lines(lines)[0].first()
+    assert (row["rank"], row["player"], row["team"], row["espn"], row["avg"]) == (None, "Dee Fox", "GHI", None, 3.5)
