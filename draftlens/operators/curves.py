@@ -1,39 +1,19 @@
-"""Curve fitting per key: binned means, robust LOWESS, piecewise-linear lookup.
+"""Curves per key: binned means and piecewise-linear lookup.
 
-All three work on a long table of (key..., x, y) pairs and return *knots*
+Fits work on a long table of (key..., x, y) pairs and return *knots*
 (key..., kx, ky); ``interpolate`` evaluates knots at query points.  Every
 step is a DataFrame plan keyed by the fit key, so many keys (position group
-x target year) are fitted in the same jobs.
-
-LOWESS follows Cleveland (1979): local linear fits over the k = floor(frac*n)
-nearest points with tricube weights, then robustness rounds with bisquare
-weights of the residuals scaled by six median absolute residuals.  In one
-dimension the k nearest points of x0 form a contiguous run of the sorted
-sample, so the neighbourhood of each anchor is found with an as-of lookup
-on sorted positions (no pairwise distance search), and only the pairs
-(anchor, neighbour) are materialised: anchors x k rows.  With ``delta`` > 0
-the anchors are thinned to one per delta-wide cell of x, as in Cleveland's
-own program, and the other points are interpolated -- the knob that keeps
-the work linear in n on large samples; ``delta`` = 0 fits at every
-distinct x exactly.
+x target year) are fitted in the same jobs.  ``lowess`` returns knots too.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.plans.linkage import equal_frequency_bins
 
 
-PAIRS_PER_PARTITION = 500_000
-WEIGHT_ROW_BYTES = 64
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
-
-
-def _keys(keys: list[str]) -> list[Column]:
-    return [F.col(k) for k in keys]
-
 
 def binned_knots(pairs: DataFrame, keys: list[str], x: str, y: str, bins: int = 12) -> DataFrame:
     """Equal-frequency bins of the pairs ordered by (x, y); knot = (median x, mean y).
@@ -81,9 +61,9 @@ def interpolate(points: DataFrame, knots: DataFrame, keys: list[str], x: str, ou
 def interpolate_few(points: DataFrame, knots: DataFrame, keys: list[str], x: str, out: str) -> DataFrame:
     """``interpolate`` for curves with few knots per key (binned curves: at most ``bins``).
 
-    The segments are broadcast -- their size is bounded by bins x keys, not
-    by the data -- and each point is matched to its key's segments in a
-    hash join with a range filter: no shuffle or sort of the points.
+    There are at most bins x keys segments, so adaptive execution can match
+    each point to them in a hash join with a range filter, without a sort of
+    the points.
     """
     kw = Window.partitionBy(*keys).orderBy("kx")
     segs = knots.select(*[F.col(k).alias(f"_k_{k}") for k in keys], F.col("kx").alias("_x0"),
@@ -95,168 +75,9 @@ def interpolate_few(points: DataFrame, knots: DataFrame, keys: list[str], x: str
         term = F.col(k) == F.col(f"_k_{k}")
         cond = term if cond is None else cond & term
     cond = cond & (xv >= F.col("_x0")) & ((xv < F.col("_x1")) | (F.col("_x1").isNull() & (xv == F.col("_x0"))))
-    joined = points.join(F.broadcast(segs), cond, "left")
+    joined = points.join(segs, cond, "left")
     value = (F.when(F.col("_x0").isNull(), F.lit(None).cast("double"))
              .when(xv == F.col("_x0"), F.col("_y0"))
              .otherwise(F.col("_y0") + (xv - F.col("_x0")) * (F.col("_y1") - F.col("_y0"))
                         / (F.col("_x1") - F.col("_x0"))))
     return joined.withColumn(out, value).drop(*[f"_k_{k}" for k in keys], "_x0", "_y0", "_x1", "_y1")
-
-
-def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: float = 0.3,
-                 iterations: int = 3, delta: float = 0.0, checkpoint: bool = True) -> DataFrame:
-    """Robust LOWESS fitted values at the anchors (every distinct x when delta = 0).
-
-    The sorted sample, the anchors and the neighbour pairs, which every
-    round reads, are written as tables below the checkpoint folder; the
-    rounds then form one linear plan (each reads the previous round once).
-    """
-    held = []
-    spark = pairs.sparkSession
-    # The fit keys are replaced by one integer id for the internal joins and aggregates.  The
-    # key table has one row per fit key (groups x years), so it is numbered in one window
-    # (deterministic on recomputation) and broadcast.
-    out_keys = list(keys)
-    key_table = pairs.select(*out_keys).distinct().withColumn(
-        "_kid", F.dense_rank().over(Window.orderBy(*[F.col(k).asc_nulls_first() for k in out_keys])))
-    pairs = _with_key_id(pairs, key_table, out_keys, x, y)
-    keys = ["_kid"]
-    wk = Window.partitionBy(*keys)
-    pts = pairs.select(*keys, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    pts = (pts.withColumn("_i", F.row_number().over(wk.orderBy("_x", "_y")) - 1)
-           .withColumn("_n", F.count(F.lit(1)).over(wk)))
-    pts = pts.withColumn("_k", F.floor(F.col("_n") * F.lit(frac) + F.lit(1e-10)).cast("long"))
-    pts = _hold(pts, held)
-
-    # Anchors: first sorted position of each distinct x (or of each delta cell, plus the max).
-    if delta and delta > 0:
-        cell = F.floor((F.col("_x") - F.min("_x").over(wk)) / F.lit(delta))
-        ax = pts.withColumn("_cell", cell).groupBy(*keys, "_cell").agg(F.min("_x").alias("_x"))
-        ax = ax.select(*keys, "_x").unionByName(
-            pts.groupBy(*keys).agg(F.max("_x").alias("_x"))).distinct()
-        firstpos = pts.groupBy(*keys, "_x").agg(F.min("_i").alias("_p"))
-        anchors = (firstpos.join(ax, [*keys, "_x"])
-                   .join(pts.select(*keys, F.col("_i").alias("_p"), "_y", "_n", "_k"), [*keys, "_p"])
-                   .select(*keys, "_p", F.col("_x").alias("_ax"), F.col("_y").alias("_ay"), "_n", "_k"))
-    else:
-        first = pts.withColumn("_p", F.min("_i").over(Window.partitionBy(*keys, "_x")))
-        anchors = first.where(F.col("_i") == F.col("_p")).select(
-            *keys, "_p", F.col("_x").alias("_ax"), F.col("_y").alias("_ay"), "_n", "_k")
-
-    # Left end of each anchor's k-window: the first l with x_anchor <= (x[l] + x[l+k]) / 2,
-    # capped at n - k.  mid(l) is non-decreasing in l, so this is an as-of lookup.
-    lo = pts.select(*keys, "_i", F.col("_x").alias("_xl"), "_k", "_n")
-    hi = pts.select(*keys, (F.col("_i") - F.col("_k")).alias("_i"), F.col("_x").alias("_xr"))
-    mids = lo.join(hi, [*keys, "_i"]).select(
-        *keys, ((F.col("_xl") + F.col("_xr")) / 2.0).alias("_v"), F.lit(1).alias("_t"),
-        F.col("_i").alias("_l"), F.lit(None).cast("long").alias("_p"))
-    probe = anchors.select(*keys, F.col("_ax").alias("_v"), F.lit(0).alias("_t"),
-                           F.lit(None).cast("long").alias("_l"), "_p")
-    w_desc = (Window.partitionBy(*keys)
-              .orderBy(F.col("_v").desc(), F.col("_t").desc(), F.col("_l").desc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    found = (mids.unionByName(probe)
-             .withColumn("_lf", F.last("_l", ignorenulls=True).over(w_desc))
-             .where(F.col("_t") == 0).select(*keys, "_p", "_lf"))
-    anchors = anchors.join(found, [*keys, "_p"])
-    anchors = anchors.withColumn("_l", F.least(F.coalesce("_lf", F.col("_n") - F.col("_k")),
-                                               F.col("_n") - F.col("_k"))).drop("_lf")
-    # Radius: farthest of the window's two ends.
-    xl = pts.select(*keys, F.col("_i").alias("_l"), F.col("_x").alias("_x_lo"))
-    xr = pts.select(*keys, (F.col("_i") - F.col("_k") + 1).alias("_l"), F.col("_x").alias("_x_hi"))
-    anchors = anchors.join(xl, [*keys, "_l"]).join(xr, [*keys, "_l"])
-    anchors = anchors.withColumn("_h", F.greatest(F.col("_ax") - F.col("_x_lo"),
-                                                  F.col("_x_hi") - F.col("_ax")))
-
-    # Neighbour pairs with their tricube weights (fixed across robustness rounds).  The anchor
-    # table is small but expands k-fold, so it is spread over enough partitions for the
-    # expansion (about PAIRS_PER_PARTITION pairs each) before exploding; adaptive execution
-    # would otherwise coalesce the small anchor table into a single task.
-    anchors = _persist(anchors, checkpoint)
-    n_pairs = anchors.agg(F.sum("_k")).first()[0] or 0
-    parts = max(spark.sparkContext.defaultParallelism, -(-int(n_pairs) // PAIRS_PER_PARTITION))
-    anchors = anchors.repartition(parts, *keys, "_p")
-    nb = anchors.select(*keys, "_p", "_ax", "_ay", "_h",
-                        F.explode(F.sequence(F.col("_l"), F.col("_l") + F.col("_k") - 1)).alias("_i"))
-    nb = nb.join(pts.select(*keys, "_i", "_x", "_y"), [*keys, "_i"])
-    dist = F.when(F.col("_h") > 0, F.abs(F.col("_x") - F.col("_ax")) / F.col("_h")).otherwise(F.lit(0.0))
-    nb = nb.select(*keys, "_p", "_i", (F.col("_x") - F.col("_ax")).alias("_u"), "_y",
-                   F.pow(1 - F.pow(F.least(dist, F.lit(1.0)), 3), 3).alias("_w"))
-    anchor_xy = anchors.select(*keys, "_p", "_ax", "_ay")
-    # Per-point and per-anchor tables (robustness weights, fits, anchor coordinates) have at
-    # most one row per training point.  When that count is small they are broadcast to the
-    # pair scan (checked on the materialised sample); beyond that the joins shuffle.
-    small = pts.count() * WEIGHT_ROW_BYTES <= BROADCAST_LIMIT_BYTES
-
-    def side(df):
-        return F.broadcast(df) if small else df
-    nb = _written(nb)
-
-    robust = None
-    fits = None
-    for rnd in range(iterations + 1):
-        if robust is None:
-            wt = nb.withColumn("_rw", F.col("_w"))
-        else:
-            wt = nb.join(side(robust), [*keys, "_i"]).withColumn("_rw", F.col("_w") * F.col("_d"))
-        s = wt.groupBy(*keys, "_p").agg(
-            F.sum("_rw").alias("s0"), F.sum(F.col("_rw") * F.col("_u")).alias("s1"),
-            F.sum(F.col("_rw") * F.col("_u") * F.col("_u")).alias("s2"),
-            F.sum(F.col("_rw") * F.col("_y")).alias("t0"),
-            F.sum(F.col("_rw") * F.col("_u") * F.col("_y")).alias("t1"),
-            F.count_if(F.col("_rw") != 0).alias("nz")).join(side(anchor_xy), [*keys, "_p"])
-        ubar = F.col("s1") / F.col("s0")
-        ybar = F.col("t0") / F.col("s0")
-        var = F.col("s2") / F.col("s0") - ubar * ubar
-        cov = F.col("t1") / F.col("s0") - ubar * ybar
-        local = F.when(var > 1e-12, ybar + (cov / var) * (F.lit(0.0) - ubar)).otherwise(ybar)
-        fit = F.when((F.col("s0") <= 0) | (F.col("nz") <= 1), F.col("_ay")).otherwise(local)
-        fits = s.select(*keys, "_p", F.col("_ax").alias("kx"), fit.alias("ky"))
-        if rnd == iterations:
-            break
-        # Residuals at every training point (its x's anchor fit, or interpolated between
-        # anchors) and the key's median absolute residual as a window aggregate, so each
-        # round reads the previous one once and the plan grows linearly.
-        at_pts = _fits_at_points(pts, side(fits), keys, delta)
-        resid = at_pts.withColumn("_r", F.abs(F.col("_y") - F.col("_fitted")))
-        resid = resid.withColumn("_m", F.median("_r").over(Window.partitionBy(*keys)))
-        scaled = F.col("_r") / (F.lit(6.0) * F.col("_m"))
-        d = (F.when(F.col("_m") > 0, F.when(scaled < 1, F.pow(1 - scaled * scaled, 2)).otherwise(0.0))
-             .otherwise(F.when(F.col("_r") == 0, F.lit(1.0)).otherwise(F.lit(0.0))))
-        robust = resid.select(*keys, "_i", d.alias("_d"))
-    return fits.join(F.broadcast(key_table), "_kid").select(*out_keys, "kx", "ky")
-
-
-def _with_key_id(pairs: DataFrame, key_table: DataFrame, keys: list[str], x: str, y: str) -> DataFrame:
-    kt = key_table.select(*[F.col(k).alias(f"_kt_{k}") for k in keys], "_kid")
-    cond = None
-    for k in keys:
-        term = pairs[k].eqNullSafe(kt[f"_kt_{k}"])
-        cond = term if cond is None else cond & term
-    return pairs.join(F.broadcast(kt), cond).select("_kid", x, y)
-
-
-def _fits_at_points(pts: DataFrame, fits: DataFrame, keys: list[str], delta: float) -> DataFrame:
-    if delta and delta > 0:
-        return interpolate(pts, fits.select(*keys, "kx", "ky"), keys, "_x", "_fitted")
-    return pts.join(fits.select(*keys, F.col("kx").alias("_x"), F.col("ky").alias("_fitted")),
-                    [*keys, "_x"])
-
-
-def _hold(df: DataFrame, held: list) -> DataFrame:
-    """Materialise an intermediate that later steps read more than once (a written table)."""
-    held.append(df)
-    return _persist(df, True)
-
-
-def _written(df: DataFrame) -> DataFrame:
-    from draftlens.session import materialize
-    return materialize(df, "lowess-pairs")
-
-
-def _persist(df: DataFrame, checkpoint: bool) -> DataFrame:
-    """Cut lineage with a table written below ``spark.checkpoint.dir``."""
-    if not checkpoint:
-        return df
-    from draftlens.session import materialize
-    return materialize(df, "lowess-stage")

@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from draftlens.session import materialize
+
 
 def _key_cond(left: DataFrame, right: DataFrame, cols: list[str], right_prefix: str) -> Column:
     cond = None
@@ -30,14 +32,13 @@ def rank_within(df: DataFrame, by: list[str], value: str, rank_col: str, *,
 
     method ``dense`` gives 1,1,2; ``min`` gives 1,1,3.  Rows with a null
     value get a null rank.  ``max_col`` (optional) receives the largest
-    rank of the partition, broadcast to every row of it; ``max_value_col``
-    the largest non-null value of the partition.
+    rank of the partition on every row of it, null if no row has a value;
+    ``max_value_col`` the largest non-null value of the partition.
     """
     p = "_rk_"
-    vals = (df.where(F.col(value).isNotNull())
-            .groupBy(*[F.col(c).alias(p + c) for c in by], F.col(value).alias(p + "v"))
+    vals = (df.groupBy(*[F.col(c).alias(p + c) for c in by], F.col(value).alias(p + "v"))
             .agg(F.count(F.lit(1)).alias(p + "n")))
-    order = F.col(p + "v").asc() if ascending else F.col(p + "v").desc()
+    order = F.col(p + "v").asc_nulls_last() if ascending else F.col(p + "v").desc_nulls_last()
     w = Window.partitionBy(*[p + c for c in by]).orderBy(order)
     if method == "dense":
         rank = F.dense_rank().over(w)
@@ -46,7 +47,7 @@ def rank_within(df: DataFrame, by: list[str], value: str, rank_col: str, *,
         rank = F.coalesce(before, F.lit(0)) + 1
     else:
         raise ValueError(f"unknown rank method {method!r}")
-    vals = vals.withColumn(rank_col, rank.cast("long"))
+    vals = vals.withColumn(rank_col, F.when(F.col(p + "v").isNotNull(), rank.cast("long")))
     keep = [p + c for c in by] + [p + "v", rank_col]
     if max_col:
         vals = vals.withColumn(max_col, F.max(rank_col).over(Window.partitionBy(*[p + c for c in by])))
@@ -56,7 +57,7 @@ def rank_within(df: DataFrame, by: list[str], value: str, rank_col: str, *,
                                F.max(p + "v").over(Window.partitionBy(*[p + c for c in by])))
         keep.append(max_value_col)
     vals = vals.select(*keep)
-    cond = _key_cond(df, vals, by, p) & (df[value] == vals[p + "v"])
+    cond = _key_cond(df, vals, by, p) & df[value].eqNullSafe(vals[p + "v"])
     out = df.join(vals, cond, "left")
     return out.drop(*[p + c for c in by], p + "v")
 
@@ -64,15 +65,28 @@ def rank_within(df: DataFrame, by: list[str], value: str, rank_col: str, *,
 def percentile_from_rank(rank: Column, n: Column, *, small: str = "zero") -> Column:
     """``1 - (rank-1)/(n-1)`` clipped to [0, 1]; null rank gives null.
 
-    ``small`` decides partitions with n <= 1: ``zero`` gives 0, ``null`` gives null.
+    ``small`` decides all rows of partitions with n <= 1 or null: ``zero`` gives 0, ``null`` gives null.
     """
     pct = F.least(F.greatest(1 - F.try_divide(rank - 1, n - 1), F.lit(0.0)), F.lit(1.0))
     small_value = F.lit(0.0) if small == "zero" else F.lit(None).cast("double")
-    return (F.when(rank.isNull(), F.lit(None).cast("double"))
-            .when(n.isNull() | (n <= 1), small_value)
-            .otherwise(pct))
+    return F.when(n.isNull() | (n <= 1), small_value).when(rank.isNotNull(), pct)
+
 
+def numbered(df: DataFrame, by: list[str], order: list[str], out: str, total: str, made: list[str] | None = None) -> DataFrame:
+    """Add ``out``, the 0-based position within ``by`` under ``order``, and ``total``, the rows of the group.
 
-def row_number_within(df: DataFrame, by: list[str], order: list[Column], out: str) -> DataFrame:
-    """1-based position within ``by`` under a total order (give a full tie-break)."""
-    return df.withColumn(out, F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
+    Rows are range-partitioned by group and order and written with the number
+    of their range.  Positions are counted within a range and the sizes of
+    the ranges before it are added, so a group of any size is spread over
+    many tasks.  Rows that are equal in ``order`` may take each other's place;
+    rows with a null in ``by`` are left out.  The path written is added to ``made``.
+    """
+    ranges = df.dropna(subset=by).repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    ranges = materialize(ranges, "ranges", made)
+    group = Window.partitionBy(*by)
+    size = F.sum("_size").over(group.orderBy("_range"))
+    starts = (ranges.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_size"))
+              .select(*by, "_range", (size - F.col("_size")).alias("_start"), F.sum("_size").over(group).alias(total)))
+    place = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
+    return (ranges.withColumn(out, place).join(starts, [*by, "_range"])
+            .withColumn(out, F.col(out) - 1 + F.col("_start")).drop("_range", "_start"))

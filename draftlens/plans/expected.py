@@ -14,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.operators.curves import binned_knots, interpolate, interpolate_few, lowess_knots
+from draftlens.operators.curves import binned_knots, interpolate, interpolate_few
+from draftlens.operators.lowess import lowess_knots
+from draftlens.session import materialize
 
 MIN_PAIRS = 25
 BINS = 12
@@ -37,13 +39,12 @@ def _valid_pairs(df: DataFrame) -> DataFrame:
 def history_training_pairs(df: DataFrame) -> DataFrame:
     """(pos_group, target year) -> pairs of that group from strictly earlier years.
 
-    The target list is one row per (group, year) of the board: tiny and
-    bounded by groups x board years, so it is broadcast.
+    The target list is one row per (group, year) of the board.
     """
     targets = (df.where(F.col("pos_group").isNotNull()).select("pos_group", F.col("year").alias("_t"))
                .distinct())
     pairs = _valid_pairs(df).select("pos_group", F.col("year").alias("_y"), "avg_num", "ppr_pg")
-    expanded = pairs.join(F.broadcast(targets), "pos_group").where(F.col("_y") < F.col("_t"))
+    expanded = pairs.join(targets, "pos_group").where(F.col("_y") < F.col("_t"))
     expanded = expanded.select("pos_group", F.col("_t").alias("year"), "avg_num", "ppr_pg")
     return _with_floor(expanded, ["pos_group", "year"])
 
@@ -56,7 +57,7 @@ def slice_pairs(df: DataFrame) -> DataFrame:
 
 def _with_floor(pairs: DataFrame, keys: list[str]) -> DataFrame:
     counts = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt")).where(F.col("_cnt") >= MIN_PAIRS)
-    return pairs.join(F.broadcast(counts.select(*keys)), keys)
+    return pairs.join(counts.select(*keys), keys)
 
 
 def _evaluate(df: DataFrame, knots: DataFrame, out: str) -> DataFrame:
@@ -79,15 +80,19 @@ def expected_within_slice(link: DataFrame) -> DataFrame:
                       "expected_ppr_pg_slice")
 
 
-def lowess_history(df: DataFrame, delta: float = 0.0) -> DataFrame:
-    """Rows of ``df`` (with ppr_pg) plus the leak-safe LOWESS expectation."""
-    knots = lowess_knots(history_training_pairs(df), ["pos_group", "year"], "avg_num", "ppr_pg",
-                         frac=FRAC, iterations=ROBUST_ROUNDS, delta=delta)
+def lowess_history(df: DataFrame, years: list[int] | None = None) -> DataFrame:
+    """Rows of ``df`` (with ppr_pg) plus the leak-safe LOWESS expectation; only rows and curves of ``years`` if given."""
+    df = materialize(df, "linked")
+    pairs = history_training_pairs(df)
+    if years is not None:
+        df, pairs = df.where(F.col("year").isin(years)), pairs.where(F.col("year").isin(years))
+    knots = lowess_knots(pairs, ["pos_group", "year"], "avg_num", "ppr_pg",
+                         frac=FRAC, iterations=ROBUST_ROUNDS)
     return _evaluate(df, knots, "expected_ppr_pg_curr_hist")
 
 
-def expected_lowess_history(link: DataFrame, delta: float = 0.0) -> DataFrame:
-    out = lowess_history(with_ppg(link), delta)
+def expected_lowess_history(link: DataFrame) -> DataFrame:
+    out = lowess_history(with_ppg(link))
     return out.select("year", "player_clean", "pos_group", "avg_num", "ppr_pg",
                       "expected_ppr_pg_curr_hist")
 
@@ -97,25 +102,23 @@ def season_length(year_col: str = "year"):
     return F.when(F.col(year_col).between(2000, 2020), F.lit(16)).otherwise(F.lit(17))
 
 
-def expected_points(link: DataFrame, delta: float = 0.0) -> DataFrame:
+def expected_points(link: DataFrame) -> DataFrame:
     """The expected-points table: leak-safe and previous-season expectations, season scaled.
 
     Both curve families (earlier-years and same-slice) are fitted in one
     LOWESS run keyed by (family, group, year), and both are evaluated in one
     interpolation pass.
     """
-    from pyspark import StorageLevel
-    df = with_ppg(link).persist(StorageLevel.MEMORY_AND_DISK)
-    keys = ["_fit", "pos_group", "year"]
-    pairs = (history_training_pairs(df).withColumn("_fit", F.lit("hist"))
-             .unionByName(slice_pairs(df).withColumn("_fit", F.lit("slice"))))
-    knots = lowess_knots(pairs, keys, "avg_num", "ppr_pg", frac=FRAC, iterations=ROBUST_ROUNDS,
-                         delta=delta)
-    points = (df.withColumn("_fit", F.explode(F.array(F.lit("hist"), F.lit("slice")))))
+    df = materialize(with_ppg(link), "linked")
+    keys = ["_curve", "pos_group", "year"]
+    pairs = (history_training_pairs(df).withColumn("_curve", F.lit("hist"))
+             .unionByName(slice_pairs(df).withColumn("_curve", F.lit("slice"))))
+    knots = lowess_knots(pairs, keys, "avg_num", "ppr_pg", frac=FRAC, iterations=ROBUST_ROUNDS)
+    points = (df.withColumn("_curve", F.explode(F.array(F.lit("hist"), F.lit("slice")))))
     evald = interpolate(points, knots, keys, "avg_num", "_e")
-    cur = (evald.where(F.col("_fit") == "hist").drop("_fit")
+    cur = (evald.where(F.col("_curve") == "hist").drop("_curve")
            .withColumnRenamed("_e", "expected_ppr_pg_curr_hist"))
-    prev = (evald.where(F.col("_fit") == "slice")
+    prev = (evald.where(F.col("_curve") == "slice")
             .select((F.col("year") + 1).alias("year"), "player_clean",
                     F.col("_e").alias("expected_ppr_pg_prev")))
     out = cur.join(prev, ["year", "player_clean"], "left")
@@ -126,11 +129,7 @@ def expected_points(link: DataFrame, delta: float = 0.0) -> DataFrame:
         (F.col("expected_ppr_pg_curr_hist") * length).alias("expected_ppr_season_curr_hist"),
         (F.col("expected_ppr_pg_prev") * length).alias("expected_ppr_season_prev"),
         (F.col("ppr_pg") * length).alias("actual_ppr_season_std"))
-    # Materialised once: the labels, model tables and serving views all start from this table.
-    from draftlens.session import materialize
-    table = materialize(table, "expected-points")
-    df.unpersist()
-    return table
+    return materialize(table, "expected-points")
 
 
 def history_table(expected: DataFrame) -> DataFrame:

@@ -68,14 +68,17 @@ def discard(spark: SparkSession, path: str) -> None:
     _made.remove(path)
 
 
-def materialize(df, purpose: str):
+def materialize(df, purpose: str, made: list[str] | None = None):
     """Write ``df`` as Parquet in a new folder below the checkpoint root and read it back.
 
     This ends the lineage like a checkpoint, but the result is a columnar
     table in the shared folder: scans are vectorised, and a lost executor
-    re-reads files instead of recomputing the plan.
+    re-reads files instead of recomputing the plan.  The path is added to
+    ``made``, for callers that :func:`discard` their tables.
     """
     spark = df.sparkSession
     path = scratch_path(spark, purpose)
+    if made is not None:
+        made.append(path)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

@@ -9,7 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from draftlens.operators.curves import binned_knots, interpolate, lowess_knots
+from draftlens.operators.curves import binned_knots, interpolate
+from draftlens.operators.lowess import lowess_knots
 from lowess_reference import interpolate as np_interp
 from lowess_reference import lowess as np_lowess
 
@@ -18,13 +19,14 @@ def _pairs(spark, rows):
     return spark.createDataFrame(pd.DataFrame(rows, columns=["g", "x", "y"]))
 
 
-def test_lowess_matches_direct_version_with_ties_and_outliers(spark):
+@pytest.mark.parametrize("block", [8, 256])
+def test_lowess_matches_direct_version_with_ties_and_outliers(spark, block):
     rng = np.random.default_rng(7)
     x = np.round(rng.uniform(1, 200, 120), 1)
     x[10:14] = 55.5  # repeated x values
     y = 20 - 0.08 * x + rng.normal(0, 1.5, 120)
     y[5] = 80.0  # an outlier the robustness rounds must damp
-    knots = lowess_knots(_pairs(spark, {"g": "a", "x": x, "y": y}), ["g"], "x", "y").toPandas()
+    knots = lowess_knots(_pairs(spark, {"g": "a", "x": x, "y": y}), ["g"], "x", "y", block=block).toPandas()
     xs, fit = np_lowess(x, y)
     ref = pd.DataFrame({"kx": xs, "ref": fit}).drop_duplicates("kx")
     m = knots.merge(ref, on="kx")
