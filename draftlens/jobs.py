@@ -36,8 +36,10 @@ def expected_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return expected.expected_points(linked(spark, data_dir))
 
 
-def history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return expected.history_table(expected_table(spark, data_dir))
+def history(spark: SparkSession, data_dir: str, years: list[int] | None = None) -> DataFrame:
+    """The written history table; with ``years``, only their curves are fitted."""
+    rows = expected.lowess_history(expected.with_ppg(linked(spark, data_dir)), years)
+    return materialize(expected.history_table(rows), "history")
 
 
 def weekly_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -284,14 +286,16 @@ def serving_views_load(spark, data_dir):
                                        location)
 
 
-def top_over(spark, data_dir, year: int = 2020, k: int = 10, position: str | None = None):
-    _, vh = views(spark, data_dir)
-    return serving.top_over(vh, year, k, position)
+def top_over(spark, data_dir, year: int = 2020, k: int = 10, position: str | None = None, direction: str = "over"):
+    """The year's best against expectation; the scored year is answered from the predictions."""
+    if year == serving.SCORED_YEAR:
+        return predicted_top(spark, data_dir, direction, k, position)
+    question = serving.top_over if direction == "over" else serving.top_under
+    return question(serving.v_history(history(spark, data_dir, [year])), year, k, position)
 
 
 def top_under(spark, data_dir, year: int = 2020, k: int = 10, position: str | None = None):
-    _, vh = views(spark, data_dir)
-    return serving.top_under(vh, year, k, position)
+    return top_over(spark, data_dir, year, k, position, "under")
 
 
 def predicted_top(spark, data_dir, direction: str = "over", k: int = 10, position: str | None = None,
@@ -325,8 +329,7 @@ def adp_series_feed(spark, data_dir, name: str | None = None, first_year: int =
 
 
 def chart_scatter_feed(spark, data_dir, year: int = 2020, position: str | None = None):
-    _, vh = views(spark, data_dir)
-    return serving.chart_scatter_feed(vh, year, position)
+    return serving.chart_scatter_feed(serving.v_history(history(spark, data_dir, [year])), year, position)
 
 
 def chart_bars_feed(spark, data_dir):
@@ -405,39 +408,38 @@ def _model_inputs(spark, data_dir):
     return labelled, season_features, lines
 
 
-def _ensure_models(spark, data_dir, variant: str, inputs=None) -> str:
+def _ensure_models(spark, data_dir, variants: list[str], inputs) -> str:
     """Fit the models that the registry lacks; ``inputs`` are the written tables of ``_model_inputs``."""
     from draftlens.plans import models
     registry = _registry(spark, data_dir)
-    if all(models._exists(spark, f"{models.model_path(registry, p, variant)}/meta") for p in models.POSITIONS):
-        return registry
-    labelled, season_features, lines = inputs or _model_inputs(spark, data_dir)
-    models.train_models(labelled, season_features, features.feature_prune(lines),
-                        features.imputer_fit(lines), labels.class_weights(labelled), registry, variant)
+    missing = [v for v in variants
+               if not all(models._exists(spark, f"{models.model_path(registry, p, v)}/meta") for p in models.POSITIONS)]
+    if missing:
+        labelled, season_features, lines = inputs
+        models.train_models(labelled, season_features, features.feature_prune(lines),
+                            features.imputer_fit(lines), labels.class_weights(labelled), registry, missing)
     return registry
 
 
-def _scored(spark, data_dir, variant, inputs=None):
+def _scored(spark, data_dir, variants: list[str]) -> DataFrame:
     from draftlens.plans import models
-    inputs = inputs or _model_inputs(spark, data_dir)
-    registry = _ensure_models(spark, data_dir, variant, inputs)
-    return models.scored_splits(spark, inputs[0], inputs[1], registry, variant)
+    inputs = _model_inputs(spark, data_dir)
+    registry = _ensure_models(spark, data_dir, variants, inputs)
+    parts = [models.scored_splits(spark, inputs[0], inputs[1], registry, v).withColumn("model", F.lit(v)) for v in variants]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def rf_over_under_model(spark, data_dir):
-    return _scored(spark, data_dir, "rf")
+    return _scored(spark, data_dir, ["rf"]).drop("model")
 
 
 def gbt_over_under_model(spark, data_dir):
-    return _scored(spark, data_dir, "gbt")
+    return _scored(spark, data_dir, ["gbt"]).drop("model")
 
 
 def model_evaluation(spark, data_dir):
     from draftlens.plans import models
-    inputs = _model_inputs(spark, data_dir)
-    both = (_scored(spark, data_dir, "rf", inputs).withColumn("model", F.lit("rf"))
-            .unionByName(_scored(spark, data_dir, "gbt", inputs).withColumn("model", F.lit("gbt"))))
-    return models.evaluation(both)
+    return models.evaluation(_scored(spark, data_dir, ["rf", "gbt"]))
 
 
 def draft_year_scoring(spark, data_dir, year: int = 2025):
@@ -448,10 +450,8 @@ def draft_year_scoring(spark, data_dir, year: int = 2025):
                           F.col("avg_num").alias("avg_adp")))
     inputs = _model_inputs(spark, data_dir)
     rows = models.previous_season_features(board_rows, inputs[1])
-    parts = []
-    for variant in ("rf", "gbt"):
-        registry = _ensure_models(spark, data_dir, variant, inputs)
-        parts.append(models.score_rows(spark, rows, registry, variant).withColumn("model", F.lit(variant)))
+    registry = _ensure_models(spark, data_dir, ["rf", "gbt"], inputs)
+    parts = [models.score_rows(spark, rows, registry, v).withColumn("model", F.lit(v)) for v in ("rf", "gbt")]
     out = parts[0].unionByName(parts[1])
     return out.select("player_fixed", "pos_group", F.col("merge_year").cast("int"), "avg_adp", "model",
                       "prob_over", "prob_neutral", "prob_under")

@@ -75,8 +75,7 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, registry: str |
     medians = save("imputer_fit", features.imputer_fit(lines))
     weights = save("class_weights", labels.class_weights(labelled))
     registry = registry or f"{out_dir}/models"
-    for variant in ("rf", "gbt"):
-        models.train_models(labelled, season_features, prune, medians, weights, registry, variant)
+    models.train_models(labelled, season_features, prune, medians, weights, registry, ["rf", "gbt"])
     scored_all = [models.scored_splits(spark, labelled, season_features, registry, v,
                                        ("train", "val", "test")).withColumn("model", F.lit(v))
                   for v in ("rf", "gbt")]

@@ -24,10 +24,10 @@ board_max AS (
 board_clean AS (
   SELECT year, rank, player_fixed, player_clean, pos, pos_group, avg_num,
          adp_rank,
-         CASE WHEN adp_rank IS NULL THEN NULL WHEN n_all <= 1 THEN 0.0
+         CASE WHEN coalesce(n_all, 0) <= 1 THEN 0.0 WHEN adp_rank IS NULL THEN NULL
               ELSE least(greatest(1 - (adp_rank - 1)::DOUBLE / (n_all - 1), 0.0), 1.0) END AS adp_percentile,
          adp_rank_pos,
-         CASE WHEN adp_rank_pos IS NULL THEN NULL WHEN n_grp <= 1 THEN 0.0
+         CASE WHEN coalesce(n_grp, 0) <= 1 THEN 0.0 WHEN adp_rank_pos IS NULL THEN NULL
               ELSE least(greatest(1 - (adp_rank_pos - 1)::DOUBLE / (n_grp - 1), 0.0), 1.0) END AS adp_percentile_pos
   FROM board_max
 ),

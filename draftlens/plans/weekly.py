@@ -21,6 +21,7 @@ SEASON_SUMS = ["completions", "attempts", "passing_yards", "passing_tds", "inter
                "receiving_yards", "receiving_tds", "fumbles_lost", "fantasy_points",
                "fantasy_points_ppr"]
 SEASON_MEASURES = ["games"] + SEASON_SUMS
+EPOCH = "1970-01-01 00:00:00"
 DOUBLE_SUMS = {"passing_yards", "rushing_yards", "receiving_yards", "fantasy_points",
                "fantasy_points_ppr"}
 
@@ -32,12 +33,12 @@ def _version_rank_key() -> Column:
     ordered by completeness -- fewer null fields first -- and then by the
     row's values, so the choice never depends on arrival order.
     """
-    fields = []
-    for i, name in enumerate(["loaded_at", "fantasy_points_ppr", "fantasy_points"]):
+    # Times without a zone are compared as they are: the session's zone would repeat or skip hours when clocks change.
+    age = F.lit(EPOCH).cast("timestamp_ntz") - F.col("loaded_at")
+    fields = [F.col("loaded_at").isNull().alias("n0"), F.coalesce(age, F.make_dt_interval()).alias("v0")]
+    for i, name in enumerate(["fantasy_points_ppr", "fantasy_points"], 1):
         c = F.col(name)
-        val = -F.unix_micros(c.cast("timestamp")) if name == "loaded_at" else -c
-        fields += [c.isNull().alias(f"n{i}"), F.coalesce(val, F.lit(0).cast(
-            "long" if name == "loaded_at" else "double")).alias(f"v{i}")]
+        fields += [c.isNull().alias(f"n{i}"), F.coalesce(-c, F.lit(0.0)).alias(f"v{i}")]
     rest = [c for c in WEEKLY_COLUMNS if c not in WEEK_KEY]
     fields.append(sum((F.col(c).isNull().cast("int") for c in rest), F.lit(0)).alias("nulls"))
     fields.append(F.struct(*[F.col(c) for c in rest]).alias("row"))
@@ -106,8 +107,7 @@ def late_arrivals(rows: DataFrame, late_days: int = 7) -> DataFrame:
               .agg(F.count(F.lit(1)).alias("n_rows"),
                    F.count_if(F.col("loaded_at") > late_limit).alias("n_late"),
                    F.first("_first").alias("_first"), F.first("_last").alias("_last")))
-    delay = F.floor((F.unix_micros(F.col("_last").cast("timestamp"))
-                     - F.unix_micros(F.col("_first").cast("timestamp"))) / F.lit(86400 * 10**6))
+    delay = F.extract(F.lit("DAY"), F.col("_last") - F.col("_first"))
     return (counts.join(restated, grp)
             .select(*grp, "n_rows", "n_keys", "n_late", "n_restated",
                     delay.cast("long").alias("max_delay_days")))

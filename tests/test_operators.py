@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions import clean_name, depth_rank, fixed_name, letter_code, norm_name
 from draftlens.operators.joins import full_outer_coalesce, join_with_suffixes
-from draftlens.operators.ranking import percentile_from_rank, rank_within
+from draftlens.operators.ranking import numbered, percentile_from_rank, rank_within
 from draftlens.operators.schema import add_missing_columns, numeric_columns, require_columns, resolve_column
 from draftlens.operators.selection import best_row
 
@@ -66,3 +66,25 @@ def test_name_functions(spark):
     ranks = spark.createDataFrame([(2, "WR1"), (0, "WR3"), (None, "LWR"), (-1, "RB12")], "o int, s string").select(
         depth_rank("o", "s").alias("r")).collect()
     assert [r.r for r in ranks] == [2, 3, None, 12]
+
+
+def test_percentile_is_zero_on_all_rows_of_a_group_with_one_rank(spark):
+    df = spark.createDataFrame([("a", 3.0), ("a", None), ("b", None), ("c", 1.0), ("c", 2.0), ("c", None)], "g string, v double")
+    ranked = rank_within(df, ["g"], "v", "r", max_col="n").withColumn("p", percentile_from_rank(F.col("r"), F.col("n")))
+    got = sorted(((r.g, r.v, r.r, r.p) for r in ranked.collect()), key=str)
+    assert got == sorted([("a", 3.0, 1, 0.0), ("a", None, None, 0.0), ("b", None, None, 0.0), ("c", 1.0, 1, 1.0), ("c", 2.0, 2, 0.0),
+                          ("c", None, None, None)], key=str)
+
+
+@pytest.mark.parametrize("tasks", [1, 32])
+def test_positions_do_not_depend_on_the_number_of_ranges(spark, tasks):
+    df = spark.range(500).select((F.col("id") % 3).alias("g"), (F.col("id") * 7919 % 501).alias("v"))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", tasks)
+    try:
+        rows = numbered(df, ["g"], ["v"], "i", "n").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for g in range(3):
+        own = sorted((r.v, r.i, r.n) for r in rows if r.g == g)
+        assert [i for _, i, _ in own] == list(range(len(own))) and {n for _, _, n in own} == {len(own)}

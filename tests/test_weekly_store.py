@@ -62,3 +62,19 @@ def test_unpivot_round_trip(spark, data_root):
     back = repivot_season(long)
     wide = lines.select("player_id", "season", *[F.col(c).cast("double") for c in SEASON_MEASURES])
     assert _same(back.select(*wide.columns), wide)
+
+
+def test_latest_version_wins_in_the_hour_that_clocks_skip(spark):
+    # Made-up versions of one player-week, delivered around the start of daylight saving time in New York.
+    from draftlens.plans import weekly
+    from draftlens.sources.tables import SCHEMAS
+    nulls = ", ".join(f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in SCHEMAS["weekly_stats"].fields
+                      if f.name not in ("loaded_at", "fantasy_points"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = spark.sql(f"""select {nulls}, cast(points as double) fantasy_points, cast(at as timestamp_ntz) loaded_at
+                             from values (9, '2024-03-10 02:30:00'), (1, '2024-03-10 03:15:00') t(points, at)""")
+        assert [(r.fantasy_points, r.n_versions) for r in weekly.current_state(rows).collect()] == [(1.0, 2)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
