@@ -80,7 +80,7 @@ def board_profile(spark, data_dir):
 
 
 def adp_duplicate_keys(spark, data_dir):
-    return board.duplicate_keys(clean_board(spark, data_dir))
+    return board.duplicate_keys(board.clean_board(Tables(spark, data_dir).adp_rankings))
 
 
 def results_clean_rank(spark, data_dir):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from draftlens.plans.linkage import equal_frequency_bins
-
+from draftlens.session import materialize
 
 
 def binned_knots(pairs: DataFrame, keys: list[str], x: str, y: str, bins: int = 12) -> DataFrame:
@@ -32,7 +32,9 @@ def interpolate(points: DataFrame, knots: DataFrame, keys: list[str], x: str, ou
     An as-of lookup: knots and points are stacked, ordered by x per key, and
     each point takes the last knot at or below it (running ``last`` over a
     sorted window -- linear, no range join).  The next knot rides along
-    via ``lead`` so the segment is known.
+    via ``lead`` so the segment is known.  The sorted rows are cut into ranges
+    and each range starts with the last knot before it, so the points of one
+    key are spread over many tasks.
     """
     kw = Window.partitionBy(*keys).orderBy("kx")
     segs = knots.select(*keys, "kx", "ky",
@@ -44,9 +46,15 @@ def interpolate(points: DataFrame, knots: DataFrame, keys: list[str], x: str, ou
     pts = points.withColumn("_v", F.col(x)).withColumn("_t", F.lit(1)) \
         .withColumn("_seg", F.lit(None).cast(knot_rows.schema["_seg"].dataType))
     stacked = pts.unionByName(knot_rows, allowMissingColumns=True)
-    w = (Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first(), F.col("_t"))
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    stacked = stacked.withColumn("_s", F.last("_seg", ignorenulls=True).over(w))
+    order = [F.col("_v").asc_nulls_first(), F.col("_t")]
+    ranges = materialize(stacked.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()), "curve-points")
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    last_knot = F.max_by("_seg", F.when(F.col("_t") == 0, F.col("_v")))
+    before = (ranges.groupBy(*keys, "_range").agg(last_knot.alias("_last"))
+              .select(*keys, "_range", F.last("_last", ignorenulls=True).over(earlier).alias("_before")))
+    own = Window.partitionBy(*keys, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stacked = (ranges.withColumn("_s", F.last("_seg", ignorenulls=True).over(own)).join(before, [*keys, "_range"], "left")
+               .withColumn("_s", F.coalesce("_s", "_before")).drop("_range", "_before"))
     s = F.col("_s")
     xv = F.col("_v")
     inside = xv.isNotNull() & s.isNotNull()

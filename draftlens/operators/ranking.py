@@ -1,12 +1,10 @@
-"""Rankings and rank-based percentiles within partitions.
+"""Rankings and rank-based percentiles within groups, exact quantiles and positions.
 
 A plain ``rank().over(Window.partitionBy(year))`` sends every row of a year
-to one task.  These operators rank the *distinct values* of a partition
-instead: the rows are first aggregated to (partition, value, count) with a
-map-side partial aggregate, the window runs over that much smaller set,
-and the ranks are joined back on (partition, value).  The window input is
-bounded by the number of distinct values, and a hot value (many ties) is
-collapsed before the shuffle.
+to one task.  Here the rows are first reduced to distinct values with their
+counts, so many ties cost nothing, and the values are numbered over ranges
+(:func:`numbered`), so a group with many of them is spread over many tasks.
+The ranks are joined back on group and value.
 """
 
 from __future__ import annotations
@@ -17,14 +15,6 @@ from pyspark.sql import functions as F
 from draftlens.session import materialize
 
 
-def _key_cond(left: DataFrame, right: DataFrame, cols: list[str], right_prefix: str) -> Column:
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[right_prefix + c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
 def rank_within(df: DataFrame, by: list[str], value: str, rank_col: str, *,
                 method: str = "dense", ascending: bool = True,
                 max_col: str | None = None, max_value_col: str | None = None) -> DataFrame:
@@ -32,34 +22,22 @@ def rank_within(df: DataFrame, by: list[str], value: str, rank_col: str, *,
 
     method ``dense`` gives 1,1,2; ``min`` gives 1,1,3.  Rows with a null
     value get a null rank.  ``max_col`` (optional) receives the largest
-    rank of the partition on every row of it, null if no row has a value;
-    ``max_value_col`` the largest non-null value of the partition.
+    rank of the group on every row of it, null if no row has a value;
+    ``max_value_col`` the largest non-null value of the group.
     """
-    p = "_rk_"
-    vals = (df.groupBy(*[F.col(c).alias(p + c) for c in by], F.col(value).alias(p + "v"))
-            .agg(F.count(F.lit(1)).alias(p + "n")))
-    order = F.col(p + "v").asc_nulls_last() if ascending else F.col(p + "v").desc_nulls_last()
-    w = Window.partitionBy(*[p + c for c in by]).orderBy(order)
-    if method == "dense":
-        rank = F.dense_rank().over(w)
-    elif method == "min":
-        before = F.sum(p + "n").over(w.rowsBetween(Window.unboundedPreceding, -1))
-        rank = F.coalesce(before, F.lit(0)) + 1
-    else:
+    if method not in ("dense", "min"):
         raise ValueError(f"unknown rank method {method!r}")
-    vals = vals.withColumn(rank_col, F.when(F.col(p + "v").isNotNull(), rank.cast("long")))
-    keep = [p + c for c in by] + [p + "v", rank_col]
-    if max_col:
-        vals = vals.withColumn(max_col, F.max(rank_col).over(Window.partitionBy(*[p + c for c in by])))
-        keep.append(max_col)
-    if max_value_col:
-        vals = vals.withColumn(max_value_col,
-                               F.max(p + "v").over(Window.partitionBy(*[p + c for c in by])))
-        keep.append(max_value_col)
-    vals = vals.select(*keep)
-    cond = _key_cond(df, vals, by, p) & df[value].eqNullSafe(vals[p + "v"])
-    out = df.join(vals, cond, "left")
-    return out.drop(*[p + c for c in by], p + "v")
+    group, v = F.struct(*by), F.col("_rk_v")
+    values = df.groupBy(group.alias("_rk_group"), F.col(value).alias("_rk_v")).agg(F.count(F.lit(1)).alias("_rk_n"))
+    order = v.asc_nulls_last() if ascending else v.desc_nulls_last()
+    values = numbered(values, ["_rk_group"], [order], "_rk_before", "_rk_all", weight="_rk_n" if method == "min" else None)
+    values = values.select("_rk_group", "_rk_v", F.when(v.isNotNull(), F.col("_rk_before") + 1).alias(rank_col))
+    tops = {max_col: F.max(rank_col), max_value_col: F.max("_rk_v")}
+    tops = [top.alias(name) for name, top in tops.items() if name]
+    if tops:
+        values = values.join(values.groupBy("_rk_group").agg(*tops), "_rk_group")
+    same = (group == values["_rk_group"]) & df[value].eqNullSafe(values["_rk_v"])
+    return df.join(values, same, "left").drop("_rk_group", "_rk_v")
 
 
 def percentile_from_rank(rank: Column, n: Column, *, small: str = "zero") -> Column:
@@ -72,9 +50,11 @@ def percentile_from_rank(rank: Column, n: Column, *, small: str = "zero") -> Col
     return F.when(n.isNull() | (n <= 1), small_value).when(rank.isNotNull(), pct)
 
 
-def numbered(df: DataFrame, by: list[str], order: list[str], out: str, total: str, made: list[str] | None = None) -> DataFrame:
+def numbered(df: DataFrame, by: list[str], order: list[str | Column], out: str, total: str, made: list[str] | None = None,
+             weight: str | None = None) -> DataFrame:
     """Add ``out``, the 0-based position within ``by`` under ``order``, and ``total``, the rows of the group.
 
+    With ``weight``, both are sums of that column instead of numbers of rows.
     Rows are range-partitioned by group and order and written with the number
     of their range.  Positions are counted within a range and the sizes of
     the ranges before it are added, so a group of any size is spread over
@@ -83,10 +63,26 @@ def numbered(df: DataFrame, by: list[str], order: list[str], out: str, total: st
     """
     ranges = df.dropna(subset=by).repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranges = materialize(ranges, "ranges", made)
-    group = Window.partitionBy(*by)
+    group, counted = Window.partitionBy(*by), F.col(weight) if weight else F.lit(1)
     size = F.sum("_size").over(group.orderBy("_range"))
-    starts = (ranges.groupBy(*by, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    starts = (ranges.groupBy(*by, "_range").agg(F.sum(counted).alias("_size"))
               .select(*by, "_range", (size - F.col("_size")).alias("_start"), F.sum("_size").over(group).alias(total)))
-    place = F.row_number().over(Window.partitionBy(*by, "_range").orderBy(*order))
-    return (ranges.withColumn(out, place).join(starts, [*by, "_range"])
-            .withColumn(out, F.col(out) - 1 + F.col("_start")).drop("_range", "_start"))
+    own = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (ranges.withColumn(out, F.sum(counted).over(own) - counted).join(starts, [*by, "_range"])
+            .withColumn(out, F.col(out) + F.col("_start")).drop("_range", "_start"))
+
+
+def exact_quantiles(df: DataFrame, by: list[str], value: str, shares: list[float], out: str) -> DataFrame:
+    """(by..., ``out``): the quantiles of the non-null values of each group, interpolated linearly, as an array.
+
+    Rows with a null in ``by`` are left out.
+    """
+    rows = numbered(df.select(*by, F.col(value).cast("double").alias("_v")).where("_v is not null"), by, ["_v"], "_i", "_n")
+    found = []
+    for share in shares:
+        place = (F.col("_n") - 1) * F.lit(share)
+        low = F.max(F.when(F.col("_i") == F.floor(place), F.col("_v")))
+        high = F.max(F.when(F.col("_i") == F.ceil(place), F.col("_v")))
+        part = F.max(place - F.floor(place))
+        found.append(low * (1 - part) + high * part)
+    return rows.groupBy(*by).agg(F.array(*found).alias(out))

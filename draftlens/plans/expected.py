@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from draftlens.operators.curves import binned_knots, interpolate, interpolate_few
 from draftlens.operators.lowess import lowess_knots
+from draftlens.operators.ranking import exact_quantiles
 from draftlens.session import materialize
 
 MIN_PAIRS = 25
@@ -145,7 +146,7 @@ def history_table(expected: DataFrame) -> DataFrame:
 def position_year_quantiles(rows: DataFrame) -> DataFrame:
     """Exact 20/50/80th percentiles of ppr_pg per (year, group), linear interpolation."""
     df = rows.where(F.col("pos_group").isNotNull() & F.col("ppr_pg").isNotNull())
-    q = F.percentile("ppr_pg", [0.2, 0.5, 0.8])
-    out = df.groupBy("year", "pos_group").agg(F.count(F.lit(1)).alias("n"), q.alias("_q"))
+    sizes = df.groupBy("year", "pos_group").agg(F.count(F.lit(1)).alias("n"))
+    out = sizes.join(exact_quantiles(df, ["year", "pos_group"], "ppr_pg", [0.2, 0.5, 0.8], "_q"), ["year", "pos_group"])
     return out.select("year", "pos_group", "n", F.col("_q")[0].alias("p20"),
                       F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p80"))

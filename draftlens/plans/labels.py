@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from draftlens.operators.evaluate import _classes_per_group, classification_report, confusion_matrix
+from draftlens.operators.ranking import exact_quantiles
 
 CLASSES = ["over", "neutral", "under"]
 # Symmetric per-game thresholds by position group (others use the default).
@@ -71,22 +72,23 @@ def label_train_percentile(history: DataFrame) -> DataFrame:
     """Cut points per group from training years only, applied to every year."""
     qs = sorted({q for pair in TRAIN_CUTS.values() for q in pair})
     train = history.where(split_of(F.col("merge_year")) == "train")
-    cuts = train.groupBy("pos_group").agg(F.percentile(GAP, qs).alias("_q"))
+    cuts = exact_quantiles(train, ["pos_group"], GAP, qs, "_q")
     lo = F.lit(None).cast("double")
     hi = F.lit(None).cast("double")
     for g, (ql, qh) in TRAIN_CUTS.items():
         lo = F.when(F.col("pos_group") == g, F.col("_q")[qs.index(ql)]).otherwise(lo)
         hi = F.when(F.col("pos_group") == g, F.col("_q")[qs.index(qh)]).otherwise(hi)
     cuts = cuts.select("pos_group", lo.alias("lo"), hi.alias("hi"))
-    df = history.join(F.broadcast(cuts), "pos_group", "left")
+    df = history.join(cuts, "pos_group", "left")
     return df.select("merge_year", "player_fixed", "pos_group", F.col(GAP).alias("d"), "lo", "hi",
                      _label(F.col(GAP), F.col("lo"), F.col("hi"), over_first=True).alias("label"))
 
 
 def with_year_percentile_label(history: DataFrame, out: str = "label", low: float = 0.2,
                                high: float = 0.8, min_rows: int = 5) -> DataFrame:
-    cuts = (history.groupBy("pos_group", "merge_year")
-            .agg(F.count(F.lit(1)).alias("_n"), F.percentile(GAP, [low, high]).alias("_q")))
+    groups = ["pos_group", "merge_year"]
+    cuts = (history.groupBy(*groups).agg(F.count(F.lit(1)).alias("_n"))
+            .join(exact_quantiles(history, groups, GAP, [low, high], "_q"), groups, "left"))
     cuts = cuts.select("pos_group", "merge_year", "_n",
                        F.when(F.col("_n") >= min_rows, F.col("_q")[0]).alias("lo"),
                        F.when(F.col("_n") >= min_rows, F.col("_q")[1]).alias("hi"))

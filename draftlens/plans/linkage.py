@@ -8,9 +8,10 @@ draft-based and result-based ranks and percentiles.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.operators.ranking import numbered
 from draftlens.operators.schema import require_columns
 from draftlens.operators.selection import best_row, top_k_within
 
@@ -85,18 +86,15 @@ def year_over_year(board: DataFrame) -> DataFrame:
 
 def equal_frequency_bins(df: DataFrame, by: list[str], order: list, bins: int, out: str,
                          count_col: str = "_n") -> DataFrame:
-    """Quantile bins 1..q (q = min(bins, n)) from the ordinal position i within ``by``.
+    """Quantile bins 1..q (q = min(bins, n)) from the 0-based position i within ``by``.
 
-    bin = max(1, ceil((i-1) q / (n-1))) in integer arithmetic, so float
+    bin = max(1, ceil(i q / (n-1))) in integer arithmetic, so float
     edges cannot move a row; sizes differ by at most one.
     """
-    w = Window.partitionBy(*by)
-    i = F.row_number().over(w.orderBy(*order)).cast("long")
-    df = df.withColumn("_i", i).withColumn(count_col, F.count(F.lit(1)).over(w))
+    df = numbered(df.withColumn("_group", F.struct(*by)), ["_group"], order, "_i", count_col).drop("_group")
     n = F.col(count_col)
     q = F.least(F.lit(bins).cast("long"), n)
-    num = (F.col("_i") - 1) * q
-    ceil_div = F.when(n <= 1, F.lit(1)).otherwise(F.floor((num + n - 2) / (n - 1)))
+    ceil_div = F.when(n <= 1, F.lit(1)).otherwise(F.floor((F.col("_i") * q + n - 2) / (n - 1)))
     return df.withColumn(out, F.greatest(F.lit(1), ceil_div).cast("int")).drop("_i")
 
 

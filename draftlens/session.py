@@ -81,4 +81,4 @@ def materialize(df, purpose: str, made: list[str] | None = None):
     if made is not None:
         made.append(path)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # a known schema needs no job to read it from the files

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions import clean_name, depth_rank, fixed_name, letter_code, norm_name
 from draftlens.operators.joins import full_outer_coalesce, join_with_suffixes
-from draftlens.operators.ranking import numbered, percentile_from_rank, rank_within
+from draftlens.operators.ranking import exact_quantiles, numbered, percentile_from_rank, rank_within
 from draftlens.operators.schema import add_missing_columns, numeric_columns, require_columns, resolve_column
 from draftlens.operators.selection import best_row
 
@@ -88,3 +88,9 @@ def test_positions_do_not_depend_on_the_number_of_ranges(spark, tasks):
     for g in range(3):
         own = sorted((r.v, r.i, r.n) for r in rows if r.g == g)
         assert [i for _, i, _ in own] == list(range(len(own))) and {n for _, _, n in own} == {len(own)}
+
+
+def test_quantiles_interpolate_between_values(spark):
+    df = spark.createDataFrame([("a", float(v)) for v in (5, 1, 4, 2)] + [("a", None), ("b", 7.0), ("c", None)], "g string, v double")
+    got = {r.g: r.q for r in exact_quantiles(df, ["g"], "v", [0.0, 0.2, 0.5, 1.0], "q").collect()}
+    assert got == {"a": pytest.approx([1.0, 1.6, 3.0, 5.0]), "b": [7.0] * 4}
