@@ -1,41 +1,30 @@
-"""File sources at the edges: yearly CSV files, JSON record files.
+"""File sources at the edges: yearly draft-board CSV files and JSON record files.
 
-Yearly deliveries carry their year only in the file name; the year is read
-from ``_metadata.file_path`` per row, so one scan covers any number of
-years and a missing year is simply absent.  Files with different header
-layouts are read one layout at a time and stacked by column name, missing
-columns becoming null.
+Yearly deliveries carry their year only in the file name, never in the
+folders above it.  Board files go through the board-line parser, which knows
+both header layouts, pads short lines and sets over-long ones aside.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from draftlens.functions import year_from_text
 
 
-def read_yearly_csv(spark: SparkSession, paths: list[str], schema: T.StructType,
-                    year_col: str = "year") -> DataFrame:
-    """CSV files with a header row and a declared schema; ``year`` from each file's name.
+def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Text files as (file_name, line_no, line), the input of ``parse_board_lines``.
 
-    Rows with more fields than the schema are dropped (and counted by the
-    caller via ``_corrupt``); short rows are padded with nulls.
+    Lines count from 1 in each file.  A line that is not valid UTF-8 is read as Latin-1.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField("_corrupt", T.StringType(), True)])
-    df = (spark.read.schema(with_corrupt).option("header", True).option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", "_corrupt").option("encoding", "UTF-8")
-          .csv(paths))
-    df = df.withColumn(year_col, year_from_text(F.col("_metadata.file_path")))
-    return df
-
-
-def stack_layouts(frames: list[DataFrame]) -> DataFrame:
-    """Stack tables whose columns drift between deliveries; absent columns are null."""
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    raw = spark.read.text(paths).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"), "value")
+    line = F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
+    place = F.row_number().over(Window.partitionBy("_path").orderBy("_block", "_id"))
+    return raw.select("file_name", place.alias("line_no"), line.alias("line"))
 
 
 COLLEGE_RECORD_SCHEMA = T.StructType([
@@ -50,4 +39,4 @@ COLLEGE_RECORD_SCHEMA = T.StructType([
 def read_college_records(spark: SparkSession, path: str) -> DataFrame:
     """JSON-lines college records with the declared schema; a missing season comes from the file name."""
     df = spark.read.schema(COLLEGE_RECORD_SCHEMA).json(path)
-    return df.withColumn("season", F.coalesce(F.col("season"), year_from_text(F.col("_metadata.file_path"))))
+    return df.withColumn("season", F.coalesce(F.col("season"), year_from_text(F.col("_metadata.file_name"))))

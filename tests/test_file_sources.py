@@ -5,28 +5,22 @@ from __future__ import annotations
 import json
 import os
 
-from pyspark.sql import types as T
-
-from draftlens.sources.files import read_college_records, read_yearly_csv, stack_layouts
-
-
-def test_yearly_csv_year_from_name_and_layout_drift(spark, tmp_out):
-    # Made-up board files for the test.
-    wide = os.path.join(tmp_out, "board_2017.csv")
-    narrow = os.path.join(tmp_out, "board_2019.csv")
-    with open(wide, "w") as fh:
-        fh.write("Rank,Player,ESPN,AVG\n1,Ann Lee,2,1.5\n2,Bo Ray\n")
-    with open(narrow, "w") as fh:
-        fh.write("Rank,Player,CBS,AVG\n1,Cy Dee,3,2.5\n")
-    s_wide = T.StructType([T.StructField("Rank", T.IntegerType()), T.StructField("Player", T.StringType()),
-                           T.StructField("ESPN", T.DoubleType()), T.StructField("AVG", T.DoubleType())])
-    s_narrow = T.StructType([T.StructField("Rank", T.IntegerType()), T.StructField("Player", T.StringType()),
-                             T.StructField("CBS", T.DoubleType()), T.StructField("AVG", T.DoubleType())])
-    a = read_yearly_csv(spark, [wide], s_wide).drop("_corrupt")
-    b = read_yearly_csv(spark, [narrow], s_narrow).drop("_corrupt")
-    rows = {r.Player: r for r in stack_layouts([a, b]).collect()}
-    assert rows["Ann Lee"].year == 2017 and rows["Cy Dee"].year == 2019
-    assert rows["Bo Ray"].AVG is None and rows["Cy Dee"].ESPN is None and rows["Ann Lee"].CBS is None
+from draftlens.sources.board_lines import parse_board_lines
+from draftlens.sources.files import read_college_records, read_lines
+
+
+def test_board_files_of_both_layouts(spark, tmp_out):
+    # Made-up board files for the test; the folder's name holds years that must not count.
+    folder = os.path.join(tmp_out, "boards 2015-2024")
+    os.mkdir(folder)
+    with open(os.path.join(folder, "board_2017.csv"), "wb") as fh:
+        fh.write("Rank,Player,ESPN,AVG\n1,Ann Lée,2,1.5\n2,Bo Ray\n3,Di Fox,1,2,3,4\n".encode("latin-1"))
+    with open(os.path.join(folder, "board_2019.csv"), "w", encoding="utf-8") as fh:
+        fh.write("Rank,Player,CBS,AVG\n1,Cý Dee,3,2.5\n")
+    board, quarantine, _ = parse_board_lines(read_lines(spark, folder))
+    assert sorted((r.year, r.line_no, r.player, r.espn, r.cbs, r.avg) for r in board.collect()) == [
+        (2017, 2, "Ann Lée", 2.0, None, 1.5), (2017, 3, "Bo Ray", None, None, None), (2019, 2, "Cý Dee", None, 3.0, 2.5)]
+    assert [r.line for r in quarantine.collect()] == ["3,Di Fox,1,2,3,4"]
 
 
 def test_college_records_season_from_name(spark, tmp_out):

@@ -46,6 +46,16 @@ def test_stream_restart_without_double_counting(spark, data_root, tmp_out):
                      "recent_team", "season", "week", "season_type", "n_players", "points_ppr", "points_std"))
 
 
+def test_totals_of_an_unfinished_attempt_do_not_count(spark, data_root, tmp_out):
+    rows = read_table(spark, os.path.join(data_root, "odd"), "weekly_stats")
+    rows.write.parquet(f"{tmp_out}/incoming")
+    start_weekly_stream(spark, f"{tmp_out}/incoming", f"{tmp_out}/store", f"{tmp_out}/ckpt", f"{tmp_out}/totals").awaitTermination()
+    before = read_totals(spark, f"{tmp_out}/totals").toPandas()
+    half = f"{tmp_out}/totals/batch=0/attempt=9000000000000000000"  # moved its files, but died before it was marked as finished
+    spark.read.parquet(f"{tmp_out}/totals/batch=0").drop("attempt").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(half)
+    assert len(before) > 0 and len(read_totals(spark, f"{tmp_out}/totals").toPandas()) == len(before)
+
+
 def test_validation_passes_clean_rows_on(spark, data_root):
     from draftlens.plans.weekly import validate_rows
     rows = read_table(spark, os.path.join(data_root, "odd"), "weekly_stats")
