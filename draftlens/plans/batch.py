@@ -38,6 +38,7 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, registry: str |
     written.append(("board_files", f"{out_dir}/board_files/board"))
     board_clean = save("board_clean", board.adp_clean_rank(t.adp_rankings), ["year"])
     save("board_master", board_clean)
+    save("board_profile", board.board_profile(board_clean))
     results_clean = save("results_clean", results.results_clean_rank(t.season_results), ["year"])
     link = save("board_results_link", linkage.adp_results_link(board_clean, results_clean))
     exp = save("expected_points", expected.expected_points(link))

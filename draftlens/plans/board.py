@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from draftlens.functions import clean_name, letter_code, to_number
 from draftlens.operators.ranking import percentile_from_rank, rank_within
-from draftlens.sources.writers import write_parquet
 
 # A board name must look like "First Last" (ASCII letters, '.', "'" and '-').
 NAME_SHAPE = r"^[A-Za-z.'-]+\s+[A-Za-z.'-]+"
@@ -62,15 +61,3 @@ def duplicate_keys(clean: DataFrame) -> DataFrame:
                  F.countDistinct("player_fixed").alias("n_names"),
                  F.min("avg_num").alias("min_avg"), F.max("avg_num").alias("max_avg"))
             .where(F.col("n_rows") > 1))
-
-
-def write_clean_board(clean: DataFrame, out_dir: str) -> dict:
-    """Write the cleaned board per year (partition folders) and as one master table.
-
-    Returns the paths and the per-year percentile ranges (a small, bounded
-    result: one row per year) that the job reports.
-    """
-    per_year = write_parquet(clean, f"{out_dir}/board_by_year", partition_by=["year"])
-    master = write_parquet(clean, f"{out_dir}/board_master")
-    ranges = board_profile(clean.sparkSession.read.parquet(master)).orderBy("year").collect()
-    return {"per_year": per_year, "master": master, "ranges": [r.asDict() for r in ranges]}

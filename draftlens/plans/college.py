@@ -60,11 +60,3 @@ def college_prior_seasons(players: DataFrame, wide: DataFrame, keep: int = 4,
     return (ranked.where(F.col("recency") <= keep)
             .select("gsis_id", "rookie_season", "college_player_id", "position", "season",
                     F.col("recency").cast("int"), *stats))
-
-
-def write_college(ingested: DataFrame, out_dir: str) -> dict:
-    """One folder per season plus a stacked master (seasons with drift union by name)."""
-    from draftlens.sources.writers import write_parquet
-    return {"per_season": write_parquet(ingested, f"{out_dir}/college_by_season",
-                                        partition_by=["season"]),
-            "master": write_parquet(ingested, f"{out_dir}/college_master")}

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from draftlens.functions import fixed_name, letter_code
 from draftlens.operators.ranking import percentile_from_rank, rank_within
-from draftlens.sources.writers import write_parquet
 
 RESULT_COLUMNS = ["year", "player_fixed", "player_clean", "pos", "pos_group", "team", "games_g",
                   "fantasy_ppr", "ppr_rank_year", "ppr_percentile_overall", "ppr_percentile_pos"]
@@ -36,9 +35,3 @@ def results_clean_rank(results: DataFrame) -> DataFrame:
     df = df.withColumn("ppr_percentile_pos",
                        percentile_from_rank(F.col("_p"), F.col("_m"), small="null"))
     return df.select(*RESULT_COLUMNS)
-
-
-def write_clean_results(clean: DataFrame, out_dir: str) -> dict:
-    """Cleaned sheets per year (partitioned) and as one columnar master table."""
-    return {"per_year": write_parquet(clean, f"{out_dir}/results_by_year", partition_by=["year"]),
-            "master": write_parquet(clean, f"{out_dir}/results_master")}

@@ -9,7 +9,7 @@ DataFrame; Catalyst pushes the filters through the views and the union.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.operators.selection import top_k
@@ -130,10 +130,9 @@ def top_performers(vp: DataFrame, vh: DataFrame, year: int, k: int = 10, positio
 
 def _exact_else_contains(df: DataFrame, name: str) -> DataFrame:
     """Rows whose player equals ``name``; if there are none, rows containing it (case-sensitive)."""
-    cand = df.where(F.col("player").contains(name)).withColumn("_exact", F.col("player") == name)
-    any_exact = F.max(F.col("_exact").cast("int")).over(Window.partitionBy())
-    return cand.withColumn("_any", any_exact).where(F.col("_exact") | (F.col("_any") == 0)) \
-        .drop("_exact", "_any")
+    found = df.where(F.col("player").contains(name)).withColumn("_exact", F.col("player") == name)
+    any_exact = found.agg(F.max("_exact")).scalar()
+    return found.where(F.col("_exact") | ~any_exact).drop("_exact")
 
 
 LOOKUP_COLUMNS = ["player", "position", "year", "avg_adp", "ppg_diff", "ppg_fantasy_ppr", *PROB_COLS]
