@@ -3,12 +3,15 @@
 Every block of text passes points to its parent and half of them to its
 grandparent; ``article`` and ``main`` elements get all points from below them.
 The element with most points and its well-scored siblings hold the article.
+Names such as ``sidebar`` or ``comments`` lower the points of what they hold.
+Within the article an element with such a name is left out, unless it holds
+most of the page's text or one of its longer articles.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -22,28 +25,90 @@ MARKUP = re.compile(
     r"|<(script|style|textarea|title|noscript|template|iframe|svg|math)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?/][^>]*+>", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 
 #: Elements that end the block of text before them.
 BLOCKS = set("address article aside blockquote body dd details div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
              "head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements that never hold article text, and words in class, id or role that say the same.
-ASIDE = set("head nav aside footer form button select dialog menu".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose text is never read, elements beside the article, and words in class, id or role that say the same.
+UNREAD = set("head button select".split())
+ASIDE = set("nav aside footer dialog menu".split())
 ASIDE_NAMES = set("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
                   "contentinfo cookie cookies discussion disqus footer menu modal navbar nav navigation newsletter notice notices pagination "
                   "popup promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
                   "toolbar widget".split())
+#: Words that leave the meaning of an aside's name as it is: ``related-posts`` is an aside, ``related-work`` need not be.
+PLAIN_NAMES = set("area bar block bottom box button buttons container count form group icon icons inner item items left link links list outer "
+                  "panel post posts right section slot top unit wrap wrapper".split())
+#: How much an element says that it is no article: its name does in part or in full, or its tag does; and what its points are worth then.
+PARTLY, NAMED, TAGGED = 1, 2, 3
+WORTH = [1.0, 0.5, 0.2, 0.2]
+#: Share of linked text from which an element counts as a list of links.
+LINKED_SHARE = 0.4
 #: Share of the best score that a sibling of the best element needs.
 SIBLING_SHARE = 0.2
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+def _aside_level(tag: str, attributes: str, in_article: bool) -> int:
     if tag in ASIDE or tag == "header" and not in_article:
-        return True
+        return TAGGED
+    if tag == "form":
+        return NAMED
     if tag in ("body", "html", "article", "main") or not attributes:
-        return False
-    return any(word in ASIDE_NAMES for names in NAMES.findall(attributes) for word in re.split(r"[^a-z]+", names.lower()))
+        return 0
+    level = 0
+    for kind, names in NAMES.findall(attributes):
+        if tag in HEADINGS and kind.lower() == "id":  # made from the heading's text
+            continue
+        for name in names.strip("\"'").lower().split():
+            words = {w for w in re.split(r"[\W\d_]+", name) if len(w) > 1}
+            if words & ASIDE_NAMES:
+                level = max(level, NAMED if words <= ASIDE_NAMES | PLAIN_NAMES else PARTLY)
+    return level
+
+
+def _asides(tags: list[str], parent: list[int], level: list[int], size: list[int], plain: list[int]) -> tuple[list[bool], list[bool]]:
+    """Which elements are left out of an article around them, and which hold ``main`` or an article of some length.
+
+    ``size`` and ``plain`` have the characters below each element, with and without links.
+    """
+    longest = max((plain[k] for k, tag in enumerate(tags) if tag == "article"), default=0)
+    holds = [tag == "main" or tag == "article" and 2 * plain[k] >= longest for k, tag in enumerate(tags)]
+    for k in range(len(tags) - 1, 0, -1):
+        holds[parent[k]] |= holds[k]
+    out = [False] * len(tags)
+    for k, said in enumerate(level):
+        if said:
+            most = 2 * plain[k] > plain[0]
+            out[k] = not (most and holds[k] if said == TAGGED else most or holds[k] or said == PARTLY and size[k] - plain[k] <= LINKED_SHARE * size[k])
+    return out, holds
+
+
+def _scores(blocks: list[tuple], tags: list[str], parent: list[int], home: list[int], level: list[int], out: list[bool], holds: list[bool]) -> list[float]:
+    """Points of each element.  Those of an aside are lowered and stay within it, unless it holds the article."""
+    score, worth, edge = [0.0] * len(tags), [1.0] * len(tags), [0] * len(tags)
+    for k in range(1, len(tags)):
+        worth[k] = worth[parent[k]] * (0 if level[k] == TAGGED and out[k] else WORTH[level[k]])
+        edge[k] = k if level[k] >= NAMED and not holds[k] else edge[parent[k]]
+    for node, text, linked, _ in blocks:
+        points = worth[node] * (1 + text.count(",") + len(text) / 100) * max(0.0, 1 - linked / len(text))
+        above = node if tags[node] in ("div", "article", "main", "section", "td", "body", "#page") else parent[node]
+        gets = {above: points}
+        gets.setdefault(parent[above], points / 2)
+        area = home[above]
+        while area:
+            gets[area] = points
+            area = home[parent[area]]
+        for k, p in gets.items():
+            if k >= edge[node]:  # elements above the aside have lower numbers
+                score[k] += p
+    return score
+
+
+def _join(pieces: Iterable[str]) -> str:
+    return " ".join(unescape("".join(pieces)).split())
 
 
 def main_text(html: str | None) -> str:
@@ -55,35 +120,30 @@ def main_text(html: str | None) -> str:
     empty and textless pages give an empty string.
     """
     html = html or ""
-    parent, tags, home, drop, link, score = [0], ["#page"], [0], [False], [False], [0.0]
+    parent, tags, home, drop, link, level = [0], ["#page"], [0], [False], [False], [0]
+    size, plain = [0], [0]
     open_nodes, blocks, pieces, linked = [0], [], [], 0
 
     def close_block() -> None:
-        nonlocal linked
-        text = " ".join(unescape("".join(pieces)).split()) if pieces else ""
-        pieces.clear()
+        nonlocal linked, pieces
+        text = _join(piece for _, piece in pieces)
         if text:
             node = open_nodes[-1]
             while tags[node] not in BLOCKS and node:
                 node = parent[node]
-            blocks.append((node, text))
-            points = (1 + text.count(",") + len(text) / 100) * max(0.0, 1 - linked / len(text))
-            above = node if tags[node] in ("div", "article", "main", "section", "td", "body", "#page") else parent[node]
-            gets = {above: points}
-            gets.setdefault(parent[above], points / 2)
-            area = home[above]
-            while area:
-                gets[area] = points
-                area = home[parent[area]]
-            for k, p in gets.items():
-                score[k] += p
-        linked = 0
+            blocks.append((node, text, linked, pieces))
+        pieces, linked = [], 0
 
     def add(text: str) -> None:
         nonlocal linked
-        if text and not drop[open_nodes[-1]]:
-            pieces.append(text)
-            if link[open_nodes[-1]]:
+        node = open_nodes[-1]
+        if text and not drop[node]:
+            pieces.append((node, text))
+            if not text.isspace():
+                size[node] += len(text)
+                if not link[node]:
+                    plain[node] += len(text)
+            if link[node]:
                 linked += len(text)
 
     end = 0
@@ -119,21 +179,35 @@ def main_text(html: str | None) -> str:
         parent.append(up)
         tags.append(tag)
         home.append(node if tag in ("article", "main") else home[up])
-        drop.append(drop[up] or _is_aside(tag, found[4] or "", bool(home[up])))
+        drop.append(drop[up] or tag in UNREAD)
+        level.append(_aside_level(tag, found[4] or "", bool(home[up])))
         link.append(tag == "a" or link[up])
-        score.append(0.0)
+        size.append(0)
+        plain.append(0)
         open_nodes.append(node)
         depth[tag] = depth.get(tag, 0) + 1
     add(html[end:])
     close_block()
     if not blocks:
         return ""
+    for k in range(len(tags) - 1, 0, -1):
+        size[parent[k]] += size[k]
+        plain[parent[k]] += plain[k]
+    out, holds = _asides(tags, parent, level, size, plain)
+    score = _scores(blocks, tags, parent, home, level, out, holds)
     best = max(range(len(score)), key=lambda k: (score[k], -k))
+    above = best
+    while above:
+        out[above] = False
+        above = parent[above]
     kept = [False] * len(tags)
     for node in range(len(tags)):
         beside = node and parent[node] == parent[best] and score[node] >= SIBLING_SHARE * score[best]
         kept[node] = node == best or bool(beside) or kept[parent[node]]
-    return "\n".join(text for node, text in blocks if kept[node])
+        out[node] |= out[parent[node]]
+    texts = (text if not any(out[k] for k, _ in parts) else _join(piece for k, piece in parts if not out[k])
+             for node, text, _, parts in blocks if kept[node])
+    return "\n".join(filter(None, texts))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -67,6 +67,17 @@ def test_main_text():
     assert [main_text(x) for x in (None, "", "<p>", "just text", "<div>" * 3000 + "deep")] == ["", "", "", "just text", "deep"]
 
 
+def test_names_of_asides_do_not_delete_the_article():
+    long = "A sentence of the page, with commas, and more. " * 9
+    body = long.strip()
+    assert main_text(f"<div class='layout has-sidebar'><nav><a>x</a></nav><article><p>{long}</article></div>") == body
+    assert main_text(f"<form><div class=widget><main><p>{long}</main></div></form><footer>End</footer>") == body
+    assert main_text(f"<div id=sidebar><div><p>{long}</div></div><div class=ad>Buy</div>") == body
+    page = (f"<article><p>{long}<h2 id=related-work>Related work</h2><p>x <span class=ad>Buy</span> y<section id='social-policy'><p>Policy</section>"
+            "<div class='share-buttons'>Share</div><div class=related><article>Next</article></div></article>")
+    assert main_text(page) == f"{body}\nRelated work\nx y\nPolicy"
+
+
 def test_extracted_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", "old"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert sorted(r["text"] for r in extract_text(pages).collect()) == ["", "a"]
