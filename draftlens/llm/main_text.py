@@ -2,7 +2,9 @@
 
 Every block of text passes points to its parent and half of them to its
 grandparent; ``article`` and ``main`` elements get all points from below them.
-The element with most points and its well-scored siblings hold the article.
+The element with most points and its well-scored siblings hold the article, as
+do paragraphs and headings beside it that are not mostly links.  On pages
+without ``article`` and ``main``, so does all other such text beside it.
 Names such as ``sidebar`` or ``comments`` lower the points of what they hold.
 Within the article an element with such a name is left out, unless it holds
 most of the page's text or one of its longer articles.
@@ -200,13 +202,25 @@ def main_text(html: str | None) -> str:
     while above:
         out[above] = False
         above = parent[above]
+    marked = bool(home[best])
+    if not marked:  # an element around nothing but the best one has the siblings that count
+        left = [0] * len(tags)
+        for node, text, _, _ in blocks:
+            left[node] += len(text)
+        for k in range(len(tags) - 1, 0, -1):
+            left[parent[k]] += 0 if out[k] else left[k]
+        while best and left[parent[best]] == left[best]:
+            best = parent[best]
     kept = [False] * len(tags)
     for node in range(len(tags)):
-        beside = node and parent[node] == parent[best] and score[node] >= SIBLING_SHARE * score[best]
+        beside = node and parent[node] == parent[best] and (
+            score[node] >= SIBLING_SHARE * score[best]
+            or (not marked or tags[node] == "p" or tags[node] in HEADINGS) and size[node] - plain[node] <= LINKED_SHARE * size[node])
         kept[node] = node == best or bool(beside) or kept[parent[node]]
         out[node] |= out[parent[node]]
     texts = (text if not any(out[k] for k, _ in parts) else _join(piece for k, piece in parts if not out[k])
-             for node, text, _, parts in blocks if kept[node])
+             for node, text, linked, parts in blocks
+             if kept[node] or not marked and node == parent[best] and linked <= LINKED_SHARE * len(text))
     return "\n".join(filter(None, texts))
 
 

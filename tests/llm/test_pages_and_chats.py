@@ -78,6 +78,14 @@ def test_names_of_asides_do_not_delete_the_article():
     assert main_text(page) == f"{body}\nRelated work\nx y\nPolicy"
 
 
+def test_text_beside_the_best_element_is_kept():
+    long = ("A sentence of the page, with commas, and more. " * 9).strip()
+    links = "<div><a>One</a> <a>Two</a></div><p><a>Three</a></p>"
+    assert main_text(f"<div><h1>Title</h1><p>Lead</p><div>{long}</div><div>Short end</div>{links}</div>") == f"Title\nLead\n{long}\nShort end"
+    assert main_text(f"<div>Lead<h1>Title</h1><div><div>{long}</div><div class=ad>Buy</div></div></div><footer>End</footer>") == f"Lead\nTitle\n{long}"
+    assert main_text(f"<body><h1>Title</h1><div>Log in</div><article>{long}</article>{links}") == f"Title\n{long}"
+
+
 def test_extracted_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", "old"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert sorted(r["text"] for r in extract_text(pages).collect()) == ["", "a"]
