@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from draftlens.llm.decontamination import decontaminate
 from draftlens.llm.jobs import GOOD, tokenizer_file
 from draftlens.llm.joins import pick_rows
-from draftlens.llm.language import UNKNOWN, fit_languages, identify_language
+from draftlens.llm.language import fit_languages, in_known_language
 from draftlens.llm.near_duplicates import near_duplicates
 from draftlens.llm.packing import packed_documents
 from draftlens.llm.quality import fit_quality, score_quality
@@ -21,13 +21,22 @@ from draftlens.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be told: null texts and texts without a letter."""
-    return identify_language(docs, fit_languages(docs)).where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop null texts and texts without a letter.
+
+    Documents without any ``lang`` teach no language; all other texts stay then.
+    """
+    return in_known_language(docs, fit_languages(docs))
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality classifier takes for bad."""
+    """Drop documents that the quality classifier takes for bad.
+
+    All documents stay if their labels can't tell good from bad: there are
+    none, or too few, or all are the same.
+    """
     model = fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+    if not model.has_splits:
+        return docs
     return score_quality(docs, model).where(F.col("quality_score") >= GOOD).select(docs.columns)
 
 

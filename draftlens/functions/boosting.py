@@ -31,6 +31,11 @@ class BoostedTrees:
         with np.load(io.BytesIO(saved)) as arrays:
             return cls(**arrays)
 
+    @property
+    def has_splits(self) -> bool:
+        """Whether any tree splits; otherwise all rows get the same probabilities."""
+        return bool(np.isfinite(self.above).any())
+
     def probabilities(self, rows: np.ndarray) -> np.ndarray:
         """(rows, classes) probabilities.  A missing value goes left at every split."""
         score = np.repeat(self.base[None, :], len(rows), axis=0)

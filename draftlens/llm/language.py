@@ -88,6 +88,10 @@ class LanguageFilter:
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
 
+    def knows(self, text: str | None) -> bool:
+        """Whether a text has a letter."""
+        return ngrams(text) is not None
+
 
 def fit_languages(docs: DataFrame) -> LanguageFilter:
     """Learn which n-grams the languages of the ``lang`` column use, from whole texts.
@@ -142,3 +146,13 @@ def identify_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
                 [*batch.schema.names, "lang_pred", "lang_score"])
 
     return docs.mapInArrow(run, StructType([*docs.schema.fields]).add("lang_pred", "string").add("lang_score", "double"))
+
+
+def in_known_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
+    """The rows of ``docs`` whose text :meth:`LanguageFilter.knows`."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            yield batch.filter(pa.array([model.knows(text.as_py()) for text in batch["text"]], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
