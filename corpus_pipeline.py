@@ -21,9 +21,10 @@ from draftlens.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts and texts without a letter.
+    """Drop null texts, texts without a letter and longer texts in none of the languages that ``lang`` names.
 
-    Documents without any ``lang`` teach no language; all other texts stay then.
+    Documents without any ``lang`` teach no language; all texts with a letter
+    stay then.  So does a text whose language shares n-grams with a learned one.
     """
     return in_known_language(docs, fit_languages(docs))
 

@@ -18,6 +18,8 @@ from draftlens.llm.words import mix, slices
 TRAINING_ROWS, LETTERS, HASHES = 3000, 4, 2
 #: An n-gram belongs to a language if this share of its documents hold it, and it is at least so frequent against the language that has it most.
 LEAST_SHARE, LEAST_RATIO = 0.01, 0.25
+#: Different n-grams from which a text is long enough to tell that it is in no learned language.
+LEAST_NGRAMS = 50
 #: n-grams handled at a time, so that one very long text needs no more memory than others.
 CHUNK = 1_000_000
 
@@ -73,24 +75,41 @@ class LanguageFilter:
             np.bitwise_or.at(slots, (place, language // 8), (1 << (language % 8)).astype(np.uint8))
         return cls(languages, slots)
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language that holds most n-grams, less those expected by chance, and its share of all votes."""
-        codes = ngrams(text)
-        if codes is None or not self.languages:
-            return UNKNOWN, 0.0
+    def _held(self, codes: np.ndarray) -> np.ndarray:
+        """How many of the n-grams each language holds, false positives included."""
         held = np.zeros(len(self.languages))
         for start in range(0, len(codes), CHUNK):
             places = self._places(codes[start:start + CHUNK], len(self.slots))
             bits = np.bitwise_and.reduce([self.slots[p] for p in places])
             held += np.unpackbits(bits, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)[:len(held)]
-        share = held / max(len(codes), 1)
+        return held
+
+    def predict(self, text: str | None) -> tuple[str, float]:
+        """The language that holds most n-grams, less those expected by chance, and its share of all votes."""
+        codes = ngrams(text)
+        if codes is None or not self.languages:
+            return UNKNOWN, 0.0
+        share = self._held(codes) / max(len(codes), 1)
         share = np.clip((share - self.false_share) / (1 - self.false_share), 0, 1) + 1e-9
         best = int(share.argmax())
         return self.languages[best], float(share[best] / share.sum())
 
     def knows(self, text: str | None) -> bool:
-        """Whether a text has a letter."""
-        return ngrams(text) is not None
+        """Whether a text has a letter and may be in a learned language.
+
+        It is in none if it has ``LEAST_NGRAMS`` different n-grams or more and
+        no language holds more of them than false positives explain (their
+        mean and three standard deviations).  Nothing is known about a
+        filter without n-grams, so it takes all texts with a letter.
+        """
+        codes = ngrams(text)
+        if codes is None:
+            return False
+        codes = np.unique(codes)
+        if len(codes) < LEAST_NGRAMS or not self.slots.any():
+            return True
+        chance = len(codes) * self.false_share
+        return bool((self._held(codes) > chance + 3 * np.sqrt(chance)).any())
 
 
 def fit_languages(docs: DataFrame) -> LanguageFilter:

@@ -22,3 +22,12 @@ def test_documents_stay_where_nothing_could_be_learned(spark, tmp_out):
     for name, labels in {"none": [], "others": [(99, 1), (98, 0)], "null": [(1, None)], "one class": [(k, 0) for k in range(20)]}.items():
         spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_out}/{name}/labels.parquet")
         assert _ids(pipeline.good_quality(spark, docs, f"{tmp_out}/{name}")) == list(range(22))
+
+
+def test_texts_in_languages_not_learned_are_dropped(spark, tmp_out):
+    rnd = random.Random(2)
+    rows = [(k, _text(rnd, ("abcd", "mnop")[k % 2]), ("aa", "bb")[k % 2]) for k in range(60)]
+    rows += [(100 + k, _text(rnd, "бвгджзклмн"), None) for k in range(20)] + [(200, "да", None), (201, _text(rnd, "abcd"), None)]
+    left = _ids(pipeline.known_language(spark, spark.createDataFrame(rows, DOCS), tmp_out))
+    assert [k for k in left if not 100 <= k < 200] == [*range(60), 200, 201]
+    assert len([k for k in left if 100 <= k < 200]) <= 2  # false positives of the filter
