@@ -1,9 +1,12 @@
 """Find benchmark passages in documents with suffix arrays.
 
 Each batch of ``SHARD_ROWS`` documents is a shard: its words become numbers of the
-benchmark's vocabulary and its suffixes are sorted.  Every suffix of every
-benchmark item is then looked up by binary search.  Suffixes that leave the
-vocabulary before the shortest window ends cannot match and are not sorted.
+benchmark's vocabulary and its suffixes are sorted by as many words as a window
+has.  Every window of that fixed width of every benchmark item is then looked up
+by binary search.  Matches are not extended beyond the window: a passage is the
+union of the windows found, which may come from different items.  Suffixes that
+leave the vocabulary before the shortest window ends cannot match and are not
+sorted.
 """
 
 from __future__ import annotations
