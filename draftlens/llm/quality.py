@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from draftlens.functions.boosting import BoostedTrees, fit_boosted_trees
 from draftlens.llm.words import as_bytes, slices
 
-#: Labelled documents that the trees are fitted on: those with the smallest hashes of their ids.
+#: Documents with a label that the trees are fitted on: those with the smallest hashes of their ids.
 TRAINING_ROWS = 20_000
 
 #: Groups of byte values whose shares describe a text: upper and lower case, digits, white space, sentence marks, beyond ASCII.
@@ -45,11 +45,13 @@ def _statistics(texts: list[bytes | None]) -> np.ndarray:
 def fit_quality(docs: DataFrame, labels: DataFrame) -> BoostedTrees:
     """Fit on at most ``TRAINING_ROWS`` documents that have a ``quality`` label of 0 or 1.
 
-    Texts never reach the driver, only their statistics.  Without labelled
-    rows every document scores 0.5.
+    Labels of other documents don't count towards that number.  Texts never
+    reach the driver, only their statistics.  Without labelled rows every
+    document scores 0.5.
     """
+    ids = docs.select(F.col("doc_id").cast("long"))
     marks = (labels.where(F.col("quality").isin(0, 1)).groupBy(F.col("doc_id").cast("long").alias("doc_id"))
-             .agg(F.max("quality").alias("quality")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
+             .agg(F.max("quality").alias("quality")).join(ids, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

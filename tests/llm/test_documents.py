@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from draftlens.llm import near_duplicates as nd
+from draftlens.llm import quality
 from draftlens.llm.decontamination import benchmark_passages, decontaminate, words_of
 from draftlens.llm.language import fit_languages, identify_language
 from draftlens.llm.packing import byte_pair_encoder, packed_documents, plan
@@ -145,3 +146,14 @@ def test_language_and_quality_of_unseen_texts(spark):
     assert all(0 <= s <= 1 for s in scores.values()) and len(scores) == 203
     assert fit_quality(seen, labels.limit(0)).probabilities(np.zeros((1, 30)))[0].tolist() == [0.5, 0.5]
     assert identify_language(docs, fit_languages(docs.limit(0))).where("lang_pred != 'und'").count() == 0
+
+
+def test_labels_of_absent_documents_use_up_no_training_rows(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_ROWS", 40)
+    rnd = random.Random(8)
+    docs = spark.createDataFrame([(k, " ".join(_words(rnd, 60)) + "!!! $$$ " * 30 * (k % 2), "", 0) for k in range(40)], DOCS)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(4000)], "doc_id long, quality int")
+    fitted = []
+    monkeypatch.setattr(quality, "fit_boosted_trees", lambda rows, *_, **__: fitted.append(len(rows)))
+    fit_quality(docs, labels)
+    assert fitted == [40]
