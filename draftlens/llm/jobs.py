@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from draftlens.llm.centroids import cluster_vectors, integer_vectors
 from draftlens.llm.decontamination import benchmark_passages
+from draftlens.llm.exact_copies import exact_copies
 from draftlens.llm.language import fit_languages, identify_language
 from draftlens.llm.main_text import extract_text
 from draftlens.llm.near_duplicates import near_duplicates
@@ -94,3 +96,14 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which pages the URL rules allow."""
     return judge_urls(_table(spark, data_dir, "pages"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def repeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that are equal but for white space, and which of them stays."""
+    return exact_copies(_table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in 40 clusters, after five rounds of k-means."""
+    vectors = integer_vectors(_table(spark, data_dir, "embeddings"), 64, 256)
+    return cluster_vectors(vectors, n_clusters=40, rounds=5, salt="2:")
