@@ -2,12 +2,13 @@
 
 The plan places counts of equal lengths, not documents, so it has at most one
 entry per length whatever the size of the corpus.  Pieces then take the planned
-slots by a join on their rank within their length.
+slots by their rank within their length.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -16,12 +17,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from draftlens.llm.words import slices
 from draftlens.session import materialize
 
 #: Rows that one task ranks.
 RANK_ROWS = 1_000_000
+#: White space in a row that the faster encoder's regular expression cannot take in; it fails at about 1,000,000.
+LONG_BLANKS = re.compile(r"\s{100000}")
 
 
 def _byte_of() -> dict[str, int]:
@@ -50,6 +54,20 @@ def byte_pair_encoder(path: str):
     return tiktoken.Encoding("byte-bpe", pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
 
 
+@lru_cache(1)
+def _plain_encoder(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
+def token_ids(text: str, path: str) -> list[int]:
+    """The ids that the tokenizer file at ``path`` gives a text of any length and content."""
+    if len(text) >= 100_000 and LONG_BLANKS.search(text):
+        return _plain_encoder(path).encode(text, add_special_tokens=False).ids
+    return byte_pair_encoder(path).encode(text, allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 0) -> DataFrame:
     """Token ids of each whole text and ``end_id``, cut where they exceed ``length``.
 
@@ -61,11 +79,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = 2048, end_id: in
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = byte_pair_encoder(tokenizer)
         for batch in slices(batches):
             docs, pieces, starts, lengths, ids = [], [], [], [], []
             for doc, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                tokens = np.array([*encoder.encode(text or "", allowed_special="all"), end_id], "<u4")
+                tokens = np.array([*token_ids(text or "", tokenizer), end_id], "<u4")
                 cuts = [0, *range(len(tokens) % length or length, len(tokens) + 1, length)]
                 for k, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     docs.append(doc), pieces.append(k), starts.append(a), lengths.append(b - a), ids.append(tokens[a:b].tobytes())
@@ -136,14 +153,24 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     twice, so it should be a written table.  Its ``doc_id`` and ``piece`` may
     repeat or be null.
     """
-    spark = pieces.sparkSession
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
-    slots = spark.createDataFrame(plan(counts, capacity), "length long, first long, n long, sequence long, offset long")
-    by_length = slots.groupBy("length").agg(F.array_sort(F.collect_list(F.struct("first", "n", "sequence", "offset"))).alias("slots"))
-    slot = F.filter("slots", lambda s: (s["first"] <= F.col("rank")) & (F.col("rank") < s["first"] + s["n"]))[0]
-    return (_ranked(pieces, sum(counts.values())).join(by_length, "length").withColumn("slot", slot)
-            .select(*pieces.columns, (F.col("slot.sequence") + F.col("rank") - F.col("slot.first")).alias("sequence_id"),
-                    F.col("slot.offset").alias("offset")))
+    slots = np.array(sorted(plan(counts, capacity)), np.int64).reshape(-1, 5)
+    columns = pieces.columns
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        starts = np.searchsorted(slots[:, 0], np.arange(capacity + 2))  # the slots of each length
+        for batch in batches:
+            length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
+            low, high = starts[length], starts[length + 1]
+            while (go := high - low > 1).any():  # the last slot that does not start after the rank
+                middle = (low + high) // 2
+                fits = slots[middle, 1] <= rank
+                low, high = np.where(go & fits, middle, low), np.where(go & ~fits, middle, high)
+            sequence = slots[low, 3] + rank - slots[low, 1]
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in columns), pa.array(sequence), pa.array(slots[low, 4])], [*columns, "sequence_id", "offset"])
+
+    schema = StructType([*pieces.schema.fields]).add("sequence_id", "long").add("offset", "long")
+    return _ranked(pieces, sum(counts.values())).mapInArrow(run, schema)
 
 
 def packed_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:

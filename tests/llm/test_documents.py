@@ -115,6 +115,16 @@ def test_packing_places_every_token_once(spark):
     assert found.sequence_id.nunique() <= found.length.sum() / 64 + 2
 
 
+def test_very_long_runs_of_blanks_are_packed(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    text = "a" + " " * 2_000_000 + "b"
+    found = packed_documents(spark.createDataFrame([(1, text, "", 0)], DOCS), path).orderBy("piece").collect()
+    ids = np.frombuffer(b"".join(r["ids"] for r in found), "<u4").tolist()
+    assert ids == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids + [0]
+    assert packed_documents(spark.createDataFrame([], DOCS), path).count() == 0
+
+
 def test_encoder_agrees_with_the_tokenizers_library():
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
