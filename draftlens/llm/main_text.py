@@ -7,7 +7,9 @@ do paragraphs and headings beside it that are not mostly links.  On pages
 without ``article`` and ``main``, so does all other such text beside it.
 Names such as ``sidebar`` or ``comments`` lower the points of what they hold.
 Within the article an element with such a name is left out, unless it holds
-most of the page's text or one of its longer articles.
+one of the page's longer articles, or most of its text where nothing else is
+marked as an article.  Reader comments, however long, only stay on pages that
+have no other text.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from draftlens.llm.words import slices
 
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|textarea|title|noscript|template|iframe|svg|math)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|textarea|title|noscript|template|iframe)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?/][^>]*+>", re.S | re.I)
 NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
@@ -35,18 +37,22 @@ BLOCKS = set("address article aside blockquote body dd details div dl dt fieldse
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose text is never read, elements beside the article, and words in class, id or role that say the same.
-UNREAD = set("head button select".split())
+UNREAD = set("head button select annotation annotation-xml".split())
 ASIDE = set("nav aside footer dialog menu".split())
 ASIDE_NAMES = set("ad ads adv advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments complementary consent "
                   "contentinfo cookie cookies discussion disqus footer menu modal navbar nav navigation newsletter notice notices pagination "
                   "popup promo promotion related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
                   "toolbar widget".split())
+#: Those of them that name what readers wrote.
+READER_NAMES = set("comment comments discussion disqus replies reply".split())
+#: Words of a block from which it counts as text that a page has beside reader comments.
+TEXT_WORDS = 10
 #: Words that leave the meaning of an aside's name as it is: ``related-posts`` is an aside, ``related-work`` need not be.
 PLAIN_NAMES = set("area bar block bottom box button buttons container count form group icon icons inner item items left link links list outer "
                   "panel post posts right section slot top unit wrap wrapper".split())
 #: How much an element says that it is no article: its name does in part or in full, or its tag does; and what its points are worth then.
-PARTLY, NAMED, TAGGED = 1, 2, 3
-WORTH = [1.0, 0.5, 0.2, 0.2]
+PARTLY, NAMED, READERS, TAGGED = 1, 2, 3, 4
+WORTH = [1.0, 0.5, 0.2, 0.2, 0.2]
 #: Share of linked text from which an element counts as a list of links.
 LINKED_SHARE = 0.4
 #: Share of the best score that a sibling of the best element needs.
@@ -67,23 +73,35 @@ def _aside_level(tag: str, attributes: str, in_article: bool) -> int:
         for name in names.strip("\"'").lower().split():
             words = {w for w in re.split(r"[\W\d_]+", name) if len(w) > 1}
             if words & ASIDE_NAMES:
-                level = max(level, NAMED if words <= ASIDE_NAMES | PLAIN_NAMES else PARTLY)
+                level = max(level, PARTLY if not words <= ASIDE_NAMES | PLAIN_NAMES else READERS if words & READER_NAMES else NAMED)
     return level
 
 
-def _asides(tags: list[str], parent: list[int], level: list[int], size: list[int], plain: list[int]) -> tuple[list[bool], list[bool]]:
+def _asides(blocks: list[tuple], tags: list[str], parent: list[int], level: list[int], size: list[int], plain: list[int]) -> tuple[list[bool], list[bool]]:
     """Which elements are left out of an article around them, and which hold ``main`` or an article of some length.
 
     ``size`` and ``plain`` have the characters below each element, with and without links.
     """
-    longest = max((plain[k] for k, tag in enumerate(tags) if tag == "article"), default=0)
-    holds = [tag == "main" or tag == "article" and 2 * plain[k] >= longest for k, tag in enumerate(tags)]
+    aside, by_readers = [False] * len(tags), [False] * len(tags)
+    for k in range(1, len(tags)):
+        aside[k] = aside[parent[k]] or level[k] >= NAMED
+        by_readers[k] = by_readers[parent[k]] or level[k] == READERS
+    other_text = any(not aside[node] and tags[node] not in HEADINGS and 2 * linked < len(text) and len(text.split()) >= TEXT_WORDS
+                     for node, text, linked, _ in blocks)
+    articles = [k for k, tag in enumerate(tags) if tag == "article" and not by_readers[k]]
+    only_readers = not articles and not other_text
+    longest = max((plain[k] for k in articles), default=0)
+    holds = [tag == "main" for tag in tags]
+    for k in articles:
+        holds[k] = 2 * plain[k] >= longest
     for k in range(len(tags) - 1, 0, -1):
         holds[parent[k]] |= holds[k]
     out = [False] * len(tags)
     for k, said in enumerate(level):
-        if said:
-            most = 2 * plain[k] > plain[0]
+        if said == READERS:
+            out[k] = not only_readers and not holds[k]
+        elif said:
+            most = 2 * plain[k] > plain[0] and (said == TAGGED or holds[k] or not holds[0])
             out[k] = not (most and holds[k] if said == TAGGED else most or holds[k] or said == PARTLY and size[k] - plain[k] <= LINKED_SHARE * size[k])
     return out, holds
 
@@ -92,7 +110,7 @@ def _scores(blocks: list[tuple], tags: list[str], parent: list[int], home: list[
     """Points of each element.  Those of an aside are lowered and stay within it, unless it holds the article."""
     score, worth, edge = [0.0] * len(tags), [1.0] * len(tags), [0] * len(tags)
     for k in range(1, len(tags)):
-        worth[k] = worth[parent[k]] * (0 if level[k] == TAGGED and out[k] else WORTH[level[k]])
+        worth[k] = worth[parent[k]] * (0 if level[k] >= READERS and out[k] else WORTH[level[k]])
         edge[k] = k if level[k] >= NAMED and not holds[k] else edge[parent[k]]
     for node, text, linked, _ in blocks:
         points = worth[node] * (1 + text.count(",") + len(text) / 100) * max(0.0, 1 - linked / len(text))
@@ -195,7 +213,7 @@ def main_text(html: str | None) -> str:
     for k in range(len(tags) - 1, 0, -1):
         size[parent[k]] += size[k]
         plain[parent[k]] += plain[k]
-    out, holds = _asides(tags, parent, level, size, plain)
+    out, holds = _asides(blocks, tags, parent, level, size, plain)
     score = _scores(blocks, tags, parent, home, level, out, holds)
     best = max(range(len(score)), key=lambda k: (score[k], -k))
     above = best
