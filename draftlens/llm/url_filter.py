@@ -63,19 +63,20 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], redirects: DataFrame | N
     their aliases: addresses connected by canonical links and redirects,
     those in the markup and further (url, target) rows of ``redirects``.  An
     alias with a block rule blocks them unless another has an allow rule;
-    without either they are allowed.  A null URL, or one without ``://``, has
-    an empty host and path and no alias.
+without either they are allowed.  A null URL, or one without ``://``, has
+    an empty host and path.  An address without host is no alias of any other.
     """
     links = aliases(pages)
     links = links.union(redirects.select("url", "target")) if redirects is not None else links
+    links = links.where((host_of(F.col("url")) != "") & (host_of(F.col("target")) != ""))
     links = materialize(links.select(_key(F.col("url")).alias("a"), _key(F.col("target")).alias("b"), "url", "target"), "aliases")
     found = connected_components(links)
     ruled = (links.select(F.explode(F.array("url", "target")).alias("url")).distinct()
              .select(_key(F.col("url")).alias("node"), _verdict(matching_rule(host_of(F.col("url")), path_of(F.col("url")), rules), rules).alias("own"))
              .where("own is not null"))
     groups = found.join(ruled, "node").groupBy("component").agg(F.min("own").alias("shared"))  # allow comes before block
-    shared = found.join(groups, "component").select(F.col("node").alias("_address"), "shared")
-    names = [c for c in pages.columns if c not in ("html", "host", "path", "rule", "verdict")]
-    judged = pages.select(*names, host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), _key(F.col("url")).alias("_address"))
-    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).join(shared, "_address", "left")
-    return judged.select(*names, "host", "path", "rule", F.coalesce(_verdict(F.col("rule"), rules), "shared", F.lit("allow")).alias("verdict"))
+    shared = found.join(groups, "component").select(F.col("node").alias("address"), "shared")
+    page = F.struct(*[c for c in pages.columns if c not in ("html", "host", "path", "rule", "verdict")])  # its names can't clash with others
+    judged = pages.select(page.alias("page"), host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), _key(F.col("url")).alias("address"))
+    judged = judged.withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules)).join(shared, "address", "left")
+    return judged.select("page.*", "host", "path", "rule", F.coalesce(_verdict(F.col("rule"), rules), "shared", F.lit("allow")).alias("verdict"))
