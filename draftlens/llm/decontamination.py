@@ -26,8 +26,8 @@ from draftlens.session import materialize
 #: Words are digits, letters and everything beyond ASCII; A-Z count as a-z.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                    for b in range(256))
-#: Characters of benchmark text that a task holds at a time, and documents of a shard.
-PART_CHARS, SHARD_ROWS = 64_000_000, 2000
+#: Characters of benchmark text whose windows are held at a time (about 90 bytes each), and documents of a shard.
+PART_CHARS, SHARD_ROWS = 4_000_000, 2000
 
 SPANS = "array<struct<start: long, length: long>>"
 
@@ -144,7 +144,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, width: int = 10) -
     and ``items`` (the item_ids found, as sorted strings).  Null and empty
     texts have no words.  An item without item_id marks words but is not
     named.  Other columns are ignored.  The benchmark is looked up in parts of
-    about ``PART_CHARS`` characters, so its size is not limited by a task's memory.
+    about ``PART_CHARS`` characters, so its size is not limited by the memory of a task or of the driver.
     """
     found = docs.select(F.col("doc_id").cast("long"), "text",
                         F.array().cast(SPANS).alias("spans"), F.array().cast("array<string>").alias("items"))
