@@ -18,8 +18,6 @@ from draftlens.llm.words import mix, slices
 TRAINING_ROWS, LETTERS, HASHES = 3000, 4, 2
 #: An n-gram belongs to a language if this share of its documents hold it, and it is at least so frequent against the language that has it most.
 LEAST_SHARE, LEAST_RATIO = 0.01, 0.25
-#: Different n-grams from which a text is long enough to tell that it is in no learned language.
-LEAST_NGRAMS = 50
 #: n-grams handled at a time, so that one very long text needs no more memory than others.
 CHUNK = 1_000_000
 
@@ -97,16 +95,16 @@ class LanguageFilter:
     def knows(self, text: str | None) -> bool:
         """Whether a text has a letter and may be in a learned language.
 
-        It is in none if it has ``LEAST_NGRAMS`` different n-grams or more and
-        no language holds more of them than false positives explain (their
-        mean and three standard deviations).  Nothing is known about a
-        filter without n-grams, so it takes all texts with a letter.
+        It is in none if no language holds more of its different n-grams than
+        false positives explain (their mean and three standard deviations).
+        A text without an n-gram, as one letter is, can't be judged and counts
+        as known, as do all texts with a letter for a filter without n-grams.
         """
         codes = ngrams(text)
         if codes is None:
             return False
         codes = np.unique(codes)
-        if len(codes) < LEAST_NGRAMS or not self.slots.any():
+        if not len(codes) or not self.slots.any():
             return True
         chance = len(codes) * self.false_share
         return bool((self._held(codes) > chance + 3 * np.sqrt(chance)).any())

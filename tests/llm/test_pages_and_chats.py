@@ -86,9 +86,26 @@ def test_text_beside_the_best_element_is_kept():
     assert main_text(f"<body><h1>Title</h1><div>Log in</div><article>{long}</article>{links}") == f"Title\n{long}"
 
 
+def test_reader_comments_stay_only_without_other_text():
+    long = ("A sentence of the page, with commas, and more. " * 9).strip()
+    said = ("I think, as a reader, that this is fine. " * 5).strip()
+    for tag in ("div", "article"):
+        thread = "<div class='comments'>" + f"<{tag} class=comment><p>{said}</p></{tag}>" * 10 + "</div>"
+        for page in (f"<article><h1>T</h1><p>{long}</article>{thread}", f"<article><h1>T</h1><p>{long}{thread}</article>",
+                     f"<div><h1>T</h1><p>{long}</p></div>{thread}", f"<div><h1>T</h1><p>{long}</p>{thread}</div>"):
+            assert main_text(page) == f"T\n{long}"
+    assert main_text(f"<h1>T</h1><div class='comments'><p>{said}</div>") == f"T\n{said}"
+
+
+def test_formulas_stay():
+    page = "<article><p>If <math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math>, see <svg><style>a{}</style><text>A</text></svg>.</article>"
+    assert main_text(page) == "If x=1, see A."
+
+
 def test_extracted_columns(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", "old"), (None, None, None, None)], "page_id long, url string, html string, text string")
     assert sorted(r["text"] for r in extract_text(pages).collect()) == ["", "a"]
+    assert extract_text(pages.limit(0)).count() == 0
 
 
 def test_url_rules_reach_aliases(spark):
@@ -101,3 +118,11 @@ def test_url_rules_reach_aliases(spark):
     assert found == {1: ("a.com", "/x", None, "block"), 2: ("b.net", "/y", "net/", "block"), 3: ("a.com", "/z", None, "block"),
                      4: ("www.example.net", "/en/1", "example.net/en/", "allow"), 5: ("example.net", "", None, "allow"), 6: ("notexample.com", "/de/", None, "allow"),
                      7: ("", "", None, "allow"), 8: ("", "", None, "allow"), 9: ("c.com", "/", None, "allow"), 10: ("x.example.com", "/de/", "example.com/de/", "block")}
+
+
+def test_urls_without_host_and_clashing_columns(spark):
+    rows = [(1, "http://a.net/", "<link rel=canonical href='http://'>", "x"), (2, "no url", "", None), (3, "http://", "", "y"), (3, "http://", "", "y"), (4, "://b.com", None, "z")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, shared string").selectExpr("*", "1 as address", "2 as component", "shared as _address", "3 as rule")
+    found = judge_urls(pages, {"net/": "block"}).collect()
+    assert sorted((r["page_id"], r["shared"] or "", r["verdict"]) for r in found) == [(1, "x", "block"), (2, "", "allow"), (3, "y", "allow"), (3, "y", "allow"), (4, "z", "allow")]
+    assert judge_urls(pages.limit(0), {"net/": "block"}).count() == 0
