@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 ``run`` applies the stages in order.  Each stage is written as Parquet in the
-shared scratch folder and read again by the next, so a failed stage can start
-from what the one before it has written.
+shared scratch folder and read again by the next, so lost executors cost no
+earlier stage.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from draftlens.session import materialize
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null texts, texts without a letter and longer texts in none of the languages that ``lang`` names.
+    """Drop null texts, texts without a letter and texts in none of the languages that ``lang`` names.
 
     Documents without any ``lang`` teach no language; all texts with a letter
     stay then.  So does a text whose language shares n-grams with a learned one.
@@ -44,12 +44,12 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles."""
     rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
-    keyed = docs.withColumn("_row", F.col("doc_id"))
+    keyed = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("row"))
     if ids < rows:  # doc_ids that are null or repeat can't tell rows apart
-        keyed = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    groups = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text"), size=5, percent=80)
-    copies = materialize(groups.where(~F.col("kept")).select(F.col("doc_id").alias("_row")), "copies")
-    return pick_rows(keyed, copies, "_row", "left_anti").select(docs.columns)
+        keyed = materialize(keyed.withColumn("row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicates(keyed.select(F.col("row").alias("doc_id"), "doc.text"), size=5, percent=80)
+    copies = materialize(groups.where(~F.col("kept")).select(F.col("doc_id").alias("row")), "copies")
+    return pick_rows(keyed, copies, "row", "left_anti").select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
