@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from draftlens.plans import (board, college, depth, expected, features, labels, linkage, probs,
-                             results, roster, serving, snaps, weekly)
+from draftlens.plans import (board, college, depth, expected, features, labels, linkage, plays, probs,
+                             reconcile, results, roster, serving, snaps, weekly)
 from draftlens.session import materialize, scratch_path
-from draftlens.sources.board_lines import parse_board_lines
+from draftlens.sources.board_lines import BOARD_COLUMNS, ingest_board_files, parse_board_lines
+from draftlens.sources.college_records import FIELDS, ingest_college_records
+from draftlens.sources.files import read_lines
+from draftlens.sources.season_sheets import NUMBER_COLUMNS, TEXT_NAMES, ingest_season_sheets
 from draftlens.sources.tables import Tables, table_path
 
 
@@ -71,6 +74,26 @@ def adp_board_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed
 
 
+def load_board_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed board of all CSV files in a folder, with the encoding of each file.
+
+    The board, the lines set aside and the counts per file are written below the scratch folder.
+    """
+    paths = ingest_board_files(read_lines(spark, folder), scratch_path(spark, "board-folder"))
+    columns = [c for c in BOARD_COLUMNS if c not in ("file_name", "line_no")]
+    return spark.read.parquet(paths["board"]).select("file_name", "encoding", *columns)
+
+
+def season_sheet_ingest(spark, data_dir):
+    """The raw season sheets as one typed table, written by year."""
+    paths = ingest_season_sheets(Tables(spark, data_dir).season_sheets, scratch_path(spark, "season-sheets"))
+    return spark.read.parquet(paths["sheets"]).select("file_name", "row_no", "year", "header_rows", *TEXT_NAMES, *NUMBER_COLUMNS)
+
+
+def season_totals_reconcile(spark, data_dir):
+    return reconcile.season_totals_reconcile(Tables(spark, data_dir).season_results, season_merged(spark, data_dir))
+
+
 def adp_clean_rank(spark, data_dir):
     return clean_board(spark, data_dir)
 
@@ -245,6 +268,11 @@ def snap_share_quantiles_approx(spark, data_dir):
     return snaps.snap_share_quantiles_approx(snap_share_season(spark, data_dir))
 
 
+def play_value_season(spark, data_dir):
+    """Season features from play-by-play data, written and read back."""
+    return materialize(plays.play_value_season(Tables(spark, data_dir).plays), "play-value")
+
+
 def depth_chart_weekly(spark, data_dir):
     return depth.depth_chart_weekly(Tables(spark, data_dir).depth_charts)
 
@@ -257,6 +285,12 @@ def college_ingest(spark, data_dir):
     return college.college_ingest(Tables(spark, data_dir).college_stats)
 
 
+def college_record_ingest(spark, data_dir):
+    """College records of changing fields as one table, written by season."""
+    paths = ingest_college_records(Tables(spark, data_dir).college_records, scratch_path(spark, "college-records"))
+    return spark.read.parquet(paths["records"]).select("file_name", "line_no", *FIELDS)
+
+
 def college_wide(spark, data_dir):
     return college.college_wide(Tables(spark, data_dir).college_stats)
 

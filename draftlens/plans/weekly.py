@@ -38,7 +38,8 @@ def _version_rank_key() -> Column:
     fields = [F.col("loaded_at").isNull().alias("n0"), F.coalesce(age, F.make_dt_interval()).alias("v0")]
     for i, name in enumerate(["fantasy_points_ppr", "fantasy_points"], 1):
         c = F.col(name)
-        fields += [c.isNull().alias(f"n{i}"), F.coalesce(-c, F.lit(0.0)).alias(f"v{i}")]
+        fields += [c.isNull().alias(f"n{i}"), ~F.coalesce(F.isnan(c), F.lit(False)).alias(f"m{i}"),  # NaN is the largest number
+                   F.coalesce(-c, F.lit(0.0)).alias(f"v{i}")]
     rest = [c for c in WEEKLY_COLUMNS if c not in WEEK_KEY]
     fields.append(sum((F.col(c).isNull().cast("int") for c in rest), F.lit(0)).alias("nulls"))
     fields.append(F.struct(*[F.col(c) for c in rest]).alias("row"))

@@ -34,7 +34,11 @@ def _fields(line):
 
 
 def parse_board_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Return (board, quarantine, per-file counts)."""
+    """Return (board, quarantine, per-file counts).
+
+    Further columns of ``lines``, such as the encoding of its file, stay in the board.
+    """
+    more = [c for c in lines.columns if c not in ("file_name", "line_no", "line")]
     headers = (lines.where(F.col("line_no") == 1)
                .select("file_name",
                        F.transform(_fields(F.col("line")), lambda f: F.lower(F.trim(f))).alias("_hdr")))
@@ -58,7 +62,7 @@ def parse_board_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
         field("rank").try_cast("int").alias("rank"),
         *[field(c).alias(c) for c in TEXT_COLUMNS],
         *[to_number(field(c)).alias(c) for c in SITE_COLUMNS],
-        field("avg").try_cast("double").alias("avg"))
+        to_number(field("avg")).alias("avg"), *more)
     quarantine = (data.where(F.col("_status") == "over_long")
                   .select("file_name", "line_no", "line", n_fields.alias("n_fields"),
                           n_header.alias("n_header")))

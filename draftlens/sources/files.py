@@ -1,4 +1,4 @@
-"""File sources at the edges: yearly draft-board CSV files and JSON record files.
+"""Yearly draft-board CSV files as lines.
 
 Yearly deliveries carry their year only in the file name, never in the
 folders above it.  Board files go through the board-line parser, which knows
@@ -9,34 +9,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from draftlens.functions import year_from_text
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text files as (file_name, line_no, line), the input of ``parse_board_lines``.
+    """Text files as (file_name, line_no, line, encoding), the input of ``parse_board_lines``.
 
-    Lines count from 1 in each file.  A line that is not valid UTF-8 is read as Latin-1.
+    Lines count from 1 in each file.  A first pass finds the files whose bytes
+    are all valid UTF-8; every other file is read as Latin-1 as a whole, so a
+    line that happens to be valid UTF-8 is read like its neighbours.
     """
     raw = spark.read.text(paths).select(
         F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"), "value")
-    line = F.when(F.is_valid_utf8("value"), F.col("value")).otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
+    files = raw.groupBy("_path").agg(F.when(F.bool_and(F.is_valid_utf8("value")), "utf-8").otherwise("latin-1").alias("encoding"))
+    line = F.when(F.col("encoding") == "utf-8", F.col("value")).otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
     place = F.row_number().over(Window.partitionBy("_path").orderBy("_block", "_id"))
-    return raw.select("file_name", place.alias("line_no"), line.alias("line"))
-
-
-COLLEGE_RECORD_SCHEMA = T.StructType([
-    T.StructField("season", T.IntegerType()), T.StructField("player_id", T.LongType()),
-    T.StructField("player", T.StringType()), T.StructField("team", T.StringType()),
-    T.StructField("conference", T.StringType()), T.StructField("position", T.StringType()),
-    T.StructField("category", T.StringType()), T.StructField("stat_type", T.StringType()),
-    T.StructField("stat", T.StringType()),
-])
-
-
-def read_college_records(spark: SparkSession, path: str) -> DataFrame:
-    """JSON-lines college records with the declared schema; a missing season comes from the file name."""
-    df = spark.read.schema(COLLEGE_RECORD_SCHEMA).json(path)
-    return df.withColumn("season", F.coalesce(F.col("season"), year_from_text(F.col("_metadata.file_name"))))
+    return raw.withColumn("line_no", place).join(files, "_path").select("file_name", "line_no", line.alias("line"), "encoding")

@@ -63,6 +63,12 @@ SCHEMAS = {
         ("completion_percentage_above_expectation", D), ("efficiency", D),
         ("rush_yards_over_expected_per_att", D), ("avg_separation", D), ("avg_cushion", D),
         ("catch_percentage", D)),
+    "season_sheets": _schema(("file_name", S), ("row_no", I), ("cells", T.ArrayType(S))),
+    "college_records": _schema(("file_name", S), ("line_no", I), ("record", S)),
+    "plays": _schema(
+        ("play_id", L), ("game_id", S), ("season", I), ("week", I), ("season_type", S), ("play_type", S),
+        ("posteam", S), ("defteam", S), ("passer_player_id", S), ("rusher_player_id", S),
+        ("receiver_player_id", S), ("complete_pass", I), ("air_yards", D), ("yards_gained", D), ("epa", D)),
     "draft_probs": _schema(
         ("player_fixed", S), ("merge_year", D), ("position", S), ("team_name", S), ("avg_adp", D),
         ("xgb_classification_prob_0", D), ("xgb_classification_prob_1", D),

@@ -1,12 +1,12 @@
-"""Edge file sources: yearly CSV files (year from the file name) and JSON college records."""
+"""Yearly draft-board CSV files: layouts, encodings and the year from the file name."""
 
 from __future__ import annotations
 
-import json
 import os
 
+from draftlens.jobs import load_board_folder
 from draftlens.sources.board_lines import parse_board_lines
-from draftlens.sources.files import read_college_records, read_lines
+from draftlens.sources.files import read_lines
 
 
 def test_board_files_of_both_layouts(spark, tmp_out):
@@ -23,13 +23,13 @@ def test_board_files_of_both_layouts(spark, tmp_out):
     assert [r.line for r in quarantine.collect()] == ["3,Di Fox,1,2,3,4"]
 
 
-def test_college_records_season_from_name(spark, tmp_out):
-    # Made-up college records for the test.
-    path = os.path.join(tmp_out, "college_2012.json")
-    with open(path, "w") as fh:
-        fh.write(json.dumps({"player_id": 7, "player": "Ann Lee", "position": "WR", "category": "receiving",
-                             "stat_type": "YDS", "stat": "812"}) + "\n")
-        fh.write(json.dumps({"season": 2011, "player_id": 7, "player": "Ann Lee", "position": "WR",
-                             "category": "receiving", "stat_type": "YDS", "stat": "--"}) + "\n")
-    got = sorted((r.season, r.stat) for r in read_college_records(spark, path).collect())
-    assert got == [(2011, "--"), (2012, "812")]
+def test_encoding_is_decided_for_whole_files(spark, tmp_out):
+    # Made-up board files for the test: in the first, the bytes of "Ã©" alone are also valid UTF-8 for "é".
+    head = "Rank,Player,CBS,AVG\n"
+    with open(os.path.join(tmp_out, "a_2019.csv"), "wb") as fh:
+        fh.write((head + "1,Ann Lée,3,2.5\n2,Bo Ã©,4,NaN\n3,Long,4,5,6\n").encode("latin-1"))
+    with open(os.path.join(tmp_out, "b_2020.csv"), "wb") as fh:
+        fh.write((head + "1,Bo é,4,5\n").encode())
+    found = load_board_folder(spark, tmp_out).collect()
+    assert sorted((r.file_name, r.encoding, r.year, r.player, r.avg) for r in found) == [
+        ("a_2019.csv", "latin-1", 2019, "Ann Lée", 2.5), ("a_2019.csv", "latin-1", 2019, "Bo Ã©", None), ("b_2020.csv", "utf-8", 2020, "Bo é", 5.0)]

@@ -88,3 +88,12 @@ def test_latest_version_wins_in_the_hour_that_clocks_skip(spark):
         assert [(r.fantasy_points, r.n_versions) for r in weekly.current_state(rows).collect()] == [(1.0, 2)]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_nan_counts_as_the_largest_number(spark):
+    # Made-up versions of one player-week that were delivered at the same time.
+    from draftlens.sources.tables import SCHEMAS
+    nulls = ", ".join(f"cast(null as {f.dataType.simpleString()}) {f.name}" for f in SCHEMAS["weekly_stats"].fields if f.name != "fantasy_points_ppr")
+    for points, want in (([5.0, float("nan"), 9.0, None], "nan"), ([5.0, None, 9.0], "9.0")):
+        rows = spark.createDataFrame([(p,) for p in points], "fantasy_points_ppr double").selectExpr(*nulls.split(", "), "fantasy_points_ppr")
+        assert [str(r.fantasy_points_ppr) for r in current_state(rows).collect()] == [want]
