@@ -8,6 +8,8 @@ tables) write below ``spark.checkpoint.dir`` in a fresh folder per run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -442,16 +444,16 @@ def _model_inputs(spark, data_dir):
     return labelled, season_features, lines
 
 
-def _ensure_models(spark, data_dir, variants: list[str], inputs) -> str:
+def _ensure_models(spark, data_dir, variants: list[str], inputs, label_rule: str = "") -> str:
     """Fit the models that the registry lacks; ``inputs`` are the written tables of ``_model_inputs``."""
     from draftlens.plans import models
     registry = _registry(spark, data_dir)
     missing = [v for v in variants
-               if not all(models._exists(spark, f"{models.model_path(registry, p, v)}/meta") for p in models.POSITIONS)]
+               if not all(models._exists(spark, f"{models.model_path(registry, p, v + label_rule)}/meta") for p in models.POSITIONS)]
     if missing:
         labelled, season_features, lines = inputs
         models.train_models(labelled, season_features, features.feature_prune(lines),
-                            features.imputer_fit(lines), labels.class_weights(labelled), registry, missing)
+                            features.imputer_fit(lines), labels.class_weights(labelled), registry, missing, label_rule)
     return registry
 
 
@@ -473,15 +475,72 @@ def gbt_over_under_model(spark, data_dir):
 
 def model_evaluation(spark, data_dir):
     from draftlens.plans import models
-    return models.evaluation(_scored(spark, data_dir, ["rf", "gbt"]))
+    scored = _scored(spark, data_dir, ["rf", "gbt"])
+    materialize(models.top_lists(scored), "model-top-lists")
+    return models.evaluation(scored)
+
+
+def _draft_board(spark, data_dir, year: int) -> DataFrame:
+    """The fantasy positions on the board of one year, a row for each player."""
+    from draftlens.plans import models
+    return (linkage.board_per_key(clean_board(spark, data_dir))
+            .where((F.col("year") == year) & F.col("pos_group").isin(*models.POSITIONS))
+            .select("player_fixed", "pos_group", F.col("year").alias("merge_year"), F.col("avg_num").alias("avg_adp")))
+
+
+def draft_year_predictions(spark, data_dir, year: int = 2025):
+    """Chances of every player on the year's board by four models, and their averages in percent.
+
+    Forests and boosted trees are each trained on threshold and on percentile
+    labels.  Scores by position, reports and top lists are written beside the result.
+    """
+    from draftlens.plans import models
+    _, season_features, lines = inputs = _model_inputs(spark, data_dir)
+    by_percentile = labels.label_train_percentile(history(spark, data_dir)).withColumn("split", labels.split_of(F.col("merge_year")))
+    label_sets = {"classification": ("", inputs), "percentile": ("-percentile", (materialize(by_percentile.where("label is not null"), "labels"), season_features, lines))}
+    rows, reports = models.previous_season_features(_draft_board(spark, data_dir, year), season_features), []
+    for name, (rule, labelled) in label_sets.items():
+        registry = _ensure_models(spark, data_dir, ["gbt", "rf"], labelled, rule)
+        for variant in ("gbt", "rf"):
+            rows = models.score_rows(spark, rows, registry, variant + rule).withColumnsRenamed(
+                {f"prob_{c}": f"{variant}_{name}_prob_{c}" for c in labels.CLASSES})
+            scored = models.scored_splits(spark, labelled[0], season_features, registry, variant + rule)
+            reports.append(scored.withColumn("model", F.lit(f"{variant}_{name}")))
+    return models.publish_predictions(rows, reduce(DataFrame.unionByName, reports), scratch_path(spark, "draft-year-predictions"))
+
+
+def walk_forward_backtest(spark, data_dir):
+    """Each year's players as the models of all earlier years would have judged them; the report by year is written."""
+    from draftlens.plans import forecast, models
+    labelled, season_features, lines = _model_inputs(spark, data_dir)
+    metas = models.feature_lists(features.feature_prune(lines), features.imputer_fit(lines))
+    rows = materialize(models.previous_season_features(labelled, season_features), "backtest-rows")
+    used = {p: [c for c in meta["features"] if c != "season"] for p, meta in metas.items()}
+    scored = forecast.score_forecast(rows, forecast.fit_forecast(rows, used)).where("n_train > 0")
+    scored = materialize(scored.select("merge_year", "player_fixed", "pos_group", "n_train", "label", *[f"prob_{c}" for c in labels.CLASSES], "predicted"), "backtest")
+    materialize(forecast.yearly_report(scored), "backtest-report")
+    return scored
+
+
+def rookie_predictions(spark, data_dir, last_training_year: int = 2020):
+    """Chances of players in their first season, from college seasons and draft places; models and a report by year are written."""
+    from draftlens.plans import forecast, model_tables, models
+    t = Tables(spark, data_dir)
+    rows = materialize(model_tables.rookie_board_rows(expected_table(spark, data_dir), t.players, college.college_wide(t.college_stats)), "rookie-rows")
+    rows = rows.where(F.col("merge_year") >= labels.SPLITS[0][1])
+    used = ["avg_num", "draft_number", *[c for c in rows.columns if "_cyr" in c]]
+    fitted = forecast.fit_forecast(rows, {p: used for p in models.POSITIONS}, last_training_year)
+    forecast.save_forecast(fitted, scratch_path(spark, "rookie-models"), spark)
+    scored = forecast.score_forecast(rows.where(F.col("merge_year") > last_training_year), fitted)
+    scored = materialize(scored.select("merge_year", "gsis_id", "player_fixed", "pos_group", F.col("avg_num").alias("avg_adp"), "label",
+                                       *[f"prob_{c}" for c in labels.CLASSES], "predicted"), "rookie-predictions")
+    materialize(forecast.yearly_report(scored), "rookie-report")
+    return scored
 
 
 def draft_year_scoring(spark, data_dir, year: int = 2025):
     from draftlens.plans import models
-    board_rows = (linkage.board_per_key(clean_board(spark, data_dir))
-                  .where((F.col("year") == year) & F.col("pos_group").isin(*models.POSITIONS))
-                  .select("player_fixed", "pos_group", F.col("year").alias("merge_year"),
-                          F.col("avg_num").alias("avg_adp")))
+    board_rows = _draft_board(spark, data_dir, year)
     inputs = _model_inputs(spark, data_dir)
     rows = models.previous_season_features(board_rows, inputs[1])
     registry = _ensure_models(spark, data_dir, ["rf", "gbt"], inputs)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from draftlens.operators.selection import best_row
 from draftlens.plans.college import WIDE_STATS, college_prior_seasons
+from draftlens.plans.labels import GAP, with_threshold_label
 from draftlens.plans.roster import TRACKING_METRICS, tracking_season_totals
 from draftlens.plans.weekly import SEASON_MEASURES
 
@@ -60,14 +61,36 @@ def veteran_model_table(labelled: DataFrame, season_features: DataFrame, trackin
     return df.drop("_kind", "rookie").withColumnRenamed("_prev", "stats_season")
 
 
-def rookie_model_table(season_features: DataFrame, players: DataFrame, college_wide: DataFrame,
-                       keep: int = 4) -> DataFrame:
-    """Rookie-season lines with prior college seasons as ``<stat>_cyr<k>`` columns."""
-    stats = [f"{c}_{s}" for c, s in WIDE_STATS]
+COLLEGE_STATS = [f"{c}_{s}" for c, s in WIDE_STATS]
+
+
+def college_columns(players: DataFrame, college_wide: DataFrame, keep: int = 4) -> DataFrame:
+    """gsis_id and the player's prior college seasons as ``<stat>_cyr<k>`` columns."""
+    stats = COLLEGE_STATS
     prior = college_prior_seasons(players, college_wide, keep, stats)
     wide = (prior.groupBy("gsis_id").pivot("recency", list(range(1, keep + 1)))
             .agg(*[F.first(s).alias(s) for s in stats]))
-    renamed = wide.select("gsis_id", *[F.col(f"{k}_{s}").alias(f"{s}_cyr{k}")
-                                       for s in stats for k in range(1, keep + 1)])
+    return wide.select("gsis_id", *[F.col(f"{k}_{s}").alias(f"{s}_cyr{k}") for s in stats for k in range(1, keep + 1)])
+
+
+def rookie_model_table(season_features: DataFrame, players: DataFrame, college_wide: DataFrame,
+                       keep: int = 4) -> DataFrame:
+    """Rookie-season lines with prior college seasons as ``<stat>_cyr<k>`` columns."""
+    renamed = college_columns(players, college_wide, keep)
     rookies = season_features.where(F.col("rookie") == 1)
     return rookies.join(renamed, rookies["player_id"] == renamed["gsis_id"], "left").drop("gsis_id")
+
+
+def rookie_board_rows(expected: DataFrame, players: DataFrame, college_wide: DataFrame) -> DataFrame:
+    """Players drafted by fantasy managers in their first season, with label, draft places and college columns.
+
+    Board rows are matched to the roster by exact name, position and first
+    season; players who share all three have a row each.  The label is null
+    where the season has no result or no expectation yet.
+    """
+    roster = players.select("gsis_id", F.col("display_name").alias("player_fixed"), F.col("position_group").alias("pos_group"),
+                            F.col("rookie_season").alias("year"), "draft_number")
+    rows = (expected.where(F.col("pos_group").isin(*TRACKING_KIND)).join(roster, ["player_fixed", "pos_group", "year"])
+            .join(college_columns(players, college_wide), "gsis_id", "left"))
+    rows = rows.withColumn(GAP, F.col("ppr_pg") - F.col("expected_ppr_pg_curr_hist")).withColumnRenamed("year", "merge_year")
+    return with_threshold_label(rows).drop(GAP, "split")
