@@ -405,6 +405,16 @@ def team_week_points_stream(spark, data_dir):
     return read_totals(spark, f"{run}/totals")
 
 
+def season_pace_stream(spark, data_dir):
+    """Points per game of drafted players against expectation, after the whole weekly feed has streamed in."""
+    from draftlens.streaming.weekly_stream import drafted_players, read_pace, start_pace_stream
+    run = scratch_path(spark, "pace-stream")
+    drafted = materialize(drafted_players(expected_table(spark, data_dir), Tables(spark, data_dir).players), "drafted-players")
+    start_pace_stream(spark, as_stream_source(table_path(data_dir, "weekly_stats")), drafted,
+                      f"{run}/store", f"{run}/checkpoint", f"{run}/pace").awaitTermination()
+    return read_pace(spark, f"{run}/pace")
+
+
 # ---- model tables and models ----------------------------------------------------------------
 
 def _registry(spark: SparkSession, data_dir: str) -> str:

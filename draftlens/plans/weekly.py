@@ -61,6 +61,17 @@ def current_state(rows: DataFrame) -> DataFrame:
                          for c in WEEKLY_COLUMNS], "n_versions")
 
 
+def merge_versions(rows: DataFrame) -> DataFrame:
+    """One row per player-week from rows that each stand for some versions.
+
+    ``versions`` holds the hashes of those versions; they are united, so rows
+    that were merged before can be merged again, in any order and repeatedly.
+    """
+    rest = [c for c in WEEKLY_COLUMNS if c not in WEEK_KEY]
+    best = rows.groupBy(*WEEK_KEY).agg(F.min_by(F.struct(*rest), _version_rank_key()).alias("_v"), F.collect_set("versions").alias("versions"))
+    return best.select(*[F.col(c) if c in WEEK_KEY else F.col(f"_v.{c}") for c in WEEKLY_COLUMNS], F.array_distinct(F.flatten("versions")).alias("versions"))
+
+
 # Consistency rules, tested in order; the first broken one is reported.
 def validation_reason() -> Column:
     counts = WEEKLY_COUNT_COLUMNS

@@ -97,3 +97,47 @@ def test_nan_counts_as_the_largest_number(spark):
     for points, want in (([5.0, float("nan"), 9.0, None], "nan"), ([5.0, None, 9.0], "9.0")):
         rows = spark.createDataFrame([(p,) for p in points], "fantasy_points_ppr double").selectExpr(*nulls.split(", "), "fantasy_points_ppr")
         assert [str(r.fantasy_points_ppr) for r in current_state(rows).collect()] == [want]
+
+
+def test_reads_go_through_one_snapshot_and_newer_batches(spark, data_root, tmp_out):
+    rows = read_table(spark, os.path.join(data_root, "odd"), "weekly_stats")
+    store = WeeklyStore(spark, tmp_out)
+    parts = rows.randomSplit([1.0, 1.0, 1.0, 1.0], seed=3)
+    assert store.current().count() == 0
+    for batch_id, part in enumerate(parts[:3]):
+        store.append(part, batch_id)
+        if batch_id:
+            store.compact()
+    store.compact()  # nothing new: no further snapshot
+    assert len(os.listdir(f"{tmp_out}/snapshots")) == 2 and len(store.parts()) == 1
+    store.append(parts[3], "late")
+    store.append(parts[0], "again")  # repeats of versions that the snapshot has already merged
+    assert len(store.parts()) == 3
+    # A merge that died before it listed its batches is not read.
+    spark.read.parquet(store.parts()[0]).limit(1).write.parquet(f"{tmp_out}/snapshots/9999999999999999999/rows")
+    assert len(store.parts()) == 3
+    assert _same(store.current(), current_state(rows))
+    weeks = rows.select("season", "week").where("week < 4").distinct()
+    assert _same(store.current([2020, 2021], weeks), current_state(rows).where("week < 4 and season in (2020, 2021)"))
+
+
+def test_pace_is_the_same_in_any_order_and_after_a_restart(spark, data_root, tmp_out, monkeypatch):
+    from draftlens.streaming import weekly_stream as ws
+    monkeypatch.setattr(ws, "COMPACT_EVERY", 2)
+    rows = read_table(spark, os.path.join(data_root, "odd"), "weekly_stats")
+    # Made-up expectations for the test: every third player was drafted each year.
+    drafted = rows.where("substring(player_id, -1) in ('1', '4', '7')").selectExpr(
+        "season", "player_id", "'x' as player_fixed", "'WR' as pos_group", "7.5D as expected_ppr_pg_curr_hist").distinct()
+    parts = rows.randomSplit([1.0, 1.0, 1.0], seed=8)
+    for number, part in enumerate([parts[2], parts[0], parts[2], parts[1]]):
+        part.coalesce(1).write.parquet(f"{tmp_out}/incoming/part={number}")
+        if number in (1, 3):  # stops and starts again in between
+            ws.start_pace_stream(spark, f"{tmp_out}/incoming/*", drafted, f"{tmp_out}/store", f"{tmp_out}/ckpt", f"{tmp_out}/pace",
+                                 max_files_per_trigger=1).awaitTermination()
+    want = {(r.season, r.player_id): r for r in ws.season_pace(current_state(rows), drafted).collect()}
+    found = {(r.season, r.player_id): r for r in ws.read_pace(spark, f"{tmp_out}/pace").collect()}
+    assert found.keys() == want.keys() and len(found) > 50
+    for key, row in want.items():
+        assert (found[key].last_week, found[key].games) == (row.last_week, row.games)
+        assert row.ppg is None and found[key].ppg is None or abs(found[key].ppg - row.ppg) < 1e-9
+        assert row.gap is None or abs(row.gap - (row.ppg - 7.5)) < 1e-9
