@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from draftlens.operators.ranking import numbered
+from draftlens.operators.ranking import exact_quantiles, numbered
 from draftlens.session import discard, materialize
 
 BLOCK = 256
@@ -45,7 +45,7 @@ def lowess_knots(pairs: DataFrame, keys: list[str], x: str, y: str, *, frac: flo
     for left in range(iterations, -1, -1):
         fitted = materialize(_fit(points, reads, keys), "lowess-fits", made)
         if left:
-            points = _with_trust(fitted, keys, made)
+            points = _with_trust(fitted, keys)
     # tied points share their fit
     knots = materialize(fitted.groupBy(*keys, F.col("_x").alias("kx")).agg(F.min("_fit").alias("ky")), "lowess-knots")
     for path in made:
@@ -164,13 +164,11 @@ def _sums_by_moments(whole: pd.DataFrame, block: int, x: np.ndarray, reach: np.n
     return np.stack([weighted(ones, 0), weighted(ones, 1), weighted(ones, 2), weighted(ys, 0), weighted(ys, 1), counts])
 
 
-def _with_trust(fitted: DataFrame, keys: list[str], made: list[str]) -> DataFrame:
+def _with_trust(fitted: DataFrame, keys: list[str]) -> DataFrame:
     """Set ``_trust``, the bisquare weight of the residual over six median absolute residuals of the key."""
     missed = fitted.withColumn("_miss", F.abs(F.col("_y") - F.col("_fit"))).drop("_fit")
-    missed = numbered(missed, keys, ["_miss"], "_place", "_n", made)
-    halves = F.col("_place").isin(F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2))
-    medians = missed.where(halves).groupBy(*keys).agg(F.avg("_miss").alias("_median"))
+    medians = exact_quantiles(missed, keys, "_miss", [0.5], "_q").select(*keys, F.col("_q")[0].alias("_median"))
     scaled = F.col("_miss") / (6 * F.col("_median"))
     trust = (F.when(F.col("_median") > 0, F.when(scaled < 1, F.pow(1 - scaled * scaled, 2)).otherwise(0.0))
              .otherwise((F.col("_miss") == 0).cast("double")))
-    return missed.join(medians, keys).withColumn("_trust", trust).drop("_miss", "_median", "_place", "_n")
+    return missed.join(medians, keys).withColumn("_trust", trust).drop("_miss", "_median")

@@ -72,17 +72,32 @@ def numbered(df: DataFrame, by: list[str], order: list[str | Column], out: str,
             .withColumn(out, F.col(out) + F.col("_start")).drop("_range", "_start"))
 
 
+def _bucket(v: Column) -> Column:
+    """An integer that never falls as ``v`` rises, and differs for values 0.1 % apart; NaN is largest."""
+    size = F.floor(F.least((F.log2(F.abs(v)) + 1100) * 1024, F.lit(4e6)))
+    return F.when(F.isnan(v), F.lit(1 << 40)).when(v == 0, F.lit(0)).when(v > 0, size).otherwise(-size).cast("long")
+
+
 def exact_quantiles(df: DataFrame, by: list[str], value: str, shares: list[float], out: str) -> DataFrame:
     """(by..., ``out``): the quantiles of the non-null values of each group, interpolated linearly, as an array.
 
-    Rows with a null in ``by`` are left out.
+    Values are first counted in narrow buckets.  Only the buckets that hold a
+    wanted position are then looked at value by value, so no task gets a whole
+    group.  ``df`` is read twice.  Rows with a null in ``by`` are left out.
     """
-    rows = numbered(df.select(*by, F.col(value).cast("double").alias("_v")).where("_v is not null"), by, ["_v"], "_i", "_n")
+    values = df.select(*by, F.col(value).cast("double").alias("_v")).dropna(subset=by).where("_v is not null").withColumn("_b", _bucket(F.col("_v")))
+    group, earlier = Window.partitionBy(*by), Window.partitionBy(*by).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = values.groupBy(*by, "_b").agg(F.count("*").alias("_size")).select(
+        *by, "_b", "_size", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"), F.sum("_size").over(group).alias("_n"))
+    places = [(F.col("_n") - 1) * F.lit(share) for share in shares]
+    ends = F.array(*[end(place) for place in places for end in (F.floor, F.ceil)])
+    wanted = buckets.where(F.exists(ends, lambda i: (i >= F.col("_start")) & (i < F.col("_start") + F.col("_size"))))
+    inside = Window.partitionBy(*by, "_b").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    near = values.join(wanted, [*by, "_b"]).groupBy(*by, "_b", "_start", "_n", "_v").agg(F.count("*").alias("_same"))
+    near = near.withColumn("_end", F.col("_start") + F.sum("_same").over(inside))
     found = []
-    for share in shares:
-        place = (F.col("_n") - 1) * F.lit(share)
-        low = F.max(F.when(F.col("_i") == F.floor(place), F.col("_v")))
-        high = F.max(F.when(F.col("_i") == F.ceil(place), F.col("_v")))
+    for place in places:
+        low, high = (F.max(F.when((i >= F.col("_end") - F.col("_same")) & (i < F.col("_end")), F.col("_v"))) for i in (F.floor(place), F.ceil(place)))
         part = F.max(place - F.floor(place))
-        found.append(low * (1 - part) + high * part)
-    return rows.groupBy(*by).agg(F.array(*found).alias(out))
+        found.append(F.when(part == 0, low).otherwise(low * (1 - part) + high * part))
+    return near.groupBy(*by).agg(F.array(*found).alias(out))

@@ -94,3 +94,19 @@ def test_quantiles_interpolate_between_values(spark):
     df = spark.createDataFrame([("a", float(v)) for v in (5, 1, 4, 2)] + [("a", None), ("b", 7.0), ("c", None)], "g string, v double")
     got = {r.g: r.q for r in exact_quantiles(df, ["g"], "v", [0.0, 0.2, 0.5, 1.0], "q").collect()}
     assert got == {"a": pytest.approx([1.0, 1.6, 3.0, 5.0]), "b": [7.0] * 4}
+
+
+def test_exact_quantiles_of_odd_values(spark):
+    # Made-up values of very different sizes, with ties, nulls and infinities.
+    import numpy as np
+    from draftlens.operators.ranking import exact_quantiles
+    draw = np.random.default_rng(5)
+    groups = {"a": [*(draw.normal(size=501) * 10.0 ** draw.integers(-9, 9, 501)), None, 0.0, -0.0], "b": [3.0] * 7 + [None], "c": [1.5], "d": [-2.0, 4.0],
+              "e": [float("inf"), float("-inf"), 1.0, 5e-324], "f": [None]}
+    rows = [(g, v if v is None else float(v)) for g, values in groups.items() for v in values] + [(None, 1.0)]
+    shares = [0.0, 0.2, 0.5, 0.81, 1.0]
+    found = {r["g"]: r["q"] for r in exact_quantiles(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", shares, "q").collect()}
+    assert found.keys() == {"a", "b", "c", "d", "e"}
+    for g in "abcd":
+        assert np.allclose(found[g], np.quantile([v for v in groups[g] if v is not None], shares), rtol=1e-12, atol=0)
+    assert found["e"][0] == float("-inf") and found["e"][-1] == float("inf")
