@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from draftlens.plans import (board, college, depth, expected, features, labels, linkage, model_tables,
-                             models, probs, results, roster, serving, snaps, weekly)
+                             models, plays, probs, reconcile, results, roster, serving, snaps, weekly)
 from draftlens.sources.board_lines import ingest_board_files
+from draftlens.sources.college_records import ingest_college_records
+from draftlens.sources.season_sheets import ingest_season_sheets
 from draftlens.sources.tables import Tables
 from draftlens.sources.writers import write_parquet
 
@@ -36,6 +38,9 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, registry: str |
 
     ingest_board_files(t.adp_lines, f"{out_dir}/board_files")
     written.append(("board_files", f"{out_dir}/board_files/board"))
+    written.extend(ingest_season_sheets(t.season_sheets, f"{out_dir}/season_sheets").items())
+    written.extend(ingest_college_records(t.college_records, f"{out_dir}/college_records").items())
+    save("play_value_season", plays.play_value_season(t.plays), ["season"])
     board_clean = save("board_clean", board.adp_clean_rank(t.adp_rankings), ["year"])
     save("board_master", board_clean)
     save("board_profile", board.board_profile(board_clean))
@@ -47,11 +52,11 @@ def run_batch(spark: SparkSession, data_dir: str, out_dir: str, registry: str |
     save("roster", roster.roster_ingest(t.players))
     for kind, df in roster.tracking_by_kind(t.tracking_stats).items():
         save(f"tracking_{kind}", df)
-    clean_rows, quarantined = weekly.validate_rows(t.weekly_stats)
-    save("weekly_quarantine", quarantined)
-    state = save("weekly_current", weekly.current_state(clean_rows), ["season"])
+    save("weekly_quarantine", weekly.validate_rows(t.weekly_stats)[1])
+    state = save("weekly_current", weekly.current_state(t.weekly_stats), ["season"])  # of all rows, as every job reads it
     lines = save("season_lines", weekly.season_rollup(state), ["season"])
     merged = weekly.roster_season_merge(lines, t.players)
+    save("season_totals_reconciled", reconcile.season_totals_reconcile(t.season_results, merged))
     season_features = save("season_features", weekly.roster_season_features(lines, t.players))
     for name, fn in (("passing_master", roster.passing_master), ("rushing_master", roster.rushing_master),
                      ("receiving_master", roster.receiving_master)):

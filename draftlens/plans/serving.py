@@ -77,7 +77,7 @@ def load_serving_tables(spark: SparkSession, predictions: DataFrame, history: Da
         spark.catalog.createTable(name, path=path, source="parquet")
     for sql in (V_PREDICTIONS_SQL, V_HISTORY_SQL, V_ADP_SQL):
         spark.sql(sql)
-    return spark.table("v_adp")
+    return served_view(spark, "v_adp")
 
 
 def require_views(spark: SparkSession, names: list[str] = VIEW_NAMES) -> None:
@@ -87,6 +87,12 @@ def require_views(spark: SparkSession, names: list[str] = VIEW_NAMES) -> None:
         raise RuntimeError(f"serving views not loaded: {', '.join(missing)}")
 
 
+def served_view(spark: SparkSession, name: str) -> DataFrame:
+    """One of the served views, once all of them are loaded."""
+    require_views(spark)
+    return spark.table(name)
+
+
 # ---- questions ---------------------------------------------------------------------------
 
 def _position(df: DataFrame, position: str | None) -> DataFrame:
