@@ -10,9 +10,13 @@ into one column per stat and recency (``<stat>_cyr<k>``, k = 1 latest).
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from draftlens.operators.schema import resolve_column
 from draftlens.operators.selection import best_row
 from draftlens.plans.college import WIDE_STATS, college_prior_seasons
 from draftlens.plans.labels import GAP, with_threshold_label
@@ -74,10 +78,18 @@ def college_columns(players: DataFrame, college_wide: DataFrame, keep: int = 4)
 
 
 def rookie_model_table(season_features: DataFrame, players: DataFrame, college_wide: DataFrame,
-                       keep: int = 4) -> DataFrame:
-    """Rookie-season lines with prior college seasons as ``<stat>_cyr<k>`` columns."""
+                       keep: int = 4, positions: tuple[str, ...] = tuple(TRACKING_KIND)) -> DataFrame:
+    """Rookie-season lines with prior college seasons as ``<stat>_cyr<k>`` columns.
+
+    Keeps players whose position names one of ``positions``, in any case, as
+    in ``wr/te``; the position is read from the first column that has one.
+    """
     renamed = college_columns(players, college_wide, keep)
-    rookies = season_features.where(F.col("rookie") == 1)
+    column = resolve_column(season_features, ["position_group", "position", "pos"])
+    if column is None:
+        raise ValueError("season features have no position column")
+    plays_there = reduce(or_, [F.upper(column).contains(p) for p in positions])
+    rookies = season_features.where((F.col("rookie") == 1) & plays_there)
     return rookies.join(renamed, rookies["player_id"] == renamed["gsis_id"], "left").drop("gsis_id")
 
 

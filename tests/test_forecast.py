@@ -86,3 +86,13 @@ def test_rookie_rows(spark):
     found = rookie_board_rows(expected, players, college).collect()
     assert sorted((r.merge_year, r.gsis_id, r.label or "", r.passing_YDS_cyr1 or 0, r.draft_number) for r in found) == [
         (2020, "1", "over", 1.0, 7), (2020, "2", "over", 1.0, 7), (2025, "4", "", 0, 7)]
+
+
+def test_rookie_table_keeps_wanted_positions(spark):
+    from draftlens.plans.model_tables import COLLEGE_STATS, rookie_model_table
+    lines = spark.createDataFrame([("1", "wr/te", 1), ("2", "K", 1), ("3", "QB", 0), ("4", None, 1), ("5", "qb", 1)], "player_id string, Position string, rookie int")
+    players = spark.createDataFrame([("1", "Ann Lee", None, None, None, None, 2020, None, None, None, None, None)], SCHEMAS["players"])
+    seasons = spark.createDataFrame([(9, "ann lee", "WR", year) for year in range(2013, 2021)], "player_id long, player string, position string, season int")
+    found = {r.player_id: r for r in rookie_model_table(lines, players, seasons.selectExpr("*", *[f"double(season) as {c}" for c in COLLEGE_STATS])).collect()}
+    assert found.keys() == {"1", "5"}
+    assert [found["1"][f"passing_YDS_cyr{k}"] for k in (1, 2, 3, 4)] == [2019.0, 2018.0, 2017.0, 2016.0] and found["5"].passing_YDS_cyr1 is None
