@@ -16,10 +16,18 @@ def block_pairs(members: DataFrame, cell: list[str], key: str, rows: int, weight
     every pair that holds their common block; the pair (i, i) exists for
     each block.  So no task holds a whole cell, however large it is.
     """
-    sizes = members.groupBy(*cell).agg(
-        F.ceil(F.greatest(F.count("*") / rows, F.sum(weight) / most)).cast("int").alias("n_blocks"))
+    return deal_blocks(members.join(members.groupBy(*cell).agg(blocks_for(rows, weight, most)), cell), key)
+
+
+def blocks_for(rows: int, weight: Column, most: int) -> Column:
+    """The aggregate ``n_blocks`` of a cell: blocks of about ``rows`` rows and a total ``weight`` of about ``most``."""
+    return F.ceil(F.greatest(F.count("*") / rows, F.sum(weight) / most)).cast("int").alias("n_blocks")
+
+
+def deal_blocks(members: DataFrame, key: str) -> DataFrame:
+    """:func:`block_pairs` for members that carry the ``n_blocks`` of their cell."""
     own = F.pmod(F.xxhash64(key), F.greatest("n_blocks", F.lit(1))).cast("int")
-    return (members.join(sizes, cell).withColumn("own", own)
+    return (members.withColumn("own", own)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("n_blocks", F.lit(1)) - 1)))
             .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
             .drop("n_blocks", "other"))

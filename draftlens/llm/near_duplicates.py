@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from draftlens.llm.blocks import block_pairs, smallest_reachable
+from draftlens.llm.blocks import blocks_for, deal_blocks, smallest_reachable
 from draftlens.llm.graph import connected_components
-from draftlens.llm.joins import pick_rows
+from draftlens.llm.joins import join_groups, pick_rows
 from draftlens.llm.words import as_bytes, mix, shingle_set, slices, split_words
 from draftlens.session import materialize
 
@@ -168,16 +168,24 @@ def _confirmed(stars: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _between_arms(stars: DataFrame, sets: DataFrame, links: DataFrame, percent: int) -> DataFrame:
-    """Links between arms of one centre that the confirmed edges leave in different components."""
+    """Links between arms of one centre that the confirmed edges leave in different components.
+
+    A centre may have a large share of all arms, so its arms are never
+    brought together: they learn their number of blocks from the centre's
+    totals and go straight to their pairs of blocks.
+    """
     found = connected_components(links)
-    arms = stars.join(found, stars["arm"] == found["node"], "left").select(
-        "centre", F.col("arm").alias("doc_id"), F.coalesce("component", "arm").alias("component"))
-    open_centres = (arms.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where("low < high").select("centre"))
-    members = arms.join(open_centres, "centre", "left_semi").select("centre", "doc_id")
-    sized = members.join(sets.select("doc_id", F.size("shingles").alias("weight")), "doc_id")
-    dealt = block_pairs(sized, ["centre"], "doc_id", BLOCK_ROWS, F.col("weight"), BLOCK_SHINGLES)
-    return (dealt.select("centre", "i", "j", "doc_id").join(sets, "doc_id")
+    weights = sets.select("doc_id", F.size("shingles").alias("weight"))
+    arms = materialize(
+        stars.join(found, stars["arm"] == found["node"], "left")
+        .select("centre", F.col("arm").alias("doc_id"), F.coalesce("component", "arm").alias("component"))
+        .join(weights, "doc_id"), "arms")
+    open_centres = materialize(
+        arms.groupBy("centre").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_arms"),
+                                   blocks_for(BLOCK_ROWS, F.col("weight"), BLOCK_SHINGLES))
+        .where("low < high").select("centre", "n_arms", "n_blocks"), "open-centres")
+    members = join_groups(arms.select("centre", "doc_id"), open_centres, ["centre"], "n_arms", arms.count())
+    return (deal_blocks(members, "doc_id").select("centre", "i", "j", "doc_id").join(sets, "doc_id")
             .groupBy("centre", "i", "j").applyInArrow(_link_arms(percent), "a long, b long"))
 
 
