@@ -18,11 +18,14 @@ from draftlens.session import materialize
 def binned_knots(pairs: DataFrame, keys: list[str], x: str, y: str, bins: int = 12) -> DataFrame:
     """Equal-frequency bins of the pairs ordered by (x, y); knot = (median x, mean y).
 
-    Knots with equal x are merged (y averaged).
+    Knots with equal x are merged (y averaged).  The rows' positions, which
+    give the bins, also tell the middle rows, so no task holds a whole bin.
+    ``x`` has no nulls.
     """
     df = pairs.select(*keys, F.col(x).alias("_x"), F.col(y).alias("_y"))
-    df = equal_frequency_bins(df, keys, [F.col("_x"), F.col("_y")], bins, "_bin")
-    per_bin = df.groupBy(*keys, "_bin").agg(F.median("_x").alias("kx"), F.avg("_y").alias("_ky"))
+    df = equal_frequency_bins(df, keys, [F.col("_x"), F.col("_y")], bins, "_bin", middle="_middle")
+    median = F.sum(F.when(F.col("_middle") > 0, F.col("_middle") * F.col("_x")))
+    per_bin = df.groupBy(*keys, "_bin").agg(median.alias("kx"), F.avg("_y").alias("_ky"))
     return per_bin.groupBy(*keys, "kx").agg(F.avg("_ky").alias("ky"))
 
 

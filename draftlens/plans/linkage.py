@@ -85,17 +85,25 @@ def year_over_year(board: DataFrame) -> DataFrame:
 
 
 def equal_frequency_bins(df: DataFrame, by: list[str], order: list, bins: int, out: str,
-                         count_col: str = "_n") -> DataFrame:
+                         count_col: str = "_n", middle: str | None = None) -> DataFrame:
     """Quantile bins 1..q (q = min(bins, n)) from the 0-based position i within ``by``.
 
     bin = max(1, ceil(i q / (n-1))) in integer arithmetic, so float
-    edges cannot move a row; sizes differ by at most one.
+    edges cannot move a row; sizes differ by at most one.  ``middle`` names a
+    column for the share that a row has in the middle of its bin: 1 for the
+    middle row, 0.5 for each of two, else 0.
     """
     df = numbered(df.withColumn("_group", F.struct(*by)), ["_group"], order, "_i", count_col).drop("_group")
     n = F.col(count_col)
     q = F.least(F.lit(bins).cast("long"), n)
     ceil_div = F.when(n <= 1, F.lit(1)).otherwise(F.floor((F.col("_i") * q + n - 2) / (n - 1)))
-    return df.withColumn(out, F.greatest(F.lit(1), ceil_div).cast("int")).drop("_i")
+    df = df.withColumn(out, F.greatest(F.lit(1), ceil_div).cast("int"))
+    if middle:
+        last = F.floor(F.col(out) * (n - 1) / q)
+        first = F.when(F.col(out) == 1, 0).otherwise(F.floor((F.col(out) - 1) * (n - 1) / q) + 1)
+        away = F.abs(2 * F.col("_i") - first - last)
+        df = df.withColumn(middle, F.when(away == 0, 1.0).when(away == 1, 0.5).otherwise(0.0))
+    return df.drop("_i")
 
 
 def adp_tiers(board: DataFrame, tiers: int = 12) -> DataFrame:

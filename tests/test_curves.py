@@ -69,6 +69,18 @@ def test_binned_knots_and_interpolation(spark):
     assert got[got.q.isna()].e.isna().all() and got[got.g == "b"].e.isna().all()
 
 
+def test_knots_lie_at_the_medians_of_bins_of_any_size(spark):
+    sizes = [1, 2, 3, 11, 12, 13, 14, 25, 40, 100]
+    rows = [(n, round(1.7 * ((i * 7) % n), 1), float(i)) for n in sizes for i in range(n)]
+    found = binned_knots(spark.createDataFrame(rows, "g int, x double, y double"), ["g"], "x", "y").toPandas()
+    for n in sizes:
+        x = sorted(r[1] for r in rows if r[0] == n)
+        q = min(12, n)
+        bins = [max(1, -(-i * q // (n - 1))) if n > 1 else 1 for i in range(n)]
+        medians = pd.Series(x).groupby(bins).median()
+        assert np.allclose(np.sort(found[found.g == n].kx), sorted(set(medians)), atol=1e-12)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_leak_safe_lowess_history_matches_direct_fits(spark, data_root, folder):
     from draftlens import jobs
