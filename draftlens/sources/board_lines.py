@@ -37,13 +37,15 @@ def parse_board_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
     """Return (board, quarantine, per-file counts).
 
     Further columns of ``lines``, such as the encoding of its file, stay in the board.
+    ``file_path``, if there is one, tells files of one name in different folders apart.
     """
+    file = [c for c in ("file_name", "file_path") if c in lines.columns]
     more = [c for c in lines.columns if c not in ("file_name", "line_no", "line")]
     headers = (lines.where(F.col("line_no") == 1)
-               .select("file_name",
+               .select(*file,
                        F.transform(_fields(F.col("line")), lambda f: F.lower(F.trim(f))).alias("_hdr")))
     data = lines.where(F.col("line_no") > 1).withColumn("_f", _fields(F.col("line")))
-    data = data.join(headers, "file_name", "left")
+    data = data.join(headers, file, "left")
     n_fields = F.size("_f")
     n_header = F.size("_hdr")
     all_empty = F.forall("_f", lambda f: f.isNull())
@@ -64,9 +66,9 @@ def parse_board_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
         *[to_number(field(c)).alias(c) for c in SITE_COLUMNS],
         to_number(field("avg")).alias("avg"), *more)
     quarantine = (data.where(F.col("_status") == "over_long")
-                  .select("file_name", "line_no", "line", n_fields.alias("n_fields"),
+                  .select(*file, "line_no", "line", n_fields.alias("n_fields"),
                           n_header.alias("n_header")))
-    counts = (data.groupBy("file_name")
+    counts = (data.groupBy(*file)
               .agg(F.count_if(F.col("_status") == "kept").alias("kept"),
                    F.count_if(F.col("_status") == "over_long").alias("dropped_over_long"),
                    F.count_if(F.col("_status") == "empty").alias("dropped_empty")))

@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 
 def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Text files as (file_name, line_no, line, encoding), the input of ``parse_board_lines``.
+    """Text files as (file_name, file_path, line_no, line, encoding), the input of ``parse_board_lines``.
 
     Lines count from 1 in each file.  A first pass finds the files whose bytes
     are all valid UTF-8; every other file is read as Latin-1 as a whole, so a
     line that happens to be valid UTF-8 is read like its neighbours.
     """
     raw = spark.read.text(paths).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"), "value")
-    files = raw.groupBy("_path").agg(F.when(F.bool_and(F.is_valid_utf8("value")), "utf-8").otherwise("latin-1").alias("encoding"))
+    files = raw.groupBy("file_path").agg(F.when(F.bool_and(F.is_valid_utf8("value")), "utf-8").otherwise("latin-1").alias("encoding"))
     line = F.when(F.col("encoding") == "utf-8", F.col("value")).otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
-    place = F.row_number().over(Window.partitionBy("_path").orderBy("_block", "_id"))
-    return raw.withColumn("line_no", place).join(files, "_path").select("file_name", "line_no", line.alias("line"), "encoding")
+    place = F.row_number().over(Window.partitionBy("file_path").orderBy("_block", "_id"))
+    return raw.withColumn("line_no", place).join(files, "file_path").select("file_name", "file_path", "line_no", line.alias("line"), "encoding")

@@ -33,3 +33,15 @@ def test_encoding_is_decided_for_whole_files(spark, tmp_out):
     found = load_board_folder(spark, tmp_out).collect()
     assert sorted((r.file_name, r.encoding, r.year, r.player, r.avg) for r in found) == [
         ("a_2019.csv", "latin-1", 2019, "Ann Lée", 2.5), ("a_2019.csv", "latin-1", 2019, "Bo Ã©", None), ("b_2020.csv", "utf-8", 2020, "Bo é", 5.0)]
+
+
+def test_files_of_one_name_keep_their_own_headers(spark, tmp_out):
+    # Made-up board files for the test: two leagues name their boards alike.
+    for league, text in {"home": "Rank,Player,CBS,AVG\n1,Ann Lee,3,2.5\n", "work": "Rank,Player,AVG\n1,Bo Ray,4\n2,Di Fox,5,6\n"}.items():
+        os.mkdir(os.path.join(tmp_out, league))
+        with open(os.path.join(tmp_out, league, "board_2020.csv"), "w") as fh:
+            fh.write(text)
+    board, quarantine, counts = parse_board_lines(read_lines(spark, [os.path.join(tmp_out, league) for league in ("home", "work")]))
+    assert sorted((r.player, r.cbs, r.avg) for r in board.collect()) == [("Ann Lee", 3.0, 2.5), ("Bo Ray", None, 4.0)]
+    assert [(r.file_path.split("/")[-2], r.line) for r in quarantine.collect()] == [("work", "2,Di Fox,5,6")]
+    assert sorted((r.file_path.split("/")[-2], r.kept, r.dropped_over_long) for r in counts.collect()) == [("home", 1, 0), ("work", 1, 1)]
