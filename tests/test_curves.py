@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 
 from draftlens.operators.curves import binned_knots, interpolate
-from draftlens.operators.lowess import lowess_knots
+from draftlens.operators.lowess import X_MOMENTS, Y_MOMENTS, _Parts, lowess_knots
 from lowess_reference import interpolate as np_interp
 from lowess_reference import lowess as np_lowess
 
@@ -34,6 +34,32 @@ def test_lowess_matches_direct_version_with_ties_and_outliers(spark, block):
     assert np.max(np.abs(m.ky - m.ref)) < 1e-9
 
 
+@pytest.mark.parametrize("block", [300, 4096])
+def test_lowess_of_many_points_with_gaps_and_skew(spark, block):
+    rng = np.random.default_rng(11)
+    x = np.round(np.concatenate([np.exp(rng.normal(3, 1.5, 900)), rng.uniform(9000, 9010, 600)]), 1)
+    y = 20 - 0.002 * x + rng.normal(0, 1.5, len(x))
+    knots = lowess_knots(_pairs(spark, {"g": "a", "x": x, "y": y}), ["g"], "x", "y", block=block).toPandas()
+    ref = pd.DataFrame(dict(zip(("kx", "ref"), np_lowess(x, y)))).drop_duplicates("kx")
+    m = knots.merge(ref, on="kx")
+    assert len(m) == len(ref) == len(knots)
+    assert np.max(np.abs(m.ky - m.ref)) < 1e-8
+
+
+def test_neighbouring_parts_are_summed_up_once_for_all_points():
+    rng = np.random.default_rng(5)
+    x, y = np.sort(rng.uniform(0, 50, 1000)), rng.normal(size=1000)
+    rows = pd.DataFrame({"_whole": [False], "_size": [1000], "_i": [np.arange(1000)], "_x": [x], "_y": [y], "_trust": [np.full(1000, 0.5)],
+                         "_first": [0], "_middle": [25.0], "_half": [25.0], "_moments": [None]})
+    parts = _Parts(rows)
+    found = parts.merged(2, 9)
+    at = parts.points(2, 9)
+    z = (x[at] - found[-2]) / found[-1]
+    assert len(at) == 7 * 64 and np.isclose(np.abs(z).max(), 1)
+    assert np.allclose(found[:X_MOMENTS], [(0.5 * z ** p).sum() for p in range(X_MOMENTS)])
+    assert np.allclose(found[X_MOMENTS:X_MOMENTS + Y_MOMENTS], [(0.5 * y[at] * z ** p).sum() for p in range(Y_MOMENTS)])
+
+
 def test_lowess_keys_are_independent(spark):
     rng = np.random.default_rng(3)
     rows = []
