@@ -8,7 +8,9 @@ import os
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from draftlens.operators import lowess
 from draftlens.operators.curves import binned_knots, interpolate
 from draftlens.operators.lowess import X_MOMENTS, Y_MOMENTS, _Parts, lowess_knots
 from lowess_reference import interpolate as np_interp
@@ -142,3 +144,10 @@ def test_history_is_leak_safe(spark, data_root):
     altered = expected.expected_binned_history(altered_link).where("year <= 2019")
     diff = base.exceptAll(altered).count() + altered.exceptAll(base).count()
     assert diff == 0
+
+
+def test_rounds_of_a_fit_keep_a_row_for_each_block(spark):
+    pairs = spark.range(200).select(F.lit("a").alias("key"), (F.col("id") * 1.0).alias("_x"), (F.col("id") % 7 * 1.0).alias("_y"))
+    points = lowess._with_runs(pairs, ["key"], 0.3, 50, [])
+    fitted = lowess._fit(lowess._in_blocks(points, ["key"]), lowess._blocks_to_read(points, ["key"]), ["key"]).collect()
+    assert sorted((r["_block"], len(r["_fit"])) for r in fitted) == [(0, 50), (1, 50), (2, 50), (3, 50)]
