@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from draftlens import jobs
 from draftlens.operators import lowess
 from draftlens.operators.curves import binned_knots, interpolate
 from draftlens.operators.lowess import X_MOMENTS, Y_MOMENTS, _Parts, lowess_knots
@@ -151,3 +152,8 @@ def test_rounds_of_a_fit_keep_a_row_for_each_block(spark):
     points = lowess._with_runs(pairs, ["key"], 0.3, 50, [])
     fitted = lowess._fit(lowess._in_blocks(points, ["key"]), lowess._blocks_to_read(points, ["key"]), ["key"]).collect()
     assert sorted((r["_block"], len(r["_fit"])) for r in fitted) == [(0, 50), (1, 50), (2, 50), (3, 50)]
+
+
+def test_rankings_and_link_are_not_worked_out_again_for_each_reader(spark, data_root):
+    read = jobs.linked(spark, f"{data_root}/sf0.001").inputFiles()
+    assert read and all("/link-" in path for path in read)
