@@ -157,3 +157,23 @@ def test_rounds_of_a_fit_keep_a_row_for_each_block(spark):
 def test_rankings_and_link_are_not_worked_out_again_for_each_reader(spark, data_root):
     read = jobs.linked(spark, f"{data_root}/sf0.001").inputFiles()
     assert read and all("/link-" in path for path in read)
+
+
+def test_runs_of_neighbours_are_found_for_whole_blocks(spark):
+    x = sorted([*[5.0] * 30, *[float(i * i % 97) for i in range(170)]])  # tied points fill more than one block
+    pairs = spark.createDataFrame([("a", v, float(i * 7 % 11)) for i, v in enumerate(x)], "key string, _x double, _y double")
+    blocks = sorted(lowess._with_runs(pairs, ["key"], 0.3, 20, []).collect(), key=lambda r: r["_block"])
+    assert [len(r["_x"]) for r in blocks] == [20] * 10
+    k, least = 60, pairs.toPandas().groupby("_x")["_y"].min()
+    left = [next(i for i in range(200 - k + 1) if i == 200 - k or x[i] + x[i + k] >= 2 * v) for v in x]
+    assert [i for r in blocks for i in r["_left"]] == left
+    assert [v for r in blocks for v in r["_reach"]] == [max(v - x[i], x[i + k - 1] - v) for v, i in zip(x, left)]
+    assert [v for r in blocks for v in r["_tie_y"]] == [least[v] for v in x]
+
+
+def test_only_curves_that_are_asked_for_are_fitted(spark):
+    from draftlens.plans import expected
+    rows = [("QB", year, float(i), 10.0 + i % 5 if year < 2022 else None) for year in (2020, 2021, 2022) for i in range(30)]
+    board = spark.createDataFrame(rows, "pos_group string, year int, avg_num double, ppr_pg double")
+    pairs = expected.history_training_pairs(board, board.where(expected.has_gap()))
+    assert [tuple(r) for r in pairs.groupBy("year").count().collect()] == [(2021, 30)]
