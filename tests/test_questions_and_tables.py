@@ -99,3 +99,10 @@ def test_veteran_table_leaves_rookie_seasons_out(spark):
                                   "player string, season int, position string, offense_snaps double, offense_snap_percentage double")
     rows = model_tables.veteran_model_table(labelled, season, tracking, snaps).collect()
     assert [(r.player_fixed, r.stats_season, r.games, r.prev_snap_share) for r in rows] == [("Ann Lee", 2020, 3.0, 0.8)]
+
+
+def test_draft_points_hold_only_what_curves_and_their_tables_read(spark):
+    link = spark.createDataFrame([(2020, "ann lee", "Ann Lee", "WR", 3.5, 7, 10, 150.0)],
+                                 "year int, player_clean string, player_fixed string, pos_group string, avg_num double, adp_rank long, games_g int, fantasy_ppr double")
+    assert expected.draft_points(link).first().asDict() == {
+        "year": 2020, "player_clean": "ann lee", "player_fixed": "Ann Lee", "pos_group": "WR", "avg_num": 3.5, "ppr_pg": 15.0}
