@@ -101,6 +101,36 @@ def test_veteran_table_leaves_rookie_seasons_out(spark):
     assert [(r.player_fixed, r.stats_season, r.games, r.prev_snap_share) for r in rows] == [("Ann Lee", 2020, 3.0, 0.8)]
 
 
+@pytest.fixture
+def fitted(spark, monkeypatch):
+    """Link four boards of 30 quarterbacks and 30 receivers, the last without results, and note the curves fitted in a test.
+
+    The mean at each draft place stands in for the smoothed curve, which takes longer.
+    """
+    from draftlens import jobs
+    rows = [(year, f"{pos.lower()} a{i}", f"{pos} A{i}", pos, float(i), 16, 300.0 - 4 * i + (7 * i + year) % 11 if year < 2021 else None)
+            for year in range(2018, 2022) for pos in ("QB", "WR") for i in range(30)]
+    link = spark.createDataFrame(rows, "year int, player_clean string, player_fixed string, pos_group string, avg_num double, games_g int, fantasy_ppr double")
+    found = []
+
+    def means(pairs, keys, x, y, **_):
+        found.append({tuple(r) for r in pairs.select(*keys).distinct().collect()})
+        return pairs.groupBy(*keys, F.col(x).alias("kx")).agg(F.avg(y).alias("ky"))
+
+    monkeypatch.setattr(expected, "lowess_knots", means)
+    monkeypatch.setattr(jobs, "linked", lambda *_: link)
+    monkeypatch.setattr(jobs, "predictions", lambda *_: spark.createDataFrame(
+        [("QB A1", "ABC", "QB", 2025.0, 9.5, 0.1, 0.2, 0.7)], ["player_fixed", "team_name", "position", "merge_year", "avg_adp", *serving.PROB_COLS]))
+    return found
+
+
+def test_a_players_series_needs_only_the_curves_of_its_rows(spark, fitted):
+    from draftlens import jobs
+    found = jobs.adp_series_feed(spark, "", "QB A1").collect()
+    assert fitted == [{("QB", 2019), ("QB", 2020)}]
+    assert [tuple(r) for r in found] == [(2019, 1.0, 1), (2020, 1.0, 1), (2025, 9.5, 1)]
+
+
 def test_draft_points_hold_only_what_curves_and_their_tables_read(spark):
     link = spark.createDataFrame([(2020, "ann lee", "Ann Lee", "WR", 3.5, 7, 10, 150.0)],
                                  "year int, player_clean string, player_fixed string, pos_group string, avg_num double, adp_rank long, games_g int, fantasy_ppr double")
