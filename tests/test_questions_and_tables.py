@@ -124,6 +124,13 @@ def fitted(spark, monkeypatch):
     return found
 
 
+def test_a_players_year_needs_only_that_years_curves(spark, fitted):
+    from draftlens import jobs
+    found = jobs.player_lookup(spark, "", "WR A2", 2020).collect()
+    assert fitted == [{("QB", 2020), ("WR", 2020)}]
+    assert found == serving.player_lookup(*jobs.views(spark, ""), "WR A2", 2020).collect() and found[0].player == "WR A2"
+
+
 def test_a_players_series_needs_only_the_curves_of_its_rows(spark, fitted):
     from draftlens import jobs
     found = jobs.adp_series_feed(spark, "", "QB A1").collect()
