@@ -124,6 +124,13 @@ def fitted(spark, monkeypatch):
     return found
 
 
+def test_labels_of_receivers_need_no_other_curves(spark, fitted):
+    from draftlens import jobs
+    found = jobs.label_asymmetric(spark, "").collect()
+    assert fitted == [{("WR", 2019), ("WR", 2020)}]
+    assert sorted(found) == sorted(labels.label_asymmetric(jobs.history(spark, "")).collect()) and len(found) == 60
+
+
 def test_a_players_year_needs_only_that_years_curves(spark, fitted):
     from draftlens import jobs
     found = jobs.player_lookup(spark, "", "WR A2", 2020).collect()
