@@ -145,6 +145,14 @@ def test_a_players_series_needs_only_the_curves_of_its_rows(spark, fitted):
     assert [tuple(r) for r in found] == [(2019, 1.0, 1), (2020, 1.0, 1), (2025, 9.5, 1)]
 
 
+def test_boards_without_results_stay_but_need_no_curve(spark, fitted):
+    from draftlens import jobs
+    found = expected.lowess_where_played(expected.draft_points(jobs.linked(spark, ""))).collect()
+    assert fitted == [{(pos, year) for pos in ("QB", "WR") for year in (2019, 2020)}]
+    assert len(found) == 240
+    assert {r.year for r in found if r.expected_ppr_pg_curr_hist is not None} == {2019, 2020}
+
+
 def test_draft_points_hold_only_what_curves_and_their_tables_read(spark):
     link = spark.createDataFrame([(2020, "ann lee", "Ann Lee", "WR", 3.5, 7, 10, 150.0)],
                                  "year int, player_clean string, player_fixed string, pos_group string, avg_num double, adp_rank long, games_g int, fantasy_ppr double")
