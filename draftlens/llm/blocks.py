op1_embedding_near_dedup: compare every two vectors once

Symptom: Most of the CPU time went to comparing vectors, and it grew much faster than a label's rows.
Evidence: Nearly every vector was copied to every cell of its label, and cells were compared whole: a pair was computed in each cell that both had reached, and two blocks were compared as one square, with four times the products needed. That stage took 16 of about 20 task seconds over 51,282 vectors.
Fix: Of two cells only one takes guests from the other, guests are not compared with guests, and a pair of blocks computes only the products between them.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 287 -> 201 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 16492 -> 848 s, shuffle 3.01 -> 1.95 GB, spill 74.76 -> 0.00 GB, read 1.46 -> 1.39 GB, longest task 513 -> 22 s, peak JVM execution memory of a task 1846 -> 604 MB; with hot keys, at 0.6 GB of input CPU 228 -> 273 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 69 MB.

@@ -7,16 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def block_pairs(members: DataFrame, cell: list[str], key: str, rows: int, weight: Column, most: int) -> DataFrame:
-    """Copy each member to all pairs of blocks (``i`` <= ``j``) of its cell that hold it in block ``own``.
-
-    A cell is dealt by the hash of ``key`` into so many blocks that one has
-    about ``rows`` rows and a total ``weight`` of about ``most``.  Each two
-    members of a cell meet in exactly one pair of different blocks, or in
-    every pair that holds their common block; the pair (i, i) exists for
-    each block.  So no task holds a whole cell, however large it is.
+def block_pairs(members: DataFrame, cell: list[str], key: str, rows: int, weight: Column, most: int, home: str) -> DataFrame:
+    """Copy each member to the pairs of blocks (``i`` <= ``j``) of its cell that hold it in block ``own``.
+
+    Members at ``home`` in the cell, and its guests, are dealt by the hash of
+    ``key`` into blocks of about ``rows`` rows and a total ``weight`` of about
+    ``most``.  Home blocks are paired with all blocks and with themselves, but
+    guests never with guests.  So no task holds a whole cell, however large it is.
     """
-    return deal_blocks(members.join(members.groupBy(*cell).agg(blocks_for(rows, weight, most)), cell), key)
+    at_home, n = F.col(home), F.col("n_blocks")
+    sizes = (members.groupBy(*cell, home).agg(blocks_for(rows, weight, most)).groupBy(*cell)
+             .agg(F.sum(F.when(at_home, n)).alias("homes"), F.coalesce(F.sum(F.when(~at_home, n)), F.lit(0)).alias("guests")))
+    dealt = (members.join(sizes.where("homes > 0"), cell)
+             .withColumn("n_blocks", F.when(at_home, F.col("homes")).otherwise(F.col("guests"))))
+    first = F.when(at_home, F.lit(0)).otherwise(F.col("homes"))
+    met = F.when(at_home, F.col("homes") + F.col("guests")).otherwise(F.col("homes"))
+    return deal_blocks(dealt, key, first, met).drop("homes", "guests")
 
 
 def blocks_for(rows: int, weight: Column, most: int) -> Column:
@@ -24,11 +30,18 @@ def blocks_for(rows: int, weight: Column, most: int) -> Column:
     return F.ceil(F.greatest(F.count("*") / rows, F.sum(weight) / most)).cast("int").alias("n_blocks")
 
 
-def deal_blocks(members: DataFrame, key: str) -> DataFrame:
-    """:func:`block_pairs` for members that carry the ``n_blocks`` of their cell."""
-    own = F.pmod(F.xxhash64(key), F.greatest("n_blocks", F.lit(1))).cast("int")
-    return (members.withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest("n_blocks", F.lit(1)) - 1)))
+def deal_blocks(members: DataFrame, key: str, first: Column | None = None, met: Column | None = None) -> DataFrame:
+    """Copy members, which carry their ``n_blocks``, to all pairs of blocks (``i`` <= ``j``) that hold them in block ``own``.
+
+    By default each two members of a cell meet in exactly one pair of different
+    blocks, or in every pair that holds their common block; the pair (i, i)
+    exists for each block.  ``first`` is the number of a member's first block,
+    if not 0, and ``met`` how many blocks it is paired with, if not ``n_blocks``.
+    """
+    blocks = F.greatest("n_blocks", F.lit(1))
+    own = F.pmod(F.xxhash64(key), blocks)
+    return (members.withColumn("own", (own if first is None else first + own).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), (blocks if met is None else met).cast("int") - 1)))
             .withColumns({"i": F.least("own", "other"), "j": F.greatest("own", "other")})
             .drop("n_blocks", "other"))
 

@@ -1,11 +1,12 @@
 """Exact cosine range join of vectors that share a label.
 
 Unit vectors with cosine >= c are at most sqrt(2 - 2c) apart.  Pivots split
-each large label into cells, one around each pivot.  A vector is copied to
-every other cell whose border is within that distance, which follows from the
-triangle inequality, so all partners of a vector lie in its own cell and the
-cells can be joined independently.  Cells are compared in pairs of bounded
-blocks, so one dense cell is shared among many tasks.
+each large label into cells, one around each pivot.  By the triangle inequality,
+a vector has partners in another cell only if the border is within that distance.
+Of two cells one takes such vectors from the other as guests, so two vectors
+meet exactly once, in the home cell of one of them, and the cells can be joined
+independently.  Cells are compared in pairs of bounded blocks, so one dense cell
+is shared among many tasks.
 """
 
 from __future__ import annotations
@@ -59,7 +60,11 @@ def _pivots(vectors: DataFrame) -> dict[tuple, np.ndarray]:
 
 
 def _cells(vectors: DataFrame, pivots: dict[tuple, np.ndarray], reach: float) -> DataFrame:
-    """Each vector in the cell of its nearest pivot (``home``) and copied to all cells within ``reach``."""
+    """Each vector in the cell of its nearest pivot (``home``) and copied as a guest to cells within ``reach``.
+
+    Of two cells, the one with the larger number takes the guests if the sum of both is even, else the other:
+    each cell then takes them from about half of the others.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,7 +80,9 @@ def _cells(vectors: DataFrame, pivots: dict[tuple, np.ndarray], reach: float) ->
                 home = near.argmax(axis=1)
                 apart = np.sqrt(np.maximum(2 - 2 * centres @ centres.T, 1e-18))[home]
                 border = (near[np.arange(len(here)), home][:, None] - near) / apart
-                row, cell = np.nonzero(border <= reach + 1e-9)
+                to = np.arange(len(centres))
+                takes = (home[:, None] % 2 == to % 2) == (to > home[:, None])
+                row, cell = np.nonzero((border <= reach + 1e-9) & takes | (to == home[:, None]))
                 rows.append(here[row]), cells.append(cell.astype(np.int32)), homes.append(home[row] == cell)
             copied = batch.take(pa.array(np.concatenate(rows)))
             yield pa.RecordBatch.from_arrays([*copied.columns, pa.array(np.concatenate(cells)), pa.array(np.concatenate(homes))],
@@ -86,29 +93,31 @@ def _cells(vectors: DataFrame, pivots: dict[tuple, np.ndarray], reach: float) ->
 
 
 def _compare(cosine: float):
-    """Counts the links of home vectors and joins linked vectors to their smallest id, within a pair of blocks."""
+    """Counts the links of vectors and joins linked vectors to their smallest id, within a pair of blocks."""
 
     def run(table: pa.Table) -> pa.Table:
         ids, copies, own = (table[c].to_numpy() for c in ("vec_id", "copies", "own"))
-        home = table["home"].to_numpy()
-        crossing = table["i"][0].as_py() != table["j"][0].as_py()
+        i, j = table["i"][0].as_py(), table["j"][0].as_py()
         rows = _matrix(table["embedding"])
         rows = rows / np.abs(rows).max(axis=1, keepdims=True)
         norms = np.linalg.norm(rows, axis=1)
         linked, counts = np.zeros((len(ids), len(ids)), bool), np.zeros(len(ids), np.int64)
-        for start in range(0, len(ids), 256):
-            part = slice(start, start + 256)
-            close = rows[part] @ rows.T / (norms[part, None] * norms) >= cosine
-            if crossing:
-                close &= own[part, None] != own
-            linked[part] = close
-            counts[part] = close @ copies
-        if not crossing:
-            counts -= np.where(linked.diagonal(), copies, 0)
-        counts[~home] = 0
-        low = smallest_reachable(linked | linked.T, ids)
-        found = (counts > 0) | (low != ids)
-        return pa.table({"node": ids[found], "n": counts[found], "low": low[found]})
+        first, second = np.flatnonzero(own == i), np.flatnonzero(own == j)
+        others = rows[second]
+        for start in range(0, len(first), 256):
+            a, skip = first[start:start + 256], start if i == j else 0
+            b = second[skip:]
+            close = rows[a] @ others[skip:].T / (norms[a, None] * norms[b]) >= cosine
+            if i == j:
+                close = np.triu(close, 1)  # each pair once, and no vector with itself
+            some = close.any(axis=1)
+            a, close = a[some], close[some]
+            linked[np.ix_(a, b)] = close
+            counts[a] += close @ copies[b]
+            counts[b] += copies[a] @ close
+        found = np.flatnonzero(counts)
+        linked = linked[np.ix_(found, found)]
+        return pa.table({"node": ids[found], "n": counts[found], "low": smallest_reachable(linked | linked.T, ids[found])})
 
     return run
 
@@ -132,7 +141,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
         .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
         .withColumn("dims", F.size("embedding")), "distinct-vectors")
     cells = _cells(distinct, _pivots(distinct), math.sqrt(2 - 2 * cosine))
-    dealt = block_pairs(materialize(cells, "vector-cells"), [*SPACE, "cell"], "vec_id", BLOCK_ROWS, F.col("dims"), 8_000_000)
+    dealt = block_pairs(materialize(cells, "vector-cells"), [*SPACE, "cell"], "vec_id", BLOCK_ROWS, F.col("dims"), 8_000_000, "home")
     links = materialize(dealt.groupBy(*SPACE, "cell", "i", "j")
                         .applyInArrow(_compare(cosine), "node long, n long, low long"), "vector-links")
     counts = links.groupBy("node").agg(F.sum("n").alias("n"))

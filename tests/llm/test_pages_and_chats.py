@@ -34,6 +34,21 @@ def test_vector_links_match_brute_force(spark, monkeypatch, cell, block):
     assert all((found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (0, k, True) for k in [*range(300, 307), 400])
 
 
+def test_vectors_meet_once(spark):
+    # Alike vectors are within reach of all cells, so each has guests; every two vectors still share just one pair of blocks to compare.
+    draw = np.random.default_rng(2)
+    x = 1 + 0.05 * draw.normal(size=(120, 8))
+    frame = spark.createDataFrame([(k, v.tolist(), 0, 8, 1) for k, v in enumerate(x)], "vec_id long, embedding array<float>, label int, dims int, copies long")
+    cells = sv._cells(frame, {(0, 8): sv._unit(x[:5])}, 0.2)
+    assert cells.where("not home").count() == 120 * 2
+    pairs = sv.block_pairs(cells, [*sv.SPACE, "cell"], "vec_id", 10, sv.F.col("dims"), 8_000_000, "home").collect()
+    held = {}
+    for r in pairs:
+        held.setdefault((r["cell"], r["i"], r["j"]), []).append((r["vec_id"], r["own"]))
+    met = [tuple(sorted((a, b))) for (_, i, j), rows in held.items() for a, at in rows for b, to in rows if (at, to) == (i, j) and (i < j or a < b)]
+    assert len(met) == len(set(met)) == 120 * 119 // 2
+
+
 def test_empty_vector_table(spark):
     assert sv.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
