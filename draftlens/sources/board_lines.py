board_folder_load: read and split the board files once for all results

Symptom: Loading a folder read its files twelve times and split every line again for the board, the quarantine and the counts.
Evidence: The plans of the three writes each scanned the text for the data, for the headers and twice for the encodings; only some of these shared a shuffle. Line numbers by row_number() became a limit below the shuffle of the headers, so headers and data could not share it.
Fix: Split lines are written once to the scratch folder, read for the three results and then discarded. Line numbers are a running count, so headers and data share one shuffle of the files.
Effect: at 1 GB of input CPU 1128 -> 892 s, shuffle 2.47 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.76 GB, longest task 46 -> 44 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4671 -> 4013 s, shuffle 14.40 -> 6.86 GB, spill 0.00 -> 0.00 GB, read 22.00 -> 10.13 GB, longest task 120 -> 162 s, peak JVM execution memory of a task 503 -> 638 MB; with hot keys, at 1 GB of input CPU 1086 -> 905 s, shuffle 2.47 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 3.79 -> 1.76 GB, longest task 48 -> 45 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from draftlens.functions import year_from_text
 from draftlens.functions.numeric import to_number
+from draftlens.session import discard, materialize
 from draftlens.sources.writers import write_parquet
 
 # A field is a comma and a quoted run (commas allowed inside) or a run without commas.
@@ -33,9 +34,13 @@ def _fields(line):
     return F.transform(raw, lambda f: F.nullif(F.regexp_replace(f, '"', ""), F.lit("")))
 
 
-def parse_board_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+def parse_board_lines(lines: DataFrame, made: list[str] | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Return (board, quarantine, per-file counts).
 
+    With a list ``made``, the split lines are written to the scratch folder, so that
+    the three results don't each read and split the files again.  The table's
+    path is added to the list: discard it once the results are written.
+
     Further columns of ``lines``, such as the encoding of its file, stay in the board.
     ``file_path``, if there is one, tells files of one name in different folders apart.
     """
@@ -53,6 +58,8 @@ def parse_board_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
                            F.when(n_fields > n_header, F.lit("over_long"))
                            .when(all_empty, F.lit("empty"))
                            .otherwise(F.lit("kept")))
+    if made is not None:
+        data = materialize(data, "split-lines", made)
 
     def field(name):
         idx = F.array_position(F.col("_hdr"), F.lit(name)).cast("int")
@@ -77,7 +84,11 @@ def parse_board_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame
 
 def ingest_board_files(lines: DataFrame, out_dir: str) -> dict:
     """Write the typed board partitioned by year, the quarantine and the per-file counts."""
-    board, quarantine, counts = parse_board_lines(lines)
-    return {"board": write_parquet(board, f"{out_dir}/board", partition_by=["year"]),
-            "quarantine": write_parquet(quarantine, f"{out_dir}/quarantine"),
-            "counts": write_parquet(counts, f"{out_dir}/file_counts")}
+    made: list[str] = []
+    board, quarantine, counts = parse_board_lines(lines, made)
+    paths = {"board": write_parquet(board, f"{out_dir}/board", partition_by=["year"]),
+             "quarantine": write_parquet(quarantine, f"{out_dir}/quarantine"),
+             "counts": write_parquet(counts, f"{out_dir}/file_counts")}
+    for path in made:
+        discard(lines.sparkSession, path)
+    return paths

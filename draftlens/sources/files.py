@@ -23,5 +23,8 @@ def read_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
         F.col("_metadata.file_block_start").alias("_block"), F.monotonically_increasing_id().alias("_id"), "value")
     files = raw.groupBy("file_path").agg(F.when(F.bool_and(F.is_valid_utf8("value")), "utf-8").otherwise("latin-1").alias("encoding"))
     line = F.when(F.col("encoding") == "utf-8", F.col("value")).otherwise(F.decode(F.col("value").cast("binary"), "ISO-8859-1"))
-    place = F.row_number().over(Window.partitionBy("file_path").orderBy("_block", "_id"))
+    # A running count: where only first lines are needed, Spark turns row_number() into a limit below the shuffle,
+    # and the shuffled lines could then not be shared with a plan that needs them all.
+    before = Window.partitionBy("file_path").orderBy("_block", "_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.count("*").over(before).cast("int")
     return raw.withColumn("line_no", place).join(files, "file_path").select("file_name", "file_path", "line_no", line.alias("line"), "encoding")

@@ -40,6 +40,23 @@ def test_written_partitioned_by_year(spark, tmp_out):
     assert sorted(r.year for r in back.select("year").distinct().collect()) == [2019, 2021]
 
 
+def test_written_results_hold_odd_lines_too(spark, tmp_out):
+    # Made-up lines for the test: repeated lines and headers, null texts, file names and numbers, a file without a header.
+    odd = LINES + LINES[:3] + [("board_x_2019_overall.csv", 9, None), (None, 1, "Rank,Player"), (None, 2, "1,Al"), ("board_x_2019_overall.csv", None, "1,Al"), ("c.csv", 2, "1,Al"), ("", 1, "")]
+    lines = spark.createDataFrame(odd, "file_name string, line_no int, line string")
+    paths = ingest_board_files(lines, tmp_out)
+    for path, expected in zip((paths["board"], paths["quarantine"], paths["counts"]), parse_board_lines(lines)):
+        assert sorted(map(repr, spark.read.parquet(path).select(expected.columns).collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_lines_are_split_once_for_all_results(spark):
+    lines = spark.createDataFrame(LINES, "file_name string, line_no int, line string")
+    made = []
+    results = parse_board_lines(lines, made)
+    assert len(made) == 1 and all(made[0] in file for result in results for file in result.inputFiles())
+    assert all(result.inputFiles() for result in results)
+
+
 def test_empty_first_field_keeps_its_place_and_nan_is_null(spark):
     # Made-up lines for the test: the first field of the second line is empty.
     header = "Rank,Player,Team,Bye,POS,ESPN,AVG"

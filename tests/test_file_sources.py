@@ -45,3 +45,14 @@ def test_files_of_one_name_keep_their_own_headers(spark, tmp_out):
     assert sorted((r.player, r.cbs, r.avg) for r in board.collect()) == [("Ann Lee", 3.0, 2.5), ("Bo Ray", None, 4.0)]
     assert [(r.file_path.split("/")[-2], r.line) for r in quarantine.collect()] == [("work", "2,Di Fox,5,6")]
     assert sorted((r.file_path.split("/")[-2], r.kept, r.dropped_over_long) for r in counts.collect()) == [("home", 1, 0), ("work", 1, 1)]
+
+
+def test_headers_and_data_share_the_shuffled_lines(spark, tmp_out):
+    # A made-up board file for the test.
+    with open(os.path.join(tmp_out, "board_2020.csv"), "w") as fh:
+        fh.write("Rank,Player,AVG\n1,Ann Lee,2.5\n")
+    board = parse_board_lines(read_lines(spark, tmp_out))[0]
+    plan = board._jdf.queryExecution().executedPlan()
+    assert len(plan.executeCollect()) == 1
+    final = plan.toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan text") == 2  # the lines, and the encodings of the files
