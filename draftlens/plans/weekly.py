correlation_matrix: find the latest weekly rows with one shuffle

Symptom: The correlations of a few season columns shuffled far more than the weekly table holds.
Evidence: All weekly rows were shuffled to drop repeats (111 MB), then again to find the latest version of each player-week, with every row held twice: as the value and in its rank (158 MB).
Fix: The latest version is the minimum of the ranks, which end with their row. A minimum ignores repeats, so Spark leaves out the first shuffle wherever the number of versions is not used.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 501 -> 414 s, shuffle 3.56 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 1891 -> 1533 s, shuffle 22.18 -> 12.27 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 20 -> 34 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 463 -> 333 s, shuffle 3.08 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from draftlens.operators.selection import best_row
 from draftlens.sources.tables import SCHEMAS, WEEKLY_COUNT_COLUMNS
@@ -50,14 +51,17 @@ def current_state(rows: DataFrame) -> DataFrame:
     """Latest version per player-week plus ``n_versions`` (distinct rows of the key).
 
     Exact repeats collapse in a partial aggregate before the shuffle; the
-    result does not depend on arrival order or batching.
+    result does not depend on arrival order or batching.  The latest version is
+    the minimum of rank keys, which end with their row.  A minimum ignores
+    repeats, so where ``n_versions`` is not used Spark doesn't shuffle all rows
+    to remove them.
     """
-    distinct_rows = rows.select(*WEEKLY_COLUMNS).dropDuplicates()
-    rest = [c for c in WEEKLY_COLUMNS if c not in WEEK_KEY]
+    doubles = {f.name for f in SCHEMAS["weekly_stats"].fields if f.dataType == DoubleType()}
+    distinct_rows = rows.select(*[(F.col(c) + 0.0 if c in doubles else F.col(c)).alias(c) for c in WEEKLY_COLUMNS]).dropDuplicates()  # -0.0 is 0.0
     best = (distinct_rows.groupBy(*WEEK_KEY)
-            .agg(F.min_by(F.struct(*rest), _version_rank_key()).alias("_v"),
+            .agg(F.min(_version_rank_key()).alias("_v"),
                  F.count(F.lit(1)).alias("n_versions")))
-    return best.select(*[F.col(c) if c in WEEK_KEY else F.col("_v." + c).alias(c)
+    return best.select(*[F.col(c) if c in WEEK_KEY else F.col("_v.row." + c).alias(c)
                          for c in WEEKLY_COLUMNS], "n_versions")
 
 

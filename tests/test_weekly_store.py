@@ -141,3 +141,25 @@ def test_pace_is_the_same_in_any_order_and_after_a_restart(spark, data_root, tmp
         assert (found[key].last_week, found[key].games) == (row.last_week, row.games)
         assert row.ppg is None and found[key].ppg is None or abs(found[key].ppg - row.ppg) < 1e-9
         assert row.gap is None or abs(row.gap - (row.ppg - 7.5)) < 1e-9
+
+
+def _versions(spark):
+    """Made-up deliveries: repeats, a restated week, negative zeros, and keys, weeks and names that are null."""
+    from draftlens.sources.tables import SCHEMAS
+    given = ["player_id", "player_display_name", "position", "season", "week", "season_type", "fantasy_points_ppr", "loaded_at"]
+    rows = spark.createDataFrame([
+        ("a", "Ann", "WR", 2020, 1, "REG", 5.0, "2020-09-14"), ("a", "Ann", "WR", 2020, 1, "REG", 5.0, "2020-09-14"),
+        ("a", "Ann", "WR", 2020, 1, "REG", 7.0, "2020-09-20"), ("a", None, "TE", 2020, 2, "REG", -0.0, None),
+        ("a", None, "TE", 2020, 2, "REG", 0.0, None), (None, "Bo", "QB", 2020, 1, "REG", None, "2020-09-14"),
+        (None, "Cy", "RB", 2020, None, "REG", 3.0, "2020-09-14"), ("d", "Di", "QB", None, None, "REG", -0.0, "2020-09-14")],
+        ", ".join(f"{c} {'string' if c == 'loaded_at' else SCHEMAS['weekly_stats'][c].dataType.simpleString()}" for c in given))
+    return rows.select(*[(F.col(f.name) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name) for f in SCHEMAS["weekly_stats"].fields])
+
+
+def test_state_without_versions_takes_one_shuffle(spark):
+    state = current_state(_versions(spark))
+    plan = state.drop("n_versions")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+    values = [(r.player_id, r.season, r.week, str(r.fantasy_points_ppr)) for r in state.drop("n_versions").collect()]
+    assert sorted(values, key=str) == sorted([("a", 2020, 1, "7.0"), ("a", 2020, 2, "0.0"), (None, 2020, 1, "None"), (None, 2020, None, "3.0"), ("d", None, None, "0.0")], key=str)
+    assert sorted(r.n_versions for r in state.collect()) == [1, 1, 1, 1, 2]
