correlation_matrix: shuffle only the season columns that are used

Symptom: Season lines carried names and clubs through the shuffle even where only positions and numbers are read.
Evidence: Name, position and club of the latest week were one struct in one aggregate, which Spark can't prune: 64 MB were shuffled to sum up the seasons.
Fix: Each has an aggregate of its own, so those that a job doesn't use are dropped before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 501 -> 414 s, shuffle 3.56 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 1891 -> 1533 s, shuffle 22.18 -> 12.27 GB, spill 0.00 -> 0.00 GB, read 2.06 -> 2.06 GB, longest task 20 -> 34 s, peak JVM execution memory of a task 872 -> 772 MB; with hot keys, at 1 GB of input CPU 463 -> 333 s, shuffle 3.08 -> 1.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 470 -> 369 MB.

@@ -136,14 +136,10 @@ def season_rollup(state: DataFrame) -> DataFrame:
     for c in SEASON_SUMS:
         s = F.sum(c)
         aggs.append((s.cast("double") if c in DOUBLE_SUMS else s.cast("long")).alias(c))
-    aggs.append(F.max_by(F.struct("player_display_name", "position", "recent_team"),
-                         F.col("week")).alias("_last"))
-    out = reg.groupBy("player_id", "season").agg(*aggs)
-    return out.select("player_id", "season",
-                      F.col("_last.player_display_name").alias("display_name"),
-                      F.col("_last.position").alias("position"),
-                      F.col("_last.recent_team").alias("recent_team"),
-                      *SEASON_MEASURES)
+    # One aggregate each, so that those a job doesn't use are not shuffled.
+    last = {"display_name": "player_display_name", "position": "position", "recent_team": "recent_team"}
+    aggs += [F.max_by(c, "week").alias(name) for name, c in last.items()]
+    return reg.groupBy("player_id", "season").agg(*aggs).select("player_id", "season", *last, *SEASON_MEASURES)
 
 
 def roster_season_merge(rollup: DataFrame, players: DataFrame) -> DataFrame:

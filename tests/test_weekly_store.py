@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from draftlens import jobs
-from draftlens.plans.weekly import current_state
+from draftlens.plans.weekly import current_state, season_rollup
 from draftlens.sources.tables import read_table
 from draftlens.streaming.weekly_store import WeeklyStore
 from draftlens.streaming.weekly_stream import read_totals, start_weekly_stream, team_week_points
@@ -163,3 +163,11 @@ def test_state_without_versions_takes_one_shuffle(spark):
     values = [(r.player_id, r.season, r.week, str(r.fantasy_points_ppr)) for r in state.drop("n_versions").collect()]
     assert sorted(values, key=str) == sorted([("a", 2020, 1, "7.0"), ("a", 2020, 2, "0.0"), (None, 2020, 1, "None"), (None, 2020, None, "3.0"), ("d", None, None, "0.0")], key=str)
     assert sorted(r.n_versions for r in state.collect()) == [1, 1, 1, 1, 2]
+
+
+def test_season_lines_name_the_latest_week(spark):
+    lines = season_rollup(current_state(_versions(spark)))
+    assert sorted(((r.player_id, r.season, r.display_name, r.position, r.games) for r in lines.collect()), key=str) == sorted(
+        [("a", 2020, None, "TE", 2), (None, 2020, "Bo", "QB", 2), ("d", None, None, None, 1)], key=str)
+    plan = lines.select("player_id", "position", "games")._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max_by(position" in plan and "partial_max_by(player_display_name" not in plan and "partial_max_by(struct" not in plan
