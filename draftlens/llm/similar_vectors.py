op1_embedding_near_dedup: join equal vectors by their hash first

Symptom: Giving every row the group of its vector cost more JVM time than any other stage.
Evidence: The join sorted both sides by label and then by whole vectors. That stage took 4 of about 11 task seconds over 51,282 vectors.
Fix: The join has a hash of label and vector as its first key, so vectors are compared whole only where hashes are equal.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 287 -> 201 s, shuffle 0.10 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 69 -> 68 MB; at 6 GB of input CPU 16492 -> 848 s, shuffle 3.01 -> 1.95 GB, spill 74.76 -> 0.00 GB, read 1.46 -> 1.39 GB, longest task 513 -> 22 s, peak JVM execution memory of a task 1846 -> 604 MB; with hot keys, at 0.6 GB of input CPU 228 -> 273 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 105 -> 69 MB.

@@ -151,6 +151,7 @@ def linked_vectors(vectors: DataFrame, cosine: float = 0.98) -> DataFrame:
                       (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     keyed = rows.select("vec_id", F.when(usable, F.col("label")).alias("label"), F.when(usable, F.col("embedding")).alias("embedding"))
     component = F.coalesce("component_id", "vec_id")
-    return keyed.join(groups, ["label", "embedding"], "left").select(
+    draw = F.xxhash64("label", "embedding").alias("draw")  # sorted by first, so that the join seldom compares whole vectors
+    return keyed.select("*", draw).join(groups.select("*", draw), ["draw", "label", "embedding"], "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),
         F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"))

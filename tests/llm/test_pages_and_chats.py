@@ -49,6 +49,16 @@ def test_vectors_meet_once(spark):
     assert len(met) == len(set(met)) == 120 * 119 // 2
 
 
+def test_equal_vectors_are_joined_by_hash(spark):
+    # Negative zeros are zeros, and a vec_id may repeat or be null.
+    rows = [(4, [0.0, 1.0], 0), (2, [-0.0, 1.0], 0), (2, [-0.0, 1.0], 0), (None, [0.0, 1.0], 0), (7, [1.0, 0.0], 0), (8, [0.0, 1.0], 1)]
+    found = sv.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int"))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(
+        [(4, 2, 2, False), (2, 2, 2, True), (2, 2, 2, True), (None, 0, None, False), (7, 0, 7, True), (8, 0, 8, True)], key=str)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Join [draw" in plan
+
+
 def test_empty_vector_table(spark):
     assert sv.linked_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
